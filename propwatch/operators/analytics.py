@@ -228,7 +228,7 @@ def card_shape_report(cards: DataFrame) -> DataFrame:
 def scrape_completeness(search_runs: DataFrame) -> DataFrame:
     """Per (run_date, district): searches and how many ended complete, partial or failed
     (a search's latest manifest row counts); complete when all searches completed."""
-    runs = search_runs.dropDuplicates(["run_id"])
+    runs = search_runs.distinct()  # rows with equal run_id are identical copies
     last = pick_last(runs.withColumn("st", F.lower(F.trim("status"))),
                      ["run_date", "district", "search_id"], ["finished_at", "run_id"], ["st"])
     return last.groupBy("run_date", "district").agg(

@@ -212,7 +212,10 @@ def latest_scrape(cards: DataFrame) -> DataFrame:
 
 
 def one_per_key(bronze: DataFrame) -> DataFrame:
-    """Stored rows, one per (source_table, identifier) (copies are identical)."""
+    """Stored rows, one per (source_table, identifier) (copies are identical).
+
+    Grouped on the join key itself, so the following state join reuses this shuffle
+    and its sort order."""
     return bronze.dropDuplicates(KEY)
 
 

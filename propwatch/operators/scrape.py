@@ -23,8 +23,10 @@ CARD_ORDER = ["search_id", "page_no", "card_no", "card_id"]
 
 
 def one_per_card(cards: DataFrame) -> DataFrame:
-    """Drop re-delivered copies: rows with equal card_id are identical."""
-    return cards.dropDuplicates(["card_id"])
+    """Drop re-delivered copies. Rows with equal card_id are identical, so a distinct over
+    the whole row is the same as one row per card_id, and it plans as a hash aggregate
+    (``dropDuplicates`` keeps string columns in sort-based ``first`` buffers)."""
+    return cards.distinct()
 
 
 def split_card_text(cards: DataFrame) -> DataFrame:

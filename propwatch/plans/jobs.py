@@ -348,12 +348,13 @@ def daily_listings_run_job(spark, root, run_date: str = FIRST_PAGES_DAY):
 
 
 def quarantine_invalid_job(spark, root):
+    """Valid and rejected cards in one pass, stored as the two tables ``valid=true`` and
+    ``valid=false`` under one folder."""
     cards = sc.split_card_text(sc.one_per_card(_t(spark, root, "scraped_cards")))
-    q = sc.quarantine(cards)
+    q = sc.quarantine(cards).select("card_id", "run_date", "district", "identifier", "reasons", "valid")
     base = work_dir(spark, "quarantine")
-    q.where("valid").write.mode("overwrite").parquet(f"{base}/valid")
-    q.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/rejected")
-    out = spark.read.parquet(f"{base}/valid").unionByName(spark.read.parquet(f"{base}/rejected"))
+    q.write.mode("overwrite").partitionBy("valid").parquet(base)
+    out = spark.read.parquet(base).withColumn("valid", F.col("valid").cast("boolean"))
     return out.select("card_id", "run_date", "district", "identifier", "reasons", "valid")
 
 

@@ -27,7 +27,7 @@ def start_card_counts(spark: SparkSession, root: str, sink: str, checkpoint: str
     log_path, counts_path = f"{sink}/card_log", f"{sink}/counts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        s = split_card_text(batch.dropDuplicates(["card_id"]))
+        s = split_card_text(batch.distinct())
         valid = (F.col("n_tokens") == 3) & (F.length("identifier") <= MAX_ID_LEN) & F.col("price").isNotNull()
         rows = s.select("run_date", "district", "card_id",
                         F.when(valid, F.col("identifier")).alias("listing"), F.lit(batch_id).alias("batch_id"))

@@ -48,7 +48,7 @@ def extracted_cards(spark: SparkSession, sink: str) -> DataFrame:
     latest = pick_last(fetches, ["run_date", "url"], ["fetched_at", "page_id"], ["page_id"])
     cards = spark.read.parquet(f"{sink}/cards").drop("batch_id")
     # The same fetch can reach two batches only if the source re-delivers a file.
-    cards = cards.dropDuplicates(["page_id", "card_no"])
+    cards = cards.distinct()
     return cards.join(latest.select("page_id"), "page_id", "left_semi")
 
 

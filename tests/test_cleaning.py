@@ -40,7 +40,7 @@ def test_date(spark):
 
 
 def test_strip_unicode_white_space(spark):
-    vals = [f"{NBSP} a b \n", "\t x　", None, "   "]
+    vals = [f"{NBSP} a b \n", "\t\u2003x\u3000", None, "   "]
     assert _one(spark, strip_ws, vals) == ["a b", "x", None, ""]
 
 
