@@ -10,10 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space as Python's str.strip() sees it: the Unicode White_Space
-# property (which covers U+00A0, U+2000-U+200A, U+3000, ...) plus the ASCII
-# separators U+001C-U+001F.
-_WS_CLASS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_RE = rf"(?U)\A{_WS_CLASS}+|{_WS_CLASS}+\z"
+# property (tab to carriage return, space, U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000) plus the ASCII separators U+001C-U+001F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Unit and suffix characters removed by the cleaning, as character sets (not suffixes).
 ROOM_TRAIL_CHARS = " szoba"  # '3 szoba'
@@ -32,8 +35,11 @@ def col_of(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space (spaces, tabs, newlines, U+00A0)."""
-    return F.regexp_replace(col_of(c), _STRIP_RE, "")
+    """Remove leading and trailing Unicode white space (spaces, tabs, newlines, U+00A0).
+
+    A character-set trim, not a regular expression: it stays in generated code and
+    costs a scan of the string ends only."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def card_tokens(card_text) -> Column:

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propwatch.functions.text import card_tokens, strip_ws, table_of, token_count
+from propwatch.functions.text import strip_ws, table_of
+from propwatch.sources.tables import spread
 from propwatch.operators.common import pick_last
 
 MAX_ID_LEN = 10
@@ -30,20 +31,23 @@ def one_per_card(cards: DataFrame) -> DataFrame:
 
 
 def split_card_text(cards: DataFrame) -> DataFrame:
-    """Add identifier, room, area (tokens 1-3, stripped), stripped price and n_tokens."""
-    toks = card_tokens("card_text")
+    """Add identifier, room, area (tokens 1-3, stripped), stripped price and n_tokens.
+
+    Splits once and strips only the three tokens used (no per-element lambda, which
+    would leave generated code)."""
+    parts = F.split(F.col("card_text"), r"\|", -1)
     return (
-        cards.withColumn("_toks", toks)
+        spread(cards).withColumn("_parts", parts)
         .withColumns(
             {
-                "identifier": F.get("_toks", 0),
-                "room": F.get("_toks", 1),
-                "area": F.get("_toks", 2),
+                "identifier": strip_ws(F.get("_parts", 0)),
+                "room": strip_ws(F.get("_parts", 1)),
+                "area": strip_ws(F.get("_parts", 2)),
                 "price": strip_ws("price"),
-                "n_tokens": token_count("card_text"),
+                "n_tokens": F.when(F.col("card_text").isNotNull(), F.size("_parts")),
             }
         )
-        .drop("_toks")
+        .drop("_parts")
     )
 
 

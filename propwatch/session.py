@@ -1,12 +1,9 @@
-"""Session helpers: a tuned local session for tests and tools, the shared work folder,
-and shipping this package to executors for the Python (HTML) stage."""
+"""Session helpers: a tuned local session for tests and tools, and the shared work folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -63,28 +60,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's written tables, under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/propwatch-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-_SHIPPED_ATTR = "_propwatch_shipped"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``propwatch`` importable on executors (needed by the Arrow HTML stage).
-
-    Zips the installed package once per SparkContext and hands it to ``addPyFile``;
-    Spark distributes it to every executor."""
-    sc = spark.sparkContext
-    if getattr(sc, _SHIPPED_ATTR, False):
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="propwatch-pkg-")
-    zpath = os.path.join(out_dir, "propwatch.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, dirs, files in os.walk(pkg_dir):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zpath)
-    setattr(sc, _SHIPPED_ATTR, True)

@@ -25,3 +25,18 @@ def stream_source(spark: SparkSession, root: str, name: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a coarse input over the cluster's cores before CPU-heavy row work.
+
+    A table stored as a few large row groups scans as a few tasks, and everything up
+    to the first shuffle (string splitting, HTML parsing, map-side aggregation) would
+    run on that many cores. Such an input is round-robin repartitioned to the default
+    parallelism; inputs that already have enough splits pass through untouched."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
