@@ -8,7 +8,7 @@ all listing rows stay on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from propwatch.operators import history as hi
 from propwatch.operators.pages import page_cards, source_health
 from propwatch.sources.store import LayerStore
 
-BRONZE, GOLD, HISTORY = "bronze", "gold", "history"
+BRONZE, GOLD, HISTORY, CHANGE_COUNTS = "bronze", "gold", "history", "change_counts"
 CHANGE_SCHEMA = T.StructType([*schemas.BRONZE.fields, T.StructField("change_type", T.StringType())])
 
 
@@ -51,6 +51,7 @@ class ListingPipeline:
         self.start_bronze = start_bronze
         self.start_gold = start_gold
         self.start_history = start_history
+        self.last_counts: dict = {}
 
     # -- state access ----------------------------------------------------------------
     def bronze_before(self, run_date: str) -> DataFrame:
@@ -78,9 +79,18 @@ class ListingPipeline:
         The version keeps each row's ``change_type`` (null when unchanged), so the day's
         change set is a pushed-down filter on the written files, not a second write."""
         state = ingest_state(self.bronze_before(run_date), day_cards, search_runs, run_date)
+        seen = Observation(f"ingest-{run_date}")
+        state = state.observe(seen, *[F.count_if(F.col("change_type") == t).alias(t) for t in ch.CHANGE_TYPES])
         self.store.write(state, BRONZE, run_date, ["source_table"])
+        self.last_counts = seen.get  # totals per change type, gathered during the write
         return self.store.read(BRONZE, run_date, schemas.BRONZE)
 
+    def report_changes(self, run_date: str) -> DataFrame:
+        """Write and return the changed-listing counts per (district, change type) of a day."""
+        counts = ch.change_summary(self.changes(run_date)).withColumn("run_date", F.lit(run_date).cast("date"))
+        self.store.write(counts, CHANGE_COUNTS, run_date)
+        return self.store.read(CHANGE_COUNTS, run_date)
+
     def refresh_gold(self, run_date: str) -> DataFrame:
         bronze = self.store.read(BRONZE, run_date, schemas.BRONZE)
         prior = self._layer_before(GOLD, schemas.GOLD, self.start_gold, run_date)
@@ -144,7 +154,8 @@ def history_backfill(spark: SparkSession, store: LayerStore, bronze: DataFrame,
 def daily_listings_run(spark: SparkSession, store: LayerStore, pages: DataFrame, search_runs: DataFrame,
                        bronze: DataFrame, gold: DataFrame, history: DataFrame, run_date: str) -> DataFrame:
     """One daily run: gate on source health, cut cards from the day's landed pages, ingest
-    into a new bronze version, refresh gold and history. Returns the bronze state.
+    into a new bronze version, report change counts per district and type, refresh gold
+    and history. Returns the bronze state.
 
     A failed gate stops before any write and returns the stored state unchanged; a rerun
     of a finished date recomputes from the state before it, giving the same result."""
@@ -155,6 +166,7 @@ def daily_listings_run(spark: SparkSession, store: LayerStore, pages: DataFrame,
         return pipe.current_bronze()
     cards = page_cards(day_pages)
     pipe.ingest(cards, search_runs, run_date)
+    pipe.report_changes(run_date)
     pipe.refresh_gold(run_date)
     pipe.refresh_history(run_date)
     return store.read(BRONZE, run_date, schemas.BRONZE)

@@ -110,3 +110,28 @@ def test_gold_incremental_without_gold_is_full_build(spark, small):
     assert gd.gold_incremental(b, empty).count() == 0
     assert rows_of(gd.bronze_to_gold(b, empty)) == rows_of(gd.gold_full_build(b))
     assert jobs.FIRST_SCRAPE_DAY == "2026-03-02"
+
+
+def test_daily_run_reports_change_counts(spark, small, scratch):
+    t = _tables(spark, small)
+    store = st.LayerStore(spark, scratch)
+    daily.daily_listings_run(spark, store, t["landed_pages"], t["search_runs"], t["bronze_listings"],
+                             t["gold_listings"], t["listing_history"], "2026-03-12")
+    report = store.read(daily.CHANGE_COUNTS, "2026-03-12")
+    changed = daily.ListingPipeline(spark, store, t["bronze_listings"]).changes("2026-03-12")
+    assert report.agg(F.sum("n")).first()[0] == changed.count() > 0
+
+
+def test_landing_rewrite_replaces_one_date(spark, small, scratch):
+    from propwatch.operators import scrape as sc
+
+    cards = sc.written_scrape(read_table(spark, small, "scraped_cards"), "2026-03-02").unionByName(
+        sc.written_scrape(read_table(spark, small, "scraped_cards"), "2026-03-03"))
+    cols = ["card_id", "run_date", "district", "page_no", "card_no", "identifier", "room", "area", "price"]
+    sc.write_landing(cards.select(*cols), scratch)
+    before = rows_of(spark.read.parquet(scratch).where(F.col("run_date") == "2026-03-03").select(*cols))
+    one = cards.where((F.col("run_date") == "2026-03-02") & (F.col("district") == 1)).select(*cols)
+    sc.write_landing(one, scratch)
+    after = spark.read.parquet(scratch)
+    assert rows_of(after.where(F.col("run_date") == "2026-03-03").select(*cols)) == before
+    assert rows_of(after.where(F.col("run_date") == "2026-03-02").select(*cols)) == rows_of(one)
