@@ -23,6 +23,14 @@ BRONZE, GOLD, HISTORY, CHANGE_COUNTS = "bronze", "gold", "history", "change_coun
 CHANGE_SCHEMA = T.StructType([*schemas.BRONZE.fields, T.StructField("change_type", T.StringType())])
 
 
+def layer_store(spark: SparkSession, root: str, buckets: int | None = None) -> LayerStore:
+    """A store whose bronze versions are bucketed on (source_table, identifier), the key of
+    the daily state join; ``buckets`` defaults to the session's shuffle partitions so the
+    shuffled scrape side lines up with the stored buckets."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return LayerStore(spark, root, bucketed={BRONZE: (n, ch.KEY)})
+
+
 def run_dates(cards: DataFrame) -> list[str]:
     """Distinct run dates of the scraped cards, ascending (one value per scraped day)."""
     rows = cards.select("run_date").distinct().orderBy("run_date").collect()

@@ -275,17 +275,14 @@ def fold_first_load_job(spark, root, run_date: str = FIRST_SCRAPE_DAY):
 
 
 def ingest_day_job(spark, root, run_date: str = FIRST_SCRAPE_DAY):
-    """As-written ingest into a bronze store; only district tables with changes are rewritten."""
-    bronze_in = _t(spark, root, "bronze_listings")
+    """As-written ingest into a district-table store: the given tables become the store's
+    first version, and only district tables with changes get a new version."""
     path = work_dir(spark, "bronze_store")
-    bronze_in.write.mode("overwrite").partitionBy("source_table").parquet(path)
+    st.bronze_store_rows(_t(spark, root, "bronze_listings"), path)
     bronze = st.bronze_read(spark, path)
     changes = ch.ingest_day(bronze, _written_scrape(spark, root, run_date), run_date)
     changed_tables = changes.select("source_table").distinct()
-    # New content of the changed tables only; checkpointed so the write never reads the
-    # files it replaces.
-    rewrite = ch.upsert(bronze.join(changed_tables, "source_table", "left_semi"), changes).checkpoint()
-    st.bronze_replace_tables(spark, path, rewrite)
+    st.bronze_store_rows(ch.upsert(bronze.join(changed_tables, "source_table", "left_semi"), changes), path)
     return st.bronze_read(spark, path)
 
 
@@ -317,7 +314,7 @@ def bronze_upsert_job(spark, root, run_date: str = FIRST_SCRAPE_DAY):
 
 
 def _replay(spark, root):
-    store = st.LayerStore(spark, work_dir(spark, "replay"))
+    store = daily.layer_store(spark, work_dir(spark, "replay"))
     return daily.replay_card_days(spark, store, _t(spark, root, "bronze_listings"),
                                   _t(spark, root, "scraped_cards"), _t(spark, root, "search_runs"))
 
@@ -331,7 +328,7 @@ def daily_change_counts_job(spark, root):
 
 
 def history_backfill_from_cards_job(spark, root):
-    store = st.LayerStore(spark, work_dir(spark, "backfill"))
+    store = daily.layer_store(spark, work_dir(spark, "backfill"))
     pipe = daily.history_backfill(
         spark, store, _t(spark, root, "bronze_listings"), _t(spark, root, "gold_listings"),
         _t(spark, root, "listing_history"), _t(spark, root, "scraped_cards"), _t(spark, root, "search_runs"))
@@ -339,7 +336,7 @@ def history_backfill_from_cards_job(spark, root):
 
 
 def daily_listings_run_job(spark, root, run_date: str = FIRST_PAGES_DAY):
-    store = st.LayerStore(spark, work_dir(spark, "daily"))
+    store = daily.layer_store(spark, work_dir(spark, "daily"))
     out = daily.daily_listings_run(
         spark, store, _t(spark, root, "landed_pages"), _t(spark, root, "search_runs"),
         _t(spark, root, "bronze_listings"), _t(spark, root, "gold_listings"),
@@ -520,7 +517,7 @@ def stream_daily_ingest_job(spark, root):
     from propwatch.streaming.ingest import start_daily_ingest
 
     base = work_dir(spark, "stream_ingest")
-    store = st.LayerStore(spark, f"{base}/store")
+    store = daily.layer_store(spark, f"{base}/store")
     q, pipe = start_daily_ingest(
         spark, root, _t(spark, root, "scraped_cards"), _t(spark, root, "search_runs"),
         _t(spark, root, "bronze_listings"), store, f"{base}/checkpoint")

@@ -1,19 +1,34 @@
-"""Stored layers on any Hadoop-compatible path.
-
-* ``LayerStore``: one complete Parquet directory per layer and run date,
-  ``<root>/<layer>/as_of=<yyyy-MM-dd>/``. A version counts only once its
-  ``_SUCCESS`` marker exists, so a stopped run resumes from the last finished day
-  and a replay never reads half-written data. Plain Parquet cannot be updated in
-  place, and a plan may not overwrite a path it reads, so every run writes a new
-  version from the previous one.
-* ``bronze_*``: the district-table store of bronze text rows, partitioned by
-  ``source_table``; a district scan reads one partition only.
+"""Stored layers on any Hadoop-compatible path. Nothing is ever overwritten or deleted:
+every write goes to a fresh folder, and readers take the newest finished one.
+
+* ``LayerStore``: versioned layers, ``<root>/<layer>/as_of=<yyyy-MM-dd>/run=<stamp>/``.
+  A version counts once one of its attempts has a ``_SUCCESS`` marker, so a stopped
+  job resumes from the last finished day, a half-written attempt is never read, and a
+  rerun of a finished day simply adds a newer attempt. Plain Parquet cannot be
+  updated in place, and a plan may not overwrite a path it reads, so each run writes
+  a new version from the previous one.
+
+  Layers can be stored bucketed on their key (``bucketed={layer: (n, cols)}``). The
+  bucket of a row is the same hash partitioning a shuffle on those columns uses, so a
+  join or aggregation on the key reads a bucketed version without shuffling it: the
+  daily ingest then shuffles only the day's scrape, never the stored state.
+
+* District tables (``bronze_*``): the bronze text rows as one table per district,
+  ``<root>/as_of=<stamp>/source_table=<table>/``. A write stores the tables present in
+  its rows as their new versions; tables without rows keep their last version, so an
+  ingest writes only the districts that changed, and a district scan reads one folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from propwatch import schemas
 from propwatch.functions.text import district_of_table
@@ -38,21 +53,35 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def _stamp() -> str:
+    """Sortable, unique name of a write attempt (time first, then a random suffix)."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The newest ``run=`` attempt under ``folder`` that has a ``_SUCCESS`` marker."""
+    for name in reversed(list_dirs(spark, folder)):
+        if name.startswith("run=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
 class LayerStore:
-    """Versioned layers under one root: each (layer, run date) is a complete directory."""
+    """Versioned layers under one root: each (layer, run date) is a complete folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucketed: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucketed = dict(bucketed or {})
 
     def path(self, layer: str, version: str) -> str:
         return f"{self.root}/{layer}/as_of={version}"
 
     def versions(self, layer: str) -> list[str]:
-        """Finished versions (with ``_SUCCESS``), oldest first."""
+        """Finished versions, oldest first."""
         out = []
         for name in list_dirs(self.spark, f"{self.root}/{layer}"):
-            if name.startswith("as_of=") and path_exists(self.spark, f"{self.root}/{layer}/{name}/_SUCCESS"):
+            if name.startswith("as_of=") and _finished(self.spark, f"{self.root}/{layer}/{name}"):
                 out.append(name[len("as_of="):])
         return sorted(out)
 
@@ -61,45 +90,101 @@ class LayerStore:
         vs = [v for v in self.versions(layer) if before is None or v < before]
         return vs[-1] if vs else None
 
-    def read(self, layer: str, version: str, schema=None) -> DataFrame:
+    def read(self, layer: str, version: str, schema: T.StructType | None = None) -> DataFrame:
+        path = _finished(self.spark, self.path(layer, version))
+        if path is None:
+            raise FileNotFoundError(f"no finished {layer} version {version} under {self.root}")
+        if layer in self.bucketed:
+            df = self.spark.table(self._register(layer, path))
+            return df if schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(layer, version))
+        return reader.parquet(path)
 
     def write(self, df: DataFrame, layer: str, version: str, partition_by: list[str] | None = None) -> str:
-        """Write one complete version (replacing an unfinished attempt of the same version).
-
-        Static overwrite of the whole version directory, so the committer leaves the
-        ``_SUCCESS`` marker that makes the version visible."""
-        w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Write one version as a new attempt; earlier attempts stay untouched."""
+        path = f"{self.path(layer, version)}/run={_stamp()}"
+        if layer in self.bucketed:
+            n, cols = self.bucketed[layer]
+            (df.write.mode("errorifexists").bucketBy(n, *cols).sortBy(*cols).option("path", path)
+             .saveAsTable(self._table_name(path)))
+            return path
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        path = self.path(layer, version)
         w.parquet(path)
         return path
 
-
-def bronze_write(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Store rows in their district tables (``source_table`` partitions), creating the store
-    on first use. The district column is set from the target table, not from the row."""
+    # -- bucketed layers are catalog tables over their folders ----------------------
+    def _table_name(self, path: str) -> str:
+        return "propwatch_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+
+    def _register(self, layer: str, path: str) -> str:
+        """Register a bucketed version folder as a table (idempotent; metadata only)."""
+        name = self._table_name(path)
+        if not self.spark.catalog.tableExists(name):
+            n, cols = self.bucketed[layer]
+            schema = self.spark.read.parquet(path).schema
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            keys = ", ".join(f"`{c}`" for c in cols)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
+                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n} BUCKETS LOCATION '{path}'"
+            )
+        return name
+
+
+# ------------------------------------------------------------------------------------
+# District tables
+# ------------------------------------------------------------------------------------
+
+
+def _table_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Latest finished folder of every district table in the store."""
+    latest: dict[str, str] = {}
+    for name in list_dirs(spark, root):
+        if not name.startswith("as_of="):
+            continue
+        folder = f"{root}/{name}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        for part in list_dirs(spark, folder):
+            if part.startswith("source_table="):
+                latest[part[len("source_table="):]] = f"{folder}/{part}"
+    return latest
+
+
+def bronze_write(df: DataFrame, path: str) -> None:
+    """Store rows in their district tables, creating the store on first use.
+
+    The tables present in ``df`` get a new version holding exactly these rows; the
+    district column is set from the target table, not from the row."""
     out = df.withColumn("district", district_of_table("source_table")).select(*schemas.BRONZE_COLS)
-    out.write.mode(mode).partitionBy("source_table").parquet(path)
+    out.write.mode("errorifexists").partitionBy("source_table").parquet(f"{path.rstrip('/')}/as_of={_stamp()}")
 
 
-def bronze_read(spark: SparkSession, path: str) -> DataFrame:
-    """The whole bronze store (empty, typed, when the store does not exist yet)."""
-    if not path_exists(spark, path):
+def bronze_store_rows(df: DataFrame, path: str) -> None:
+    """Store rows as they are (district column kept) as new versions of their tables."""
+    (df.select(*schemas.BRONZE_COLS).write.mode("errorifexists").partitionBy("source_table")
+     .parquet(f"{path.rstrip('/')}/as_of={_stamp()}"))
+
+
+def _read_tables(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], schemas.BRONZE)
-    return spark.read.schema(schemas.BRONZE).parquet(path).select(*schemas.BRONZE_COLS)
+    cols = [c for c in schemas.BRONZE_COLS if c != "source_table"]
+    schema = T.StructType([f for f in schemas.BRONZE.fields if f.name != "source_table"])
+    parts = [spark.read.schema(schema).parquet(p).withColumn("source_table", F.lit(t)).select(*cols, "source_table")
+             for t, p in sorted(folders.items())]
+    return reduce(DataFrame.unionByName, parts).select(*schemas.BRONZE_COLS)
 
 
-def bronze_scan(spark: SparkSession, path: str, district: int) -> DataFrame:
-    """One district table; a table that does not exist reads as empty."""
-    return bronze_read(spark, path).where(F.col("source_table") == f"ker_{district}_listings")
+def bronze_read(spark: SparkSession, path: str) -> DataFrame:
+    """The current state of every district table (empty and typed without a store)."""
+    return _read_tables(spark, _table_versions(spark, path.rstrip("/")))
 
 
-def bronze_replace_tables(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Rewrite only the district tables present in ``rows`` (dynamic partition overwrite);
-    all other tables keep their files. ``rows`` must not read ``path`` lazily: callers
-    checkpoint it first, since the write deletes the old files of those tables."""
-    (rows.select(*schemas.BRONZE_COLS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_table").parquet(path))
+def bronze_scan(spark: SparkSession, path: str, district: int) -> DataFrame:
+    """One district table, reading only its folder; a table that does not exist is empty."""
+    table = f"ker_{district}_listings"
+    folder = _table_versions(spark, path.rstrip("/")).get(table)
+    return _read_tables(spark, {table: folder} if folder else {})

@@ -32,10 +32,10 @@ def test_reapplying_a_day_changes_nothing(spark, small):
 
 def test_replay_resumes_and_ignores_partitioning(spark, small, scratch):
     t = _tables(spark, small)
-    full = daily.replay_card_days(spark, st.LayerStore(spark, f"{scratch}/a"), t["bronze_listings"],
+    full = daily.replay_card_days(spark, daily.layer_store(spark, f"{scratch}/a"), t["bronze_listings"],
                                   t["scraped_cards"], t["search_runs"]).current_bronze()
     # A run stopped after three days, then restarted on the same store.
-    store = st.LayerStore(spark, f"{scratch}/b")
+    store = daily.layer_store(spark, f"{scratch}/b")
     pipe = daily.ListingPipeline(spark, store, t["bronze_listings"])
     for d in daily.run_dates(t["scraped_cards"])[:3]:
         pipe.ingest(t["scraped_cards"].where(F.col("run_date") == d), t["search_runs"], d)
@@ -50,9 +50,9 @@ def test_replay_resumes_and_ignores_partitioning(spark, small, scratch):
 
 def test_stream_ingest_equals_replay_and_survives_restart(spark, small, scratch):
     t = _tables(spark, small)
-    replay = daily.replay_card_days(spark, st.LayerStore(spark, f"{scratch}/replay"), t["bronze_listings"],
+    replay = daily.replay_card_days(spark, daily.layer_store(spark, f"{scratch}/replay"), t["bronze_listings"],
                                     t["scraped_cards"], t["search_runs"]).current_bronze()
-    store = st.LayerStore(spark, f"{scratch}/store")
+    store = daily.layer_store(spark, f"{scratch}/store")
     rejected = []
     for _ in range(2):  # second start: restart from the same checkpoint and store
         q, pipe = start_daily_ingest(spark, small, t["scraped_cards"], t["search_runs"], t["bronze_listings"],
@@ -69,7 +69,7 @@ def test_stream_ingest_equals_replay_and_survives_restart(spark, small, scratch)
 
 def test_daily_run_rerun_is_unchanged(spark, small, scratch):
     t = _tables(spark, small)
-    store = st.LayerStore(spark, scratch)
+    store = daily.layer_store(spark, scratch)
     args = (t["landed_pages"], t["search_runs"], t["bronze_listings"], t["gold_listings"], t["listing_history"])
     first = rows_of(daily.daily_listings_run(spark, store, *args, "2026-03-12"))
     hist1 = rows_of(store.read(daily.HISTORY, "2026-03-12"))
@@ -84,7 +84,7 @@ def test_daily_run_rerun_is_unchanged(spark, small, scratch):
     assert again.where(F.col("change_type").isNotNull()).count() == 0
 
 
-def test_ingest_day_rewrites_only_changed_tables(spark, small, scratch, monkeypatch):
+def test_ingest_day_writes_only_changed_tables(spark, small, scratch, monkeypatch):
     import propwatch.plans.jobs as j
 
     monkeypatch.setattr(j, "work_dir", lambda spark, name: f"{scratch}/{name}")
@@ -93,12 +93,13 @@ def test_ingest_day_rewrites_only_changed_tables(spark, small, scratch, monkeypa
     bronze = read_table(spark, small, "bronze_listings")
     changes = ch.ingest_day(bronze, j._written_scrape(spark, small, "2026-03-02"), "2026-03-02")
     changed = {r[0] for r in changes.select("source_table").distinct().collect()}
-    assert out.count() == bronze.count()
-    for name in os.listdir(path):
-        if name.startswith("source_table="):
-            files = [f for f in os.listdir(f"{path}/{name}") if f.endswith(".parquet")]
-            assert files, name
-    assert changed  # the sample day changes some district tables
+    versions = sorted(v for v in os.listdir(path) if v.startswith("as_of="))
+    assert len(versions) == 2
+    second = {p.split("=", 1)[1] for p in os.listdir(f"{path}/{versions[1]}") if p.startswith("source_table=")}
+    assert second == changed
+    first = {p.split("=", 1)[1] for p in os.listdir(f"{path}/{versions[0]}") if p.startswith("source_table=")}
+    assert changed < first or changed == first
+    assert rows_of(out) == rows_of(ch.upsert(bronze, changes))
 
 
 def test_gold_incremental_without_gold_is_full_build(spark, small):
@@ -114,7 +115,7 @@ def test_gold_incremental_without_gold_is_full_build(spark, small):
 
 def test_daily_run_reports_change_counts(spark, small, scratch):
     t = _tables(spark, small)
-    store = st.LayerStore(spark, scratch)
+    store = daily.layer_store(spark, scratch)
     daily.daily_listings_run(spark, store, t["landed_pages"], t["search_runs"], t["bronze_listings"],
                              t["gold_listings"], t["listing_history"], "2026-03-12")
     report = store.read(daily.CHANGE_COUNTS, "2026-03-12")

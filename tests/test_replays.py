@@ -65,7 +65,7 @@ def test_replay_and_change_counts(spark, request, scratch, which):
     for d in duck.days:
         counts += [tuple(norm(x) for x in r) for r in duck.step_bronze(d)]
     t = {n: read_table(spark, small, n) for n in ["bronze_listings", "scraped_cards", "search_runs"]}
-    pipe = daily.replay_card_days(spark, st.LayerStore(spark, scratch), t["bronze_listings"], t["scraped_cards"],
+    pipe = daily.replay_card_days(spark, daily.layer_store(spark, scratch), t["bronze_listings"], t["scraped_cards"],
                                   t["search_runs"])
     assert rows_of(pipe.current_bronze()) == _counter(duck.con.sql("SELECT * FROM bronze_listings"))
     from collections import Counter
@@ -83,7 +83,7 @@ def test_history_backfill(spark, request, scratch, which):
         duck.step_history(d)
     t = {n: read_table(spark, small, n) for n in
          ["bronze_listings", "gold_listings", "listing_history", "scraped_cards", "search_runs"]}
-    pipe = daily.history_backfill(spark, st.LayerStore(spark, scratch), t["bronze_listings"], t["gold_listings"],
+    pipe = daily.history_backfill(spark, daily.layer_store(spark, scratch), t["bronze_listings"], t["gold_listings"],
                                   t["listing_history"], t["scraped_cards"], t["search_runs"])
     assert rows_of(pipe.current(daily.HISTORY)) == _counter(duck.con.sql("SELECT * FROM listing_history"))
     assert rows_of(pipe.current(daily.GOLD)) == _counter(duck.con.sql("SELECT * FROM gold_listings"))
@@ -111,6 +111,6 @@ def test_daily_run_applies_the_ingest_rule_to_page_cards(spark, small, scratch,
         expected = _counter(con.sql("SELECT * FROM bronze_listings"))
     t = {n: read_table(spark, small, n) for n in
          ["search_runs", "bronze_listings", "gold_listings", "listing_history"]}
-    out = daily.daily_listings_run(spark, st.LayerStore(spark, f"{scratch}/store"), pages, t["search_runs"],
+    out = daily.daily_listings_run(spark, daily.layer_store(spark, f"{scratch}/store"), pages, t["search_runs"],
                                    t["bronze_listings"], t["gold_listings"], t["listing_history"], day)
     assert rows_of(out) == expected
