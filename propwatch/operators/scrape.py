@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from propwatch.functions.text import strip_ws, table_of
 from propwatch.sources.tables import spread
@@ -114,8 +115,25 @@ def quarantine(split: DataFrame, n_districts: int = 23) -> DataFrame:
     return split.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
+LANDING_SCHEMA = T.StructType([
+    T.StructField("card_id", T.LongType()), T.StructField("run_date", T.DateType()),
+    T.StructField("district", T.IntegerType()), T.StructField("page_no", T.IntegerType()),
+    T.StructField("card_no", T.IntegerType()), T.StructField("identifier", T.StringType()),
+    T.StructField("room", T.StringType()), T.StructField("area", T.StringType()),
+    T.StructField("price", T.StringType()),
+])
+
+
 def write_landing(rows: DataFrame, path: str) -> None:
-    """Keep scraped rows as raw landing data, one partition per run date. Rewriting a date
-    replaces only that date's partition (dynamic partition overwrite)."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(path))
+    """Keep scraped rows as raw landing data, one partition per run date. Writing rows of
+    a date stores a new version of that date only; other dates keep theirs."""
+    from propwatch.sources.store import write_partition_versions
+
+    write_partition_versions(rows.select(*LANDING_SCHEMA.fieldNames()), path, "run_date")
+
+
+def read_landing(spark, path: str) -> DataFrame:
+    """The current landing data: the newest version of every run date."""
+    from propwatch.sources.store import read_partition_versions
+
+    return read_partition_versions(spark, path, "run_date", LANDING_SCHEMA)

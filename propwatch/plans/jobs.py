@@ -39,7 +39,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by=None, schema=None) -> DataFrame:
     """Write ``df`` as a new table in a fresh work folder and return it read back."""
     path = work_dir(spark, name)
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -350,7 +350,7 @@ def quarantine_invalid_job(spark, root):
     cards = sc.split_card_text(sc.one_per_card(_t(spark, root, "scraped_cards")))
     q = sc.quarantine(cards).select("card_id", "run_date", "district", "identifier", "reasons", "valid")
     base = work_dir(spark, "quarantine")
-    q.write.mode("overwrite").partitionBy("valid").parquet(base)
+    q.write.mode("errorifexists").partitionBy("valid").parquet(base)
     out = spark.read.parquet(base).withColumn("valid", F.col("valid").cast("boolean"))
     return out.select("card_id", "run_date", "district", "identifier", "reasons", "valid")
 
@@ -360,7 +360,7 @@ def raw_landing_write_job(spark, root):
         sc.split_card_text(sc.one_per_card(_t(spark, root, "scraped_cards")))))
     path = work_dir(spark, "landing")
     sc.write_landing(kept.select(*_SCRAPE_COLS), path)
-    return spark.read.parquet(path).select(*_SCRAPE_COLS)
+    return sc.read_landing(spark, path)
 
 
 # ---------------------------------------------------------------------------- bronze store

@@ -13,10 +13,12 @@ every write goes to a fresh folder, and readers take the newest finished one.
   join or aggregation on the key reads a bucketed version without shuffling it: the
   daily ingest then shuffles only the day's scrape, never the stored state.
 
-* District tables (``bronze_*``): the bronze text rows as one table per district,
-  ``<root>/as_of=<stamp>/source_table=<table>/``. A write stores the tables present in
-  its rows as their new versions; tables without rows keep their last version, so an
-  ingest writes only the districts that changed, and a district scan reads one folder.
+* Per-partition versions: a table whose partitions are replaced one at a time (district
+  tables of bronze text rows, dates of raw landing data) is stored as
+  ``<root>/as_of=<stamp>/_<column>=<value>/``. A write stores the partitions present in
+  its rows as their new versions; others keep their last version. An ingest thus
+  writes only the districts that changed, a rewrite of one landing date touches only
+  that date, and a district scan reads one folder.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ class LayerStore:
         vs = [v for v in self.versions(layer) if before is None or v < before]
         return vs[-1] if vs else None
 
+    def read_all(self, layer: str, versions: list[str] | None = None) -> DataFrame | None:
+        """Rows of every finished version of ``layer`` (or of ``versions``), each version
+        read from its newest finished attempt; None when there is none."""
+        chosen = self.versions(layer) if versions is None else versions
+        paths = [_finished(self.spark, self.path(layer, v)) for v in chosen]
+        paths = [p for p in paths if p]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def read(self, layer: str, version: str, schema: T.StructType | None = None) -> DataFrame:
         path = _finished(self.spark, self.path(layer, version))
         if path is None:
@@ -134,57 +143,63 @@ class LayerStore:
 
 
 # ------------------------------------------------------------------------------------
-# District tables
+# Per-partition versions (district tables, landing dates)
 # ------------------------------------------------------------------------------------
 
 
-def _table_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Latest finished folder of every district table in the store."""
+def write_partition_versions(df: DataFrame, root: str, column: str) -> str:
+    """Store ``df`` as new versions of the partitions (values of ``column``) it holds:
+    ``<root>/as_of=<stamp>/_<column>=<value>/``. The column also stays in the files, so
+    any set of partition folders reads back in one scan."""
+    path = f"{root.rstrip('/')}/as_of={_stamp()}"
+    df.withColumn(f"_{column}", F.col(column)).write.mode("errorifexists").partitionBy(f"_{column}").parquet(path)
+    return path
+
+
+def latest_partition_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:
+    """Newest finished folder of every partition value in the store."""
     latest: dict[str, str] = {}
+    prefix = f"_{column}="
+    root = root.rstrip("/")
     for name in list_dirs(spark, root):
-        if not name.startswith("as_of="):
-            continue
         folder = f"{root}/{name}"
-        if not path_exists(spark, f"{folder}/_SUCCESS"):
+        if not name.startswith("as_of=") or not path_exists(spark, f"{folder}/_SUCCESS"):
             continue
         for part in list_dirs(spark, folder):
-            if part.startswith("source_table="):
-                latest[part[len("source_table="):]] = f"{folder}/{part}"
+            if part.startswith(prefix):
+                latest[part[len(prefix):]] = f"{folder}/{part}"
     return latest
 
 
+def read_partition_versions(spark: SparkSession, root: str, column: str, schema: T.StructType,
+                            values: list[str] | None = None) -> DataFrame:
+    """Current rows of all partitions (or of ``values``); empty and typed without any."""
+    folders = latest_partition_folders(spark, root, column)
+    chosen = [f for v, f in sorted(folders.items()) if values is None or v in values]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*chosen).select(*schema.fieldNames())
+
+
 def bronze_write(df: DataFrame, path: str) -> None:
     """Store rows in their district tables, creating the store on first use.
 
     The tables present in ``df`` get a new version holding exactly these rows; the
     district column is set from the target table, not from the row."""
     out = df.withColumn("district", district_of_table("source_table")).select(*schemas.BRONZE_COLS)
-    out.write.mode("errorifexists").partitionBy("source_table").parquet(f"{path.rstrip('/')}/as_of={_stamp()}")
+    write_partition_versions(out, path, "source_table")
 
 
 def bronze_store_rows(df: DataFrame, path: str) -> None:
     """Store rows as they are (district column kept) as new versions of their tables."""
-    (df.select(*schemas.BRONZE_COLS).write.mode("errorifexists").partitionBy("source_table")
-     .parquet(f"{path.rstrip('/')}/as_of={_stamp()}"))
-
-
-def _read_tables(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schemas.BRONZE)
-    cols = [c for c in schemas.BRONZE_COLS if c != "source_table"]
-    schema = T.StructType([f for f in schemas.BRONZE.fields if f.name != "source_table"])
-    parts = [spark.read.schema(schema).parquet(p).withColumn("source_table", F.lit(t)).select(*cols, "source_table")
-             for t, p in sorted(folders.items())]
-    return reduce(DataFrame.unionByName, parts).select(*schemas.BRONZE_COLS)
+    write_partition_versions(df.select(*schemas.BRONZE_COLS), path, "source_table")
 
 
 def bronze_read(spark: SparkSession, path: str) -> DataFrame:
     """The current state of every district table (empty and typed without a store)."""
-    return _read_tables(spark, _table_versions(spark, path.rstrip("/")))
+    return read_partition_versions(spark, path, "source_table", schemas.BRONZE)
 
 
 def bronze_scan(spark: SparkSession, path: str, district: int) -> DataFrame:
     """One district table, reading only its folder; a table that does not exist is empty."""
-    table = f"ker_{district}_listings"
-    folder = _table_versions(spark, path.rstrip("/")).get(table)
-    return _read_tables(spark, {table: folder} if folder else {})
+    return read_partition_versions(spark, path, "source_table", schemas.BRONZE, [f"ker_{district}_listings"])

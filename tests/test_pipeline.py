@@ -95,9 +95,9 @@ def test_ingest_day_writes_only_changed_tables(spark, small, scratch, monkeypatc
     changed = {r[0] for r in changes.select("source_table").distinct().collect()}
     versions = sorted(v for v in os.listdir(path) if v.startswith("as_of="))
     assert len(versions) == 2
-    second = {p.split("=", 1)[1] for p in os.listdir(f"{path}/{versions[1]}") if p.startswith("source_table=")}
+    second = {p.split("=", 1)[1] for p in os.listdir(f"{path}/{versions[1]}") if p.startswith("_source_table=")}
     assert second == changed
-    first = {p.split("=", 1)[1] for p in os.listdir(f"{path}/{versions[0]}") if p.startswith("source_table=")}
+    first = {p.split("=", 1)[1] for p in os.listdir(f"{path}/{versions[0]}") if p.startswith("_source_table=")}
     assert changed < first or changed == first
     assert rows_of(out) == rows_of(ch.upsert(bronze, changes))
 
@@ -130,9 +130,9 @@ def test_landing_rewrite_replaces_one_date(spark, small, scratch):
         sc.written_scrape(read_table(spark, small, "scraped_cards"), "2026-03-03"))
     cols = ["card_id", "run_date", "district", "page_no", "card_no", "identifier", "room", "area", "price"]
     sc.write_landing(cards.select(*cols), scratch)
-    before = rows_of(spark.read.parquet(scratch).where(F.col("run_date") == "2026-03-03").select(*cols))
+    before = rows_of(sc.read_landing(spark, scratch).where(F.col("run_date") == "2026-03-03").select(*cols))
     one = cards.where((F.col("run_date") == "2026-03-02") & (F.col("district") == 1)).select(*cols)
     sc.write_landing(one, scratch)
-    after = spark.read.parquet(scratch)
+    after = sc.read_landing(spark, scratch)
     assert rows_of(after.where(F.col("run_date") == "2026-03-03").select(*cols)) == before
     assert rows_of(after.where(F.col("run_date") == "2026-03-02").select(*cols)) == rows_of(one)
