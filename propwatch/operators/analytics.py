@@ -237,3 +237,49 @@ def scrape_completeness(search_runs: DataFrame) -> DataFrame:
         F.count_if(F.col("st") == "partial").alias("partial_searches"),
         F.count_if(F.col("st") == "failed").alias("failed_searches"),
     ).withColumn("complete", F.col("complete_searches") == F.col("searches"))
+
+
+def price_change_events(cards: DataFrame) -> DataFrame:
+    """Every repricing seen in the daily scrapes: a listing's price text on a day (its last
+    card that day) differs from the one on the previous day it was seen.
+
+    The price of a day comes from a per-(listing, day) aggregation, so the window runs
+    over at most one row per scraped day of a listing."""
+    v = valid_cards(cards)
+    daily = pick_last(v, ["identifier", "run_date"], CARD_ORDER, ["price"])
+    w = Window.partitionBy("identifier").orderBy("run_date")
+    d = daily.withColumns({"previous_seen": F.lag("run_date").over(w), "old_price": F.lag("price").over(w)})
+    changed = d.where(F.col("previous_seen").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("price")))
+    old_huf, new_huf = clean_price("old_price"), clean_price("price")
+    return changed.select(
+        "identifier", F.col("run_date").alias("changed_on"), "previous_seen", "old_price",
+        F.col("price").alias("new_price"), old_huf.alias("old_huf"), new_huf.alias("new_huf"),
+        F.when(old_huf != 0, F.lit(100.0) * (new_huf - old_huf) / old_huf).alias("change_pct"),
+    )
+
+
+def district_stock_flow(cards: DataFrame) -> DataFrame:
+    """Per scraped day and district: listings on offer, listings that entered (not on offer
+    in that district on the previous scraped day) and listings that left (on offer on the
+    previous scraped day, not today). Both are null on the first scraped day.
+
+    Presence is one row per (listing, district, day); entering and leaving are anti joins
+    of presence with presence shifted by one scraped day, keyed on the whole row."""
+    days = _scrape_days(cards)
+    present = valid_cards(cards).select("identifier", "district", "run_date").distinct().join(days, "run_date")
+    prev = present.select("identifier", "district", (F.col("day_no") + 1).alias("day_no"))
+    entered = present.join(prev, ["identifier", "district", "day_no"], "left_anti") \
+        .groupBy("district", "day_no").agg(F.count(F.lit(1)).alias("entered"))
+    nxt = present.select("identifier", "district", "day_no")
+    left = prev.join(nxt, ["identifier", "district", "day_no"], "left_anti") \
+        .groupBy("district", "day_no").agg(F.count(F.lit(1)).alias("left"))
+    on_offer = present.groupBy("district", "day_no").agg(F.count(F.lit(1)).alias("listings"))
+    grid = cards.select("run_date", "district").distinct().join(days, "run_date")
+    out = grid.join(on_offer, ["district", "day_no"], "left").join(entered, ["district", "day_no"], "left") \
+        .join(left, ["district", "day_no"], "left")
+    first = F.col("day_no") == 1
+    return out.select(
+        "run_date", "district", F.coalesce("listings", F.lit(0)).alias("listings"),
+        F.when(~first, F.coalesce("entered", F.lit(0))).alias("entered"),
+        F.when(~first, F.coalesce("left", F.lit(0))).alias("left"),
+    )

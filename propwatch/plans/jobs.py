@@ -523,3 +523,14 @@ def stream_daily_ingest_job(spark, root):
         _t(spark, root, "bronze_listings"), store, f"{base}/checkpoint")
     q.awaitTermination()
     return pipe.current_bronze().select(*schemas.BRONZE_COLS)
+
+
+# ---------------------------------------------------------------------------- market reports
+
+
+def price_change_events_job(spark, root):
+    return an.price_change_events(_t(spark, root, "scraped_cards"))
+
+
+def district_stock_flow_job(spark, root):
+    return an.district_stock_flow(_t(spark, root, "scraped_cards"))
