@@ -17,18 +17,6 @@ from propwatch.operators.scrape import CARD_ORDER, one_per_card, valid_cards
 from propwatch.schemas import ACTIVE, INACTIVE
 
 
-def _price_stats(rows: DataFrame, keys: list[str]) -> list:
-    price, area = F.col("price_huf"), F.col("area_m2")
-    both = price.isNotNull() & area.isNotNull()
-    total_area = F.sum(F.when(both, area))
-    return [
-        F.min("price_huf").alias("min_price"),
-        F.median("price_huf").alias("median_price"),
-        F.max("price_huf").alias("max_price"),
-        F.when(total_area != 0, F.sum(F.when(both, price)) / total_area).alias("price_per_m2"),
-    ]
-
-
 def district_summary(gold: DataFrame, districts: DataFrame) -> DataFrame:
     """Per district: active and inactive counts; price statistics over active rows."""
     act = F.col("is_active") == ACTIVE
@@ -92,16 +80,24 @@ def _day_listing_rows(cards: DataFrame) -> DataFrame:
 
 
 def listing_timeline(cards: DataFrame) -> DataFrame:
-    """Per listing: first and last day seen, days seen, districts, first and last price."""
+    """Per listing: first and last day seen, days seen, districts, first and last price.
+
+    A first aggregation per (listing, day, district) combines repeated cards (and the
+    promoted card shown in every search) map-side; the distinct counts then run over
+    one row per listing, day and district."""
     v = valid_cards(cards)
     order = F.struct(*[F.col(c) for c in ["run_date", *CARD_ORDER]])
-    return v.groupBy("identifier").agg(
+    per_day = v.groupBy("identifier", "run_date", "district").agg(
+        F.min(F.struct(order.alias("k"), F.col("price").alias("v"))).alias("first"),
+        F.max(F.struct(order.alias("k"), F.col("price").alias("v"))).alias("last"),
+    )
+    return per_day.groupBy("identifier").agg(
         F.min("run_date").alias("first_seen"),
         F.max("run_date").alias("last_seen"),
         F.count_distinct("run_date").cast("int").alias("days_seen"),
         F.count_distinct("district").cast("int").alias("n_districts"),
-        F.min(F.struct(order.alias("k"), F.col("price").alias("v")))["v"].alias("first_price"),
-        F.max(F.struct(order.alias("k"), F.col("price").alias("v")))["v"].alias("last_price"),
+        F.min("first")["v"].alias("first_price"),
+        F.max("last")["v"].alias("last_price"),
     )
 
 
@@ -138,13 +134,17 @@ def district_moves(cards: DataFrame) -> DataFrame:
 
 
 def repeated_cards(cards: DataFrame) -> DataFrame:
-    """Listings on two or more cards in a day, with distinct prices and districts."""
+    """Listings on two or more cards in a day, with distinct prices and districts.
+
+    Cards are first counted per (day, listing, price, district), so the distinct counts
+    run over those combinations rather than over every card."""
     from propwatch.operators.scrape import split_card_text
 
     s = split_card_text(one_per_card(cards)).where(
         F.col("card_text").isNotNull() & (F.col("identifier") != ""))
-    return s.groupBy("run_date", "identifier").agg(
-        F.count(F.lit(1)).alias("cards"),
+    combos = s.groupBy("run_date", "identifier", "price", "district").agg(F.count(F.lit(1)).alias("c"))
+    return combos.groupBy("run_date", "identifier").agg(
+        F.sum("c").alias("cards"),
         F.count_distinct("price").alias("distinct_prices"),
         F.count_distinct("district").alias("n_districts"),
     ).where(F.col("cards") >= 2)

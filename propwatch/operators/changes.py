@@ -34,8 +34,9 @@ CHANGE_TYPES = ["new", "removed", "relisted", "repriced"]
 
 
 def scrape_keys(scrape: DataFrame) -> DataFrame:
-    """(source_table, identifier) of scraped rows; each row belongs to its district's table."""
-    return scrape.select(table_of("district").alias("source_table"), "identifier")
+    """Distinct (source_table, identifier) of scraped rows; each row belongs to its
+    district's table. Repeated cards collapse map-side before the anti join's shuffle."""
+    return scrape.select(table_of("district").alias("source_table"), "identifier").distinct()
 
 
 def missing_listings(bronze: DataFrame, scrape: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def missing_listings(bronze: DataFrame, scrape: DataFrame) -> DataFrame:
 
 def listings_in_keyset(bronze: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored rows whose (source_table, identifier) is in ``keys`` (semi join, each row once)."""
-    return bronze.join(keys.select(*KEY), KEY, "left_semi").select(*BRONZE_COLS)
+    return bronze.join(keys.select(*KEY).distinct(), KEY, "left_semi").select(*BRONZE_COLS)
 
 
 def mark_inactive(missing: DataFrame, run_date: str) -> DataFrame:
