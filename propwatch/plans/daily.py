@@ -8,11 +8,14 @@ all listing rows stay on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propwatch import schemas
+from propwatch.functions.text import district_of_table
 from propwatch.operators import changes as ch
 from propwatch.operators import gold as gd
 from propwatch.operators import history as hi
@@ -124,15 +127,15 @@ class ListingPipeline:
         return ch.change_set(df).select(*schemas.BRONZE_COLS, "change_type")
 
     def change_counts(self) -> DataFrame:
-        """Changed keys per (run_date, district, change_type) over all stored days."""
-        parts = [ch.change_summary(self.changes(v)).withColumn("run_date", F.lit(v).cast("date"))
-                 for v in self.store.versions(BRONZE)]
-        if not parts:
+        """Changed keys per (run_date, district, change_type) over all stored days: the
+        days' change rows (a pushed-down filter on each version) in one aggregation."""
+        days = [self.changes(v).select("source_table", "change_type").withColumn("run_date", F.lit(v).cast("date"))
+                for v in self.store.versions(BRONZE)]
+        if not days:
             return self.spark.createDataFrame([], "run_date date, district int, change_type string, n bigint")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("run_date", "district", "change_type", "n")
+        rows = reduce(DataFrame.unionByName, days)
+        return rows.groupBy("run_date", district_of_table("source_table").alias("district"), "change_type").agg(
+            F.count(F.lit(1)).alias("n"))
 
 
 def replay_card_days(spark: SparkSession, store: LayerStore, bronze: DataFrame, cards: DataFrame,
