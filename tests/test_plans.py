@@ -56,3 +56,20 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(jobs.check_district_routing_job(spark, small))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert scans and all("price" not in s and "room" not in s for s in scans)
+
+
+def test_daily_state_join_reads_stored_state_without_shuffle(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from propwatch.plans import daily
+
+    t = {n: jobs._t(spark, small, n) for n in ["bronze_listings", "scraped_cards", "search_runs"]}
+    pipe = daily.ListingPipeline(spark, daily.layer_store(spark, scratch), t["bronze_listings"])
+    pipe.ingest(t["scraped_cards"].where(F.col("run_date") == "2026-03-02"), t["search_runs"], "2026-03-02")
+    nxt = daily.ingest_state(pipe.bronze_before("2026-03-03"),
+                             t["scraped_cards"].where(F.col("run_date") == "2026-03-03"), t["search_runs"],
+                             "2026-03-03")
+    plan = _plan(nxt)
+    assert "Bucketed: true" in plan
+    # One exchange on the state key: the day's scrape. The stored state is not shuffled.
+    assert plan.count("hashpartitioning(source_table") == 1
