@@ -136,3 +136,10 @@ def test_landing_rewrite_replaces_one_date(spark, small, scratch):
     after = sc.read_landing(spark, scratch)
     assert rows_of(after.where(F.col("run_date") == "2026-03-03").select(*cols)) == before
     assert rows_of(after.where(F.col("run_date") == "2026-03-02").select(*cols)) == rows_of(one)
+
+
+def test_command_line_lists_every_job():
+    from propwatch.__main__ import job_names
+
+    names = job_names()
+    assert "district_summary" in names and "replay_card_days" in names and len(names) >= 88
