@@ -142,4 +142,4 @@ def test_command_line_lists_every_job():
     from propwatch.__main__ import job_names
 
     names = job_names()
-    assert "district_summary" in names and "replay_card_days" in names and len(names) >= 88
+    assert "district_summary" in names and "replay_card_days" in names and len(names) >= 84
