@@ -157,11 +157,13 @@ def upsert(bronze: DataFrame, changes: DataFrame) -> DataFrame:
 
     New keys are inserted whole; existing keys take price, date_updated and
     is_active from the change row and keep their stored room, area and district.
-    Presence flags, not ``coalesce``, decide which side a value comes from."""
+    Presence flags, not ``coalesce``, decide which side a value comes from. A
+    ``change_type`` column of ``changes`` is carried to the output (null elsewhere)."""
+    typed = "change_type" in changes.columns
     b = bronze.select(*[F.col(c).alias(f"b_{c}") if c not in KEY else F.col(c) for c in BRONZE_COLS],
                       F.lit(True).alias("_b"))
     u = changes.select(*[F.col(c).alias(f"u_{c}") if c not in KEY else F.col(c) for c in BRONZE_COLS],
-                       F.lit(True).alias("_u"))
+                       *([F.col("change_type")] if typed else []), F.lit(True).alias("_u"))
     j = b.join(u, KEY, "full_outer")
     has_b, has_u = F.col("_b").isNotNull(), F.col("_u").isNotNull()
 
@@ -176,17 +178,18 @@ def upsert(bronze: DataFrame, changes: DataFrame) -> DataFrame:
         "district": pick("district", False), "date_updated": pick("date_updated", True),
         "is_active": pick("is_active", True), "source_table": F.col("source_table"),
     }
-    return j.select(*[cols[c].alias(c) for c in BRONZE_COLS])
+    return j.select(*[cols[c].alias(c) for c in BRONZE_COLS], *(["change_type"] if typed else []))
 
 
 def ingest_day(bronze: DataFrame, scrape: DataFrame, run_date: str) -> DataFrame:
     """As-written daily ingest: a district table without stored rows is first-loaded,
     the others get the as-written change set; both are upserted.
 
-    Returns the change rows (bronze columns); ``upsert(bronze, changes)`` gives the new state."""
+    Returns the change rows (bronze columns and ``change_type``: 'new' for first-loaded
+    rows, else 'removed' or 'repriced'); ``upsert(bronze, changes)`` gives the new state."""
     first = fold_first_load(scrape, run_date).join(stored_tables(bronze), "source_table", "left_anti")
-    diff = snapshot_changes(bronze, scrape, run_date).select(*BRONZE_COLS)
-    return first.select(*BRONZE_COLS).unionByName(diff)
+    diff = snapshot_changes(bronze, scrape, run_date)
+    return first.select(*BRONZE_COLS, F.lit("new").alias("change_type")).unionByName(diff)
 
 
 # ----------------------------------------------------------------------------------

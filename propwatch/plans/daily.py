@@ -40,8 +40,23 @@ def run_dates(cards: DataFrame) -> list[str]:
     return [r[0].isoformat() for r in rows]
 
 
-def ingest_state(bronze: DataFrame, day_cards: DataFrame, search_runs: DataFrame, run_date: str) -> DataFrame:
-    """Next bronze state (with change_type) from one day's cards and manifests."""
+CORRECTED, AS_WRITTEN = "corrected", "as_written"
+
+
+def ingest_state(bronze: DataFrame, day_cards: DataFrame, search_runs: DataFrame, run_date: str,
+                 policy: str = CORRECTED) -> DataFrame:
+    """Next bronze state (with change_type) from one day's cards and manifests.
+
+    ``corrected`` (default) inserts new listings, marks removals only in completely
+    scraped districts and reactivates returns; ``as_written`` reproduces the original
+    ingest (first load of empty districts, otherwise removed and repriced rows only,
+    manifests ignored)."""
+    if policy == AS_WRITTEN:
+        from propwatch.operators.scrape import written_scrape
+
+        return ch.upsert(bronze, ch.ingest_day(bronze, written_scrape(day_cards, run_date), run_date))
+    if policy != CORRECTED:
+        raise ValueError(f"unknown ingest policy {policy!r}")
     return ch.scrape_state(bronze, ch.latest_scrape(day_cards),
                            ch.complete_districts(search_runs, run_date), run_date)
 
@@ -56,8 +71,10 @@ class ListingPipeline:
     ``start_*`` frames are the state before the first stored version."""
 
     def __init__(self, spark: SparkSession, store: LayerStore, start_bronze: DataFrame,
-                 start_gold: DataFrame | None = None, start_history: DataFrame | None = None):
+                 start_gold: DataFrame | None = None, start_history: DataFrame | None = None,
+                 policy: str = CORRECTED):
         self.spark = spark
+        self.policy = policy
         self.store = store
         self.start_bronze = start_bronze
         self.start_gold = start_gold
@@ -89,7 +106,7 @@ class ListingPipeline:
 
         The version keeps each row's ``change_type`` (null when unchanged), so the day's
         change set is a pushed-down filter on the written files, not a second write."""
-        state = ingest_state(self.bronze_before(run_date), day_cards, search_runs, run_date)
+        state = ingest_state(self.bronze_before(run_date), day_cards, search_runs, run_date, self.policy)
         seen = Observation(f"ingest-{run_date}")
         state = state.observe(seen, *[F.count_if(F.col("change_type") == t).alias(t) for t in ch.CHANGE_TYPES])
         self.store.write(state, BRONZE, run_date, ["source_table"])
@@ -139,11 +156,11 @@ class ListingPipeline:
 
 
 def replay_card_days(spark: SparkSession, store: LayerStore, bronze: DataFrame, cards: DataFrame,
-                     search_runs: DataFrame) -> ListingPipeline:
+                     search_runs: DataFrame, policy: str = CORRECTED) -> ListingPipeline:
     """Ingest every scraped day in date order, each from the state the previous day left.
 
     Resumes after the last finished day; already applied dates are skipped."""
-    pipe = ListingPipeline(spark, store, bronze)
+    pipe = ListingPipeline(spark, store, bronze, policy=policy)
     for d in pipe.pending(run_dates(cards)):
         pipe.ingest(_day(cards, d), search_runs, d)
     return pipe

@@ -99,7 +99,7 @@ def test_ingest_day_writes_only_changed_tables(spark, small, scratch, monkeypatc
     assert second == changed
     first = {p.split("=", 1)[1] for p in os.listdir(f"{path}/{versions[0]}") if p.startswith("_source_table=")}
     assert changed < first or changed == first
-    assert rows_of(out) == rows_of(ch.upsert(bronze, changes))
+    assert rows_of(out) == rows_of(ch.upsert(bronze, changes).select(*schemas.BRONZE_COLS))
 
 
 def test_gold_incremental_without_gold_is_full_build(spark, small):
@@ -143,3 +143,19 @@ def test_command_line_lists_every_job():
 
     names = job_names()
     assert "district_summary" in names and "replay_card_days" in names and len(names) >= 84
+
+
+def test_as_written_policy_replays_the_original_ingest(spark, small, scratch):
+    from propwatch.operators import scrape as sc
+
+    t = _tables(spark, small)
+    pipe = daily.replay_card_days(spark, daily.layer_store(spark, scratch), t["bronze_listings"],
+                                  t["scraped_cards"], t["search_runs"], policy=daily.AS_WRITTEN)
+    # Day by day with the as-written operators.
+    state = t["bronze_listings"]
+    for d in daily.run_dates(t["scraped_cards"]):
+        changes = ch.ingest_day(state, sc.written_scrape(t["scraped_cards"], d), d)
+        state = ch.upsert(state, changes.select(*schemas.BRONZE_COLS)).checkpoint()
+    assert rows_of(pipe.current_bronze()) == rows_of(state)
+    # The original never inserts keys into districts that already hold rows.
+    assert pipe.current_bronze().count() == t["bronze_listings"].count()
