@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propwatch.functions.text import strip_ws, table_of
+from propwatch.functions.text import strip_ws
 from propwatch.sources.tables import spread
-from propwatch.operators.common import pick_last
 
 MAX_ID_LEN = 10
 SCRAPED_FIELDS = ["identifier", "room", "area", "price"]
@@ -79,20 +78,6 @@ def valid_cards(cards: DataFrame) -> DataFrame:
     )
 
 
-def latest_listing_cards(valid: DataFrame, order_cols=("page_no", "card_no", "card_id"),
-                         keys=("district", "identifier")) -> DataFrame:
-    """Per (district, identifier), the card with the greatest ``order_cols``.
-
-    Aggregation-based (max of a struct), so copies of a card and a promoted card
-    shown in every search are combined map-side before the shuffle."""
-    return pick_last(valid, list(keys), list(order_cols), ["room", "area", "price"])
-
-
-def with_table(df: DataFrame, district_col: str = "district") -> DataFrame:
-    """Add the district table name of each scraped row."""
-    return df.withColumn("source_table", table_of(district_col))
-
-
 QUARANTINE_REASONS = ["tokens", "identifier", "rooms", "area", "price", "district"]
 
 

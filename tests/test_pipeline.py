@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from propwatch import schemas
 from propwatch.operators import changes as ch
 from propwatch.plans import daily, jobs
-from propwatch.sources import store as st
 from propwatch.sources.tables import read_table
 from propwatch.streaming.ingest import start_daily_ingest
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from propwatch import schemas
 from propwatch.operators.pages import page_cards
 from propwatch.plans import daily, reference_sql
-from propwatch.sources import store as st
 from propwatch.sources.tables import read_table
 
 from helpers import TABLES, norm, rows_of
