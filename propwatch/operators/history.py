@@ -50,8 +50,9 @@ def _open_summary(history: DataFrame) -> DataFrame:
     ).select("identifier", F.col("open.vf").alias("open_vf"), F.col("open.du").alias("open_du"), "last_to")
 
 
-def _apply(history: DataFrame, gold1: DataFrame, close_extra_open: bool, reopen_after_close: bool,
-           close_absent_at: str | None) -> DataFrame:
+def _update_open(history: DataFrame, gold1: DataFrame, close_extra_open: bool, reopen_after_close: bool,
+                 close_absent_at: str | None) -> tuple[DataFrame, DataFrame]:
+    """(the formerly open versions with their new valid_to, the new versions)."""
     summary = _open_summary(history)
     g = gold1.select("identifier", *[F.col(c).alias(f"g_{c}") for c in _PAYLOAD], F.lit(True).alias("_g"))
     a = summary.join(g, "identifier", "full_outer")
@@ -68,7 +69,6 @@ def _apply(history: DataFrame, gold1: DataFrame, close_extra_open: bool, reopen_
     a = a.select("identifier", "open_vf", close_at.alias("close_at"), new_from.alias("new_from"),
                  *[F.col(f"g_{c}").alias(c) for c in _PAYLOAD])
 
-    closed = history.where(F.col("valid_to").isNotNull())
     opened = history.where(F.col("valid_to").isNull())
     acts = a.select("identifier", "open_vf", "close_at")
     o = opened.join(acts, "identifier", "left")
@@ -78,8 +78,15 @@ def _apply(history: DataFrame, gold1: DataFrame, close_extra_open: bool, reopen_
     else:
         new_to = F.when(is_latest, F.col("close_at"))
     o = o.withColumn("valid_to", new_to).select(*HISTORY_COLS)
-    fresh = _new_versions(a.where(F.col("new_from").isNotNull()), F.col("new_from"))
-    return closed.select(*HISTORY_COLS).unionByName(o).unionByName(fresh.select(*HISTORY_COLS))
+    fresh = _new_versions(a.where(F.col("new_from").isNotNull()), F.col("new_from")).select(*HISTORY_COLS)
+    return o, fresh
+
+
+def _apply(history: DataFrame, gold1: DataFrame, close_extra_open: bool, reopen_after_close: bool,
+           close_absent_at: str | None) -> DataFrame:
+    o, fresh = _update_open(history, gold1, close_extra_open, reopen_after_close, close_absent_at)
+    closed = history.where(F.col("valid_to").isNotNull())
+    return closed.select(*HISTORY_COLS).unionByName(o).unionByName(fresh)
 
 
 def scd2_history(history: DataFrame, gold: DataFrame) -> DataFrame:
@@ -100,6 +107,15 @@ def gold_to_history(history: DataFrame, gold: DataFrame, run_date: str) -> DataF
                   close_absent_at=run_date)
 
 
+def gold_to_history_parts(history: DataFrame, gold: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
+    """``gold_to_history`` split for append-only storage: (versions this update closes,
+    versions open after it). Versions that were already closed are not repeated, so a
+    daily update writes the open set and the newly closed versions only."""
+    o, fresh = _update_open(history, gold_one_per_key(gold), close_extra_open=True, reopen_after_close=True,
+                            close_absent_at=run_date)
+    return o.where(F.col("valid_to").isNotNull()), o.where(F.col("valid_to").isNull()).unionByName(fresh)
+
+
 def scd2_hard_deletes(history: DataFrame, gold: DataFrame, run_date: str) -> DataFrame:
     """Close at the run date every open version whose identifier is not in gold."""
     ids = gold.select("identifier").distinct().withColumn("_in_gold", F.lit(True))

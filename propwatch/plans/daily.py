@@ -23,6 +23,8 @@ from propwatch.operators.pages import page_cards, source_health
 from propwatch.sources.store import LayerStore
 
 BRONZE, GOLD, HISTORY, CHANGE_COUNTS = "bronze", "gold", "history", "change_counts"
+# History is stored as append-only closed versions plus each day's set of open versions.
+HISTORY_CLOSED, HISTORY_OPEN = "history_closed", "history_open"
 CHANGE_SCHEMA = T.StructType([*schemas.BRONZE.fields, T.StructField("change_type", T.StringType())])
 
 
@@ -95,11 +97,36 @@ class ListingPipeline:
         return self.start_bronze if v is None else self.store.read(BRONZE, v, schemas.BRONZE)
 
     def current(self, layer: str) -> DataFrame | None:
+        if layer == HISTORY:
+            return self._history(self.store.latest(HISTORY_OPEN))
         v = self.store.latest(layer)
-        start = {BRONZE: self.start_bronze, GOLD: self.start_gold, HISTORY: self.start_history}[layer]
-        schema = {BRONZE: schemas.BRONZE, GOLD: schemas.GOLD, HISTORY: schemas.HISTORY}[layer]
+        start = {BRONZE: self.start_bronze, GOLD: self.start_gold}[layer]
+        schema = {BRONZE: schemas.BRONZE, GOLD: schemas.GOLD}[layer]
         return start if v is None else self.store.read(layer, v, schema)
 
+    def _start_history(self) -> DataFrame:
+        if self.start_history is None:
+            return self.spark.createDataFrame([], schemas.HISTORY)
+        return self.start_history.select(*schemas.HISTORY_COLS)
+
+    def _history(self, upto: str | None) -> DataFrame:
+        """All versions as of the open set written for ``upto`` (the starting history when
+        None): the starting closed versions, every closed version written up to then, and
+        that day's open versions."""
+        start = self._start_history()
+        if upto is None:
+            return start
+        closed_days = [v for v in self.store.versions(HISTORY_CLOSED) if v <= upto]
+        parts = [start.where(F.col("valid_to").isNotNull())]
+        if closed_days:
+            parts.append(self.store.read_all(HISTORY_CLOSED, closed_days).select(*schemas.HISTORY_COLS))
+        parts.append(self.store.read(HISTORY_OPEN, upto, schemas.HISTORY).select(*schemas.HISTORY_COLS))
+        return reduce(DataFrame.unionByName, parts)
+
+    def history_at(self, run_date: str) -> DataFrame:
+        """The history as written by the update of ``run_date``."""
+        return self._history(run_date)
+
     # -- steps ---------------------------------------------------------------------------
     def ingest(self, day_cards: DataFrame, search_runs: DataFrame, run_date: str) -> DataFrame:
         """Write the bronze version of ``run_date`` from the state before it.
@@ -126,12 +153,14 @@ class ListingPipeline:
         return self.store.read(GOLD, run_date, schemas.GOLD)
 
     def refresh_history(self, run_date: str) -> DataFrame:
+        """Type-2 update at ``run_date``: appends the versions it closes and writes the new
+        open set; closed history is never rewritten."""
         gold = self.store.read(GOLD, run_date, schemas.GOLD)
-        prior = self._layer_before(HISTORY, schemas.HISTORY, self.start_history, run_date)
-        if prior is None:
-            prior = self.spark.createDataFrame([], schemas.HISTORY)
-        self.store.write(hi.gold_to_history(prior, gold, run_date), HISTORY, run_date)
-        return self.store.read(HISTORY, run_date, schemas.HISTORY)
+        prior = self._history(self.store.latest(HISTORY_OPEN, before=run_date))
+        closed, still_open = hi.gold_to_history_parts(prior, gold, run_date)
+        self.store.write(closed, HISTORY_CLOSED, run_date)
+        self.store.write(still_open, HISTORY_OPEN, run_date)
+        return self.history_at(run_date)
 
     def pending(self, dates: list[str], layer: str = BRONZE) -> list[str]:
         """Dates after the last finished version of ``layer`` (resume point)."""
@@ -170,7 +199,7 @@ def history_backfill(spark: SparkSession, store: LayerStore, bronze: DataFrame,
                      history: DataFrame, cards: DataFrame, search_runs: DataFrame) -> ListingPipeline:
     """Ingest, gold refresh and history update for every scraped day in order."""
     pipe = ListingPipeline(spark, store, bronze, gold, history)
-    for d in pipe.pending(run_dates(cards), HISTORY):
+    for d in pipe.pending(run_dates(cards), HISTORY_OPEN):
         if store.latest(BRONZE) is None or store.latest(BRONZE) < d:
             pipe.ingest(_day(cards, d), search_runs, d)
         if store.latest(GOLD) is None or store.latest(GOLD) < d:

@@ -70,10 +70,15 @@ def test_daily_run_rerun_is_unchanged(spark, small, scratch):
     t = _tables(spark, small)
     store = daily.layer_store(spark, scratch)
     args = (t["landed_pages"], t["search_runs"], t["bronze_listings"], t["gold_listings"], t["listing_history"])
+    pipe = daily.ListingPipeline(spark, store, t["bronze_listings"], t["gold_listings"], t["listing_history"])
     first = rows_of(daily.daily_listings_run(spark, store, *args, "2026-03-12"))
-    hist1 = rows_of(store.read(daily.HISTORY, "2026-03-12"))
+    hist1 = rows_of(pipe.history_at("2026-03-12"))
     second = rows_of(daily.daily_listings_run(spark, store, *args, "2026-03-12"))
-    assert first == second and hist1 == rows_of(store.read(daily.HISTORY, "2026-03-12"))
+    assert first == second and hist1 == rows_of(pipe.history_at("2026-03-12"))
+    from propwatch.operators import history as hi
+
+    full = hi.gold_to_history(t["listing_history"], store.read(daily.GOLD, "2026-03-12", schemas.GOLD), "2026-03-12")
+    assert hist1 == rows_of(full)
     # Running the day on its own output changes nothing either.
     out = store.read(daily.BRONZE, "2026-03-12", schemas.BRONZE)
     pages = t["landed_pages"].where(F.col("run_date") == "2026-03-12")
