@@ -2,7 +2,7 @@
 
 Two families:
 
-* **as written** (``missing_listings`` ... ``ingest_day``): the original diff, which
+* **as written** (``missing_listings`` ... ``ingest_day``): the legacy diff, which
   never inserts new keys once a district has rows, re-dates removed rows every run
   and keeps a returning listing's stored status;
 * **corrected** (``scrape_state`` and the functions built on it): one full outer join

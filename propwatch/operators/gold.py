@@ -76,7 +76,7 @@ def gold_full_build(bronze: DataFrame) -> DataFrame:
 
 
 def gold_incremental(bronze: DataFrame, gold: DataFrame | None) -> DataFrame:
-    """The incremental model as written: full build without gold, else strict mark and replace."""
+    """The legacy incremental model: full build without gold, else strict mark and replace."""
     if gold is None:
         return gold_full_build(bronze)
     return replace_by_key(gold, newer_than_watermark(union_districts(bronze), gold))

@@ -2,7 +2,7 @@
 
 Two readings of a day's scrape exist:
 
-* the *as-written* scrape of the original list-based scraper: tokens 1 to 3 (missing
+* the *as-written* scrape of the legacy list-based scraper: tokens 1 to 3 (missing
   ones null, extra ones ignored), identifiers longer than ten characters dropped,
   then rows with any null field dropped;
 * *valid cards*: exactly three tokens, an identifier of at most ten characters and a

@@ -50,7 +50,7 @@ def ingest_state(bronze: DataFrame, day_cards: DataFrame, search_runs: DataFrame
     """Next bronze state (with change_type) from one day's cards and manifests.
 
     ``corrected`` (default) inserts new listings, marks removals only in completely
-    scraped districts and reactivates returns; ``as_written`` reproduces the original
+    scraped districts and reactivates returns; ``as_written`` reproduces the legacy
     ingest (first load of empty districts, otherwise removed and repriced rows only,
     manifests ignored)."""
     if policy == AS_WRITTEN:

@@ -149,7 +149,7 @@ def test_command_line_lists_every_job():
     assert "district_summary" in names and "replay_card_days" in names and len(names) >= 84
 
 
-def test_as_written_policy_replays_the_original_ingest(spark, small, scratch):
+def test_as_written_policy_replays_the_legacy_ingest(spark, small, scratch):
     from propwatch.operators import scrape as sc
 
     t = _tables(spark, small)
@@ -161,5 +161,5 @@ def test_as_written_policy_replays_the_original_ingest(spark, small, scratch):
         changes = ch.ingest_day(state, sc.written_scrape(t["scraped_cards"], d), d)
         state = ch.upsert(state, changes.select(*schemas.BRONZE_COLS)).checkpoint()
     assert rows_of(pipe.current_bronze()) == rows_of(state)
-    # The original never inserts keys into districts that already hold rows.
+    # The legacy ingest never inserts keys into districts that already hold rows.
     assert pipe.current_bronze().count() == t["bronze_listings"].count()
