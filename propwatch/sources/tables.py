@@ -36,7 +36,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parallelism; inputs that already have enough splits pass through untouched."""
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. a remote Spark Connect session)
+        return df
+    return df.repartition(target) if current < target else df
