@@ -14,7 +14,7 @@ import os
 import sys
 
 from propwatch.plans import jobs
-from propwatch.session import local_session
+from propwatch.session import BASE_CONF, local_session
 
 
 def job_names() -> list[str]:
@@ -36,6 +36,11 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.getOrCreate()
+        # SQL settings the jobs rely on, where the submitted configuration leaves them unset.
+        submitted = spark.sparkContext.getConf()
+        for k, v in BASE_CONF.items():
+            if k.startswith("spark.sql.") and not submitted.contains(k):
+                spark.conf.set(k, v)
     df = getattr(jobs, f"{a.job}_job")(spark, a.root)
     if a.out:
         df.write.mode("errorifexists").parquet(a.out)
