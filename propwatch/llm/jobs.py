@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwatch.llm import grades, line_rules, mixing, neighbours, pieces, pseudonyms, simhash, token_counts, warc
+from propwatch.llm import grades, line_rules, mixing, neighbours, pieces, pseudonyms, repeats, simhash, token_counts, warc
 from propwatch.sources.tables import read_table
 
 
@@ -82,3 +82,9 @@ def graded_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return neighbours.nearest(read_table(spark, root, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the passages that an earlier one holds."""
+    cut = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
