@@ -26,8 +26,8 @@ PRICE_TRAIL_CHARS = "Ft"  # '54 900 000 Ft'
 RANGE_SEPARATOR = " - "
 MILLION = 1_000_000
 
-DATE_TEXT_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_INT_TEXT_RE = r"^ *[+-]?[0-9]+ *$"
+DATE_TEXT_RE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_INT_TEXT_RE = r"\A *[+-]?[0-9]+ *\z"  # unlike $, \z does not match before a final newline
 
 
 def col_of(c) -> Column:

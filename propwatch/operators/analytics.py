@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propwatch.functions.text import clean_area, clean_price, clean_rooms, token_count
-from propwatch.operators.common import pick_last
+from propwatch.functions.text import clean_area, clean_price, clean_rooms, strip_ws, token_count
+from propwatch.operators.common import group_median, pick_last
+from propwatch.operators.history import gold_one_per_key
 from propwatch.operators.scrape import CARD_ORDER, one_per_card, valid_cards
 from propwatch.schemas import ACTIVE, INACTIVE
 
@@ -62,7 +63,9 @@ def district_drilldown(gold: DataFrame, status: str = ACTIVE, price_range=(20_00
         f = f.where(F.col("area_m2").between(*area_range))
     r = f.rollup("district", "room").agg(F.count(F.lit(1)).alias("listings"), F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 3, "city").when(F.col("_gid") == 1, "district").otherwise("room")
-    r = r.withColumn("level", level)
+    r = r.select("district", "room", "listings", level.alias("level"))
+    none = gold.sparkSession.createDataFrame([(None, None, 0, "city")], r.schema)  # the city row of an empty selection
+    r = r.unionByName(none).groupBy("level", "district", "room").agg(F.sum("listings").alias("listings"))
     city_total = F.sum(F.when(F.col("level") == "city", F.col("listings"))).over(Window.partitionBy())
     dist_total = F.sum(F.when(F.col("level") == "district", F.col("listings"))).over(
         Window.partitionBy("district"))
@@ -140,7 +143,7 @@ def repeated_cards(cards: DataFrame) -> DataFrame:
     run over those combinations rather than over every card."""
     from propwatch.operators.scrape import split_card_text
 
-    s = split_card_text(one_per_card(cards)).where(
+    s = split_card_text(one_per_card(cards, "run_date", "district", "card_text", "price")).where(
         F.col("card_text").isNotNull() & (F.col("identifier") != ""))
     combos = s.groupBy("run_date", "identifier", "price", "district").agg(F.count(F.lit(1)).alias("c"))
     return combos.groupBy("run_date", "identifier").agg(
@@ -165,15 +168,13 @@ def district_price_trend(cards: DataFrame) -> DataFrame:
     latest = pick_last(v, ["run_date", "district", "identifier"], CARD_ORDER, ["area", "price"])
     typed = latest.select("run_date", "district", clean_area("area").alias("a"), clean_price("price").alias("p"))
     ok = typed.where(F.col("a").isNotNull() & F.col("p").isNotNull() & (F.col("a") > 0))
-    return ok.groupBy("run_date", "district").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.median(F.col("p") / F.col("a")).alias("median_price_per_m2"),
-    )
+    return group_median(ok, ["run_date", "district"], F.col("p") / F.col("a"), "median_price_per_m2") \
+        .withColumnRenamed("n", "listings")
 
 
 def active_inventory_daily(cards: DataFrame) -> DataFrame:
     """Per (run_date, district): distinct cards and distinct identifiers of valid cards."""
-    s = one_per_card(cards)
+    s = one_per_card(cards, "run_date", "district", "card_text", "price")
     from propwatch.operators.scrape import MAX_ID_LEN, split_card_text
 
     s = split_card_text(s)
@@ -205,7 +206,7 @@ def approx_distinct_listings(cards: DataFrame, rsd: float = 0.01) -> DataFrame:
 def late_cards(cards: DataFrame) -> DataFrame:
     """Per run date: cards, cards scraped at or after the midnight ending the day, and how
     many hours after that midnight the latest late card was scraped."""
-    c = one_per_card(cards)
+    c = one_per_card(cards, "run_date", "scraped_at")
     midnight = F.date_add("run_date", 1).cast("timestamp_ntz")
     late = F.col("scraped_at") >= midnight
     g = c.groupBy("run_date").agg(
@@ -219,7 +220,7 @@ def late_cards(cards: DataFrame) -> DataFrame:
 
 def card_shape_report(cards: DataFrame) -> DataFrame:
     """Per run date: cards by number of facts tokens and presence of a price."""
-    c = one_per_card(cards)
+    c = one_per_card(cards, "run_date", "card_text", "price")
     return c.groupBy(
         "run_date", token_count("card_text").alias("n_tokens"), F.col("price").isNotNull().alias("has_price")
     ).agg(F.count(F.lit(1)).alias("cards"))
@@ -229,7 +230,7 @@ def scrape_completeness(search_runs: DataFrame) -> DataFrame:
     """Per (run_date, district): searches and how many ended complete, partial or failed
     (a search's latest manifest row counts); complete when all searches completed."""
     runs = search_runs.distinct()  # rows with equal run_id are identical copies
-    last = pick_last(runs.withColumn("st", F.lower(F.trim("status"))),
+    last = pick_last(runs.withColumn("st", F.lower(strip_ws("status"))),
                      ["run_date", "district", "search_id"], ["finished_at", "run_id"], ["st"])
     return last.groupBy("run_date", "district").agg(
         F.count(F.lit(1)).alias("searches"),
@@ -283,3 +284,47 @@ def district_stock_flow(cards: DataFrame) -> DataFrame:
         F.when(~first, F.coalesce("entered", F.lit(0))).alias("entered"),
         F.when(~first, F.coalesce("left", F.lit(0))).alias("left"),
     )
+
+
+def comparable_price_gap(gold: DataFrame) -> DataFrame:
+    """How far each active listing's price per m² lies from the median of homes with as many rooms in its
+    district, itself included: below 1 is a bargain."""
+    per_m2 = F.col("price_huf") / F.col("area_m2")
+    kept = gold_one_per_key(gold).where(
+        (F.col("is_active") == ACTIVE) & F.col("room").isNotNull() & (F.col("price_huf") > 0) & (F.col("area_m2") > 0)
+    ).select("identifier", "district", "room", per_m2.alias("price_per_m2"))
+    homes = group_median(kept, ["district", "room"], F.col("price_per_m2"), "median_price_per_m2")
+    return kept.join(homes, ["district", "room"]).select(
+        "identifier", "district", "room", "price_per_m2", F.col("n").alias("comparables"), "median_price_per_m2",
+        (F.col("price_per_m2") / F.col("median_price_per_m2")).alias("vs_median"))
+
+
+def matched_price_index(cards: DataFrame) -> DataFrame:
+    """Daily asking-price index per district, 100 on the first scraped day, from listings seen on that
+    day and the one before: a changing mix of homes does not move it.
+
+    Each day's step is the geometric mean of price by previous price, so the index is the exponential of
+    a running sum of mean logarithms."""
+    days = _scrape_days(cards)
+    count = days.withColumn("n_days", F.count(F.lit(1)).over(Window.partitionBy()))  # one row per day
+    last = pick_last(valid_cards(cards), ["run_date", "district", "identifier"], CARD_ORDER, ["price"])
+    kept = last.withColumn("price", clean_price("price")).where("price > 0").join(count, "run_date")
+    before = kept.select("district", "identifier", (F.col("day_no") + 1).alias("day_no"), F.col("price").alias("old"))
+    steps = kept.join(before, ["district", "identifier", "day_no"]).groupBy("district", "day_no").agg(
+        F.count(F.lit(1)).alias("matched"), F.avg(F.ln(F.col("price") / F.col("old"))).alias("step"))
+    grid = kept.groupBy("district").agg(F.max("n_days").alias("n")).select(
+        "district", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("day_no")).join(days, "day_no")
+    upto = Window.partitionBy("district").orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(steps, ["district", "day_no"], "left").select(
+        "run_date", "district", F.coalesce("matched", F.lit(0)).alias("matched"),
+        (100 * F.exp(F.sum(F.coalesce("step", F.lit(0.0))).over(upto))).alias("price_index"))
+
+
+def listing_days_on_market(history: DataFrame) -> DataFrame:
+    """Per listing: when it was first on offer, when its last active version ended (null while on
+    offer) and the days between; time off the market in between counts."""
+    active = history.where(F.col("is_active") == ACTIVE)
+    last = F.max(F.struct("valid_from", "district", "valid_to"))
+    out = active.groupBy("identifier").agg(F.min("valid_from").alias("listed_on"), last.alias("last"))
+    return out.select("identifier", "last.district", "listed_on", F.col("last.valid_to").alias("removed_on"),
+                      F.datediff("last.valid_to", "listed_on").alias("days_on_market"))

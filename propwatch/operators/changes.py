@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propwatch.functions.text import district_of_table, iso_date_text, table_of
+from propwatch.functions.text import district_of_table, iso_date_text, table_of, strip_ws
 from propwatch.operators.common import pick_last
 from propwatch.operators.scrape import CARD_ORDER, valid_cards
 from propwatch.schemas import ACTIVE, BRONZE_COLS, INACTIVE
@@ -202,7 +202,7 @@ def complete_districts(search_runs: DataFrame, run_date: str) -> DataFrame:
 
     One row per district with manifests on that date; at most one per district."""
     runs = search_runs.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    ok = F.lower(F.trim(F.col("status"))) == "complete"
+    ok = F.lower(strip_ws("status")) == "complete"
     return runs.groupBy("district").agg(F.bool_and(F.coalesce(ok, F.lit(False))).alias("complete"))
 
 
@@ -210,8 +210,13 @@ def latest_scrape(cards: DataFrame) -> DataFrame:
     """Valid cards of a day reduced to one per (source_table, identifier): the card with
     the greatest (page_no, card_no, card_id). Grouping directly on the join key lets the
     following state join reuse this shuffle."""
-    v = valid_cards(cards).withColumn("source_table", table_of("district"))
-    order = ["page_no", "card_no", "card_id"] if "card_id" in cards.columns else ["page_no", "card_no"]
+    return latest_rows(valid_cards(cards))
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """The latest of a day's split rows per (source_table, identifier)."""
+    v = rows.withColumn("source_table", table_of("district"))
+    order = ["page_no", "card_no", "card_id"] if "card_id" in rows.columns else ["page_no", "card_no"]
     return pick_last(v, KEY, order, ["room", "area", "price", "district"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propwatch.functions.text import col_of
@@ -68,3 +68,20 @@ def pick_last(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], col
     best = F.max(F.struct(key.alias("k"), payload.alias("v"))).alias("_best")
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.v.{c}").alias(c) for c in cols])
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Per group of ``keys``: ``n`` rows and the exact median of ``value``, the mean of the two middle
+    ones for an even count. Equal values are combined first, and the sorted rest can spill, where an
+    aggregate function would hold a whole group in memory."""
+    counts = df.groupBy(*keys, value.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumns({
+        "_upto": F.sum("_c").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)),
+        "_n": F.sum("_c").over(group)})
+
+    def at(rank: Column) -> Column:
+        return F.sum(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), F.col("_v")))
+
+    middle = (at(F.floor((F.col("_n") + 1) / 2)) + at(F.floor(F.col("_n") / 2) + 1)) / 2
+    return ranked.groupBy(*keys).agg(F.sum("_c").alias("n"), middle.alias(name))

@@ -37,6 +37,17 @@ def staging_views(bronze: DataFrame) -> DataFrame:
     return c.select(model.alias("model"), *GOLD_COLS)
 
 
+def publish_district_models(bronze: DataFrame, districts: DataFrame) -> list[str]:
+    """Make each district's typed staging model a view that SQL can query by name; returns the names.
+    A district without stored rows gives an empty model."""
+    typed, names = clean_listings(bronze), []
+    for (number,) in districts.select("district").distinct().orderBy("district").collect():  # the city's districts
+        names.append(f"stg_ker_{number}_listings")
+        own = typed.where(F.col("source_table") == f"ker_{number}_listings").select(*GOLD_COLS)
+        own.createOrReplaceTempView(names[-1])
+    return names
+
+
 def union_districts(bronze: DataFrame) -> DataFrame:
     """Union of all typed district models, duplicates kept (one scan of the bronze store)."""
     return clean_listings(bronze).select(*GOLD_COLS)

@@ -25,10 +25,10 @@ def scd_id(identifier, valid_from):
 
 def gold_one_per_key(gold: DataFrame) -> DataFrame:
     """Gold reduced to one row per identifier: 'Active' first, then latest date_updated,
-    then lowest district (remaining ties by price, rooms, area)."""
+    then lowest district (remaining ties by rooms, area, price)."""
     active_rank = F.when(F.col("is_active") == ACTIVE, 0).otherwise(1)
-    order = [asc(active_rank), date_desc("date_updated"), asc("district"), asc("price_huf"),
-             asc("room"), asc("area_m2")]
+    order = [asc(active_rank), date_desc("date_updated"), asc("district"), asc("room"),
+             asc("area_m2"), asc("price_huf")]
     return pick_first(gold, ["identifier"], order, _PAYLOAD)
 
 
@@ -40,6 +40,17 @@ def _new_versions(rows: DataFrame, valid_from) -> DataFrame:
     )
 
 
+def settle(history: DataFrame) -> DataFrame:
+    """One row per (identifier, valid_from), the one that ends first, and at most one open version per
+    key: an open version with a later one after it closes where that begins."""
+    rest = [F.col(c).asc_nulls_last() for c in ("valid_to", *HISTORY_COLS) if c not in ("identifier", "valid_from")]
+    by_start = Window.partitionBy("identifier").orderBy("valid_from")
+    before = F.lag("valid_from").over(Window.partitionBy("identifier").orderBy("valid_from", *rest))
+    one = history.select(*HISTORY_COLS, before.alias("_before")).where(
+        ~F.col("_before").eqNullSafe(F.col("valid_from")))
+    return one.withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(by_start))).select(*HISTORY_COLS)
+
+
 def _open_summary(history: DataFrame) -> DataFrame:
     """Per identifier: latest open version's valid_from and date_updated, latest valid_to."""
     is_open = F.col("valid_to").isNull()
@@ -50,41 +61,37 @@ def _open_summary(history: DataFrame) -> DataFrame:
     ).select("identifier", F.col("open.vf").alias("open_vf"), F.col("open.du").alias("open_du"), "last_to")
 
 
-def _update_open(history: DataFrame, gold1: DataFrame, close_extra_open: bool, reopen_after_close: bool,
-                 close_absent_at: str | None) -> tuple[DataFrame, DataFrame]:
-    """(the formerly open versions with their new valid_to, the new versions)."""
+def _update_open(history: DataFrame, gold1: DataFrame, close_absent_at: str | None) -> tuple[DataFrame, DataFrame]:
+    """(the formerly open versions with their new valid_to, the new versions).
+
+    Without ``close_absent_at`` this is the snapshot as configured: a gold date later than the open
+    version's date_updated closes it, and a key without an open version opens at its gold date. With it,
+    nothing begins or ends before the versions already there, and keys absent from gold close then."""
     summary = _open_summary(history)
     g = gold1.select("identifier", *[F.col(c).alias(f"g_{c}") for c in _PAYLOAD], F.lit(True).alias("_g"))
     a = summary.join(g, "identifier", "full_outer")
-    has_g, has_open = F.col("_g").isNotNull(), F.col("open_vf").isNotNull()
-    later = has_g & has_open & (F.col("g_date_updated") > F.col("open_du"))
-    close_at = F.when(later, F.col("g_date_updated"))
-    if close_absent_at is not None:
-        close_at = close_at.when(~has_g & has_open, F.lit(close_absent_at).cast("date"))
-    if reopen_after_close:
-        first_from = F.greatest(F.col("g_date_updated"), F.col("last_to"))
+    has_g, has_open, changed_on = F.col("_g").isNotNull(), F.col("open_vf").isNotNull(), F.col("g_date_updated")
+    if close_absent_at is None:
+        later = has_g & has_open & (changed_on > F.col("open_du"))
+        close_at, first_from = F.when(later, changed_on), changed_on
     else:
-        first_from = F.col("g_date_updated")
-    new_from = F.when(later, F.col("g_date_updated")).when(has_g & ~has_open, first_from)
+        run_date = F.lit(close_absent_at).cast("date")
+        later = has_g & has_open & (changed_on > F.col("open_vf"))
+        close_at = F.when(later, changed_on).when(~has_g & (F.col("open_vf") < run_date), run_date)
+        first_from = F.when(changed_on.isNotNull(), F.greatest(changed_on, "last_to"))
+    new_from = F.when(later, changed_on).when(has_g & ~has_open, first_from)
     a = a.select("identifier", "open_vf", close_at.alias("close_at"), new_from.alias("new_from"),
                  *[F.col(f"g_{c}").alias(c) for c in _PAYLOAD])
 
     opened = history.where(F.col("valid_to").isNull())
-    acts = a.select("identifier", "open_vf", "close_at")
-    o = opened.join(acts, "identifier", "left")
-    is_latest = F.col("valid_from") == F.col("open_vf")
-    if close_extra_open:
-        new_to = F.when(~is_latest, F.col("open_vf")).otherwise(F.col("close_at"))
-    else:
-        new_to = F.when(is_latest, F.col("close_at"))
-    o = o.withColumn("valid_to", new_to).select(*HISTORY_COLS)
+    o = opened.join(a.select("identifier", "open_vf", "close_at"), "identifier", "left")
+    o = o.withColumn("valid_to", F.when(F.col("valid_from") == F.col("open_vf"), F.col("close_at"))).select(*HISTORY_COLS)
     fresh = _new_versions(a.where(F.col("new_from").isNotNull()), F.col("new_from")).select(*HISTORY_COLS)
     return o, fresh
 
 
-def _apply(history: DataFrame, gold1: DataFrame, close_extra_open: bool, reopen_after_close: bool,
-           close_absent_at: str | None) -> DataFrame:
-    o, fresh = _update_open(history, gold1, close_extra_open, reopen_after_close, close_absent_at)
+def _apply(history: DataFrame, gold1: DataFrame, close_absent_at: str | None) -> DataFrame:
+    o, fresh = _update_open(history, gold1, close_absent_at)
     closed = history.where(F.col("valid_to").isNotNull())
     return closed.select(*HISTORY_COLS).unionByName(o).unionByName(fresh)
 
@@ -95,24 +102,23 @@ def scd2_history(history: DataFrame, gold: DataFrame) -> DataFrame:
     A key without an open version opens one at its gold date_updated; a strictly later
     gold date closes the open version there and opens a new one; equal or earlier
     dates change nothing; keys absent from gold are untouched."""
-    return _apply(history, gold_one_per_key(gold), close_extra_open=False, reopen_after_close=False,
-                  close_absent_at=None)
+    return _apply(history, gold_one_per_key(gold), close_absent_at=None)
 
 
 def gold_to_history(history: DataFrame, gold: DataFrame, run_date: str) -> DataFrame:
-    """Type-2 update that also repairs and closes: extra open versions close at the latest
-    open valid_from; a returning key reopens no earlier than its last valid_to; open
-    versions of keys absent from gold close at the run date."""
-    return _apply(history, gold_one_per_key(gold), close_extra_open=True, reopen_after_close=True,
-                  close_absent_at=run_date)
+    """Type-2 update that also repairs and closes: an open version followed by a later one closes where
+    that begins; a gold date after the open version's start closes it there; a returning key reopens no
+    earlier than its last valid_to; open versions of keys absent from gold close at the run date.
+
+    A key has at most one open version afterwards, and no overlaps unless stored closed versions overlap."""
+    return _apply(settle(history), gold_one_per_key(gold), close_absent_at=run_date)
 
 
 def gold_to_history_parts(history: DataFrame, gold: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
-    """``gold_to_history`` split for append-only storage: (versions this update closes,
-    versions open after it). Versions that were already closed are not repeated, so a
+    """``gold_to_history`` of a settled history, split for append-only storage: (versions this update
+    closes, versions open after it). Versions that were already closed are not repeated, so a
     daily update writes the open set and the newly closed versions only."""
-    o, fresh = _update_open(history, gold_one_per_key(gold), close_extra_open=True, reopen_after_close=True,
-                            close_absent_at=run_date)
+    o, fresh = _update_open(history, gold_one_per_key(gold), close_absent_at=run_date)
     return o.where(F.col("valid_to").isNotNull()), o.where(F.col("valid_to").isNull()).unionByName(fresh)
 
 

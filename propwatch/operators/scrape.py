@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propwatch.functions.text import strip_ws
-from propwatch.sources.tables import spread
 
 MAX_ID_LEN = 10
 SCRAPED_FIELDS = ["identifier", "room", "area", "price"]
 CARD_ORDER = ["search_id", "page_no", "card_no", "card_id"]
 
 
-def one_per_card(cards: DataFrame) -> DataFrame:
-    """Drop re-delivered copies. Rows with equal card_id are identical, so a distinct over
-    the whole row is the same as one row per card_id, and it plans as a hash aggregate
-    (``dropDuplicates`` keeps string columns in sort-based ``first`` buffers)."""
-    return cards.distinct()
+def one_per_card(cards: DataFrame, *columns: str) -> DataFrame:
+    """Drop re-delivered copies; keeps card_id and ``columns`` (all columns by default).
+
+    Rows with equal card_id are identical, so distinct rows are one row per card_id, and
+    that plans as a hash aggregate (``dropDuplicates`` keeps string columns in sort-based
+    ``first`` buffers). Only the named columns are read and shuffled."""
+    return (cards.select("card_id", *columns) if columns else cards).distinct()
 
 
 def split_card_text(cards: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def split_card_text(cards: DataFrame) -> DataFrame:
     would leave generated code)."""
     parts = F.split(F.col("card_text"), r"\|", -1)
     return (
-        spread(cards).withColumn("_parts", parts)
+        cards.withColumn("_parts", parts)
         .withColumns(
             {
                 "identifier": strip_ws(F.get("_parts", 0)),

@@ -8,6 +8,7 @@ all listing rows stay on the executors.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,8 +31,8 @@ CHANGE_SCHEMA = T.StructType([*schemas.BRONZE.fields, T.StructField("change_type
 
 def layer_store(spark: SparkSession, root: str, buckets: int | None = None) -> LayerStore:
     """A store whose bronze versions are bucketed on (source_table, identifier), the key of
-    the daily state join; ``buckets`` defaults to the session's shuffle partitions so the
-    shuffled scrape side lines up with the stored buckets."""
+    the daily state join; ``buckets``, for new versions, defaults to the session's shuffle
+    partitions so the shuffled scrape side lines up with the stored buckets."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return LayerStore(spark, root, bucketed={BRONZE: (n, ch.KEY)})
 
@@ -107,7 +108,7 @@ class ListingPipeline:
     def _start_history(self) -> DataFrame:
         if self.start_history is None:
             return self.spark.createDataFrame([], schemas.HISTORY)
-        return self.start_history.select(*schemas.HISTORY_COLS)
+        return hi.settle(self.start_history)
 
     def _history(self, upto: str | None) -> DataFrame:
         """All versions as of the open set written for ``upto`` (the starting history when
@@ -227,3 +228,41 @@ def daily_listings_run(spark: SparkSession, store: LayerStore, pages: DataFrame,
     pipe.refresh_gold(run_date)
     pipe.refresh_history(run_date)
     return store.read(BRONZE, run_date, schemas.BRONZE)
+
+
+def load_landing(spark: SparkSession, store: LayerStore, landing: DataFrame, search_runs: DataFrame) -> ListingPipeline:
+    """Rebuild bronze from raw landing data alone: every landed date, in order, into an empty store."""
+    pipe = ListingPipeline(spark, store, spark.createDataFrame([], schemas.BRONZE))
+    for d in pipe.pending(run_dates(landing)):
+        state = ch.scrape_state(pipe.bronze_before(d), ch.latest_rows(_day(landing, d)),
+                                ch.complete_districts(search_runs, d), d)
+        store.write(state, BRONZE, d)
+    return pipe
+
+
+def district_turnover(pipe: ListingPipeline) -> DataFrame:
+    """Per week and district table: listings added, removed and relisted relative to those on offer before
+    the week's first stored day. The loop runs over weeks; all rows stay in Spark."""
+    weeks: dict[date, list[str]] = {}
+    for v in pipe.store.versions(BRONZE):
+        day = date.fromisoformat(v)
+        weeks.setdefault(day - timedelta(days=day.weekday()), []).append(v)
+    out = []
+    for monday, days in weeks.items():
+        active = F.count_if(F.col("is_active") == schemas.ACTIVE)
+        stock = pipe.bronze_before(days[0]).groupBy("source_table").agg(active.alias("opening_stock"))
+        held = pipe.store.read(BRONZE, days[-1], schemas.BRONZE).select("source_table").distinct()
+        changes = reduce(DataFrame.unionByName, [pipe.changes(d).select("source_table", "change_type") for d in days])
+        counts = changes.groupBy("source_table").agg(*[
+            F.count_if(F.col("change_type") == kind).alias(name)
+            for kind, name in (("new", "added"), ("removed", "removed"), ("relisted", "relisted"))])
+        out.append(held.join(stock, "source_table", "left").join(counts, "source_table", "left")
+                   .na.fill(0, ["opening_stock", "added", "removed", "relisted"])
+                   .withColumns({"week_start": F.lit(monday), "days": F.lit(len(days))}))
+    if not out:
+        raise ValueError("no stored days")
+    rate = {f"{c}_rate": F.when(F.col("opening_stock") != 0, F.col(c) / F.col("opening_stock"))
+            for c in ("added", "removed", "relisted")}
+    return reduce(DataFrame.unionByName, out).withColumns(rate).select(
+        "week_start", district_of_table("source_table").alias("district"), "days", "opening_stock", "added", "removed",
+        "relisted", *rate)

@@ -8,6 +8,7 @@ Defaults of the run-date parameters are the first scraped day of the sample peri
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -345,14 +346,14 @@ def daily_listings_run_job(spark, root, run_date: str = FIRST_PAGES_DAY):
 
 
 def quarantine_invalid_job(spark, root):
-    """Valid and rejected cards in one pass, stored as the two tables ``valid=true`` and
-    ``valid=false`` under one folder."""
+    """Valid and rejected cards, computed once and stored as two tables."""
     cards = sc.split_card_text(sc.one_per_card(_t(spark, root, "scraped_cards")))
     q = sc.quarantine(cards).select("card_id", "run_date", "district", "identifier", "reasons", "valid")
-    base = work_dir(spark, "quarantine")
-    q.write.mode("errorifexists").partitionBy("valid").parquet(base)
-    out = spark.read.parquet(base).withColumn("valid", F.col("valid").cast("boolean"))
-    return out.select("card_id", "run_date", "district", "identifier", "reasons", "valid")
+    q = q.persist(StorageLevel.DISK_ONLY)
+    valid = _written(spark, q.where("valid"), "valid_cards")
+    rejected = _written(spark, q.where(~F.col("valid")), "quarantined_cards")
+    q.unpersist()
+    return valid.unionByName(rejected)
 
 
 def raw_landing_write_job(spark, root):
@@ -519,8 +520,7 @@ def stream_daily_ingest_job(spark, root):
     base = work_dir(spark, "stream_ingest")
     store = daily.layer_store(spark, f"{base}/store")
     q, pipe = start_daily_ingest(
-        spark, root, _t(spark, root, "scraped_cards"), _t(spark, root, "search_runs"),
-        _t(spark, root, "bronze_listings"), store, f"{base}/checkpoint")
+        spark, root, _t(spark, root, "bronze_listings"), store, f"{base}/checkpoint")
     q.awaitTermination()
     return pipe.current_bronze().select(*schemas.BRONZE_COLS)
 
@@ -534,3 +534,35 @@ def price_change_events_job(spark, root):
 
 def district_stock_flow_job(spark, root):
     return an.district_stock_flow(_t(spark, root, "scraped_cards"))
+
+
+def comparable_price_gap_job(spark, root):
+    return an.comparable_price_gap(_t(spark, root, "gold_listings"))
+
+
+def matched_price_index_job(spark, root):
+    return an.matched_price_index(_t(spark, root, "scraped_cards"))
+
+
+def listing_days_on_market_job(spark, root):
+    return an.listing_days_on_market(history_backfill_from_cards_job(spark, root))
+
+
+def district_turnover_job(spark, root):
+    return daily.district_turnover(_replay(spark, root))
+
+
+def bronze_from_landing_job(spark, root):
+    """Store the scrape as raw landing data, then load bronze from what was stored."""
+    landing = raw_landing_write_job(spark, root)
+    store = daily.layer_store(spark, work_dir(spark, "from_landing"))
+    return daily.load_landing(spark, store, landing, _t(spark, root, "search_runs")).current_bronze() \
+        .select(*schemas.BRONZE_COLS)
+
+
+def district_models_in_sql_job(spark, root):
+    """Publish every district's typed staging model under its name for SQL, and report what each holds."""
+    names = gd.publish_district_models(_t(spark, root, "bronze_listings"), _t(spark, root, "districts"))
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{n}' AS model, count(*) AS listings, count_if(is_active = 'Active') AS active, "
+        f"max(date_updated) AS latest_update FROM {n}" for n in names))

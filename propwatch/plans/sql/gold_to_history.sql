@@ -1,21 +1,21 @@
-WITH g1 AS (SELECT * FROM gold_listings QUALIFY row_number() OVER (PARTITION BY identifier ORDER BY
+WITH g AS (SELECT * FROM gold_listings QUALIFY row_number() OVER (PARTITION BY identifier ORDER BY
   CASE WHEN is_active = 'Active' THEN 0 ELSE 1 END, date_updated DESC NULLS LAST, district ASC NULLS LAST,
-  price_huf ASC NULLS LAST, room ASC NULLS LAST, area_m2 ASC NULLS LAST) = 1),
-op AS (SELECT identifier, max(valid_from) AS open_vf FROM listing_history WHERE valid_to IS NULL GROUP BY identifier),
-od AS (SELECT h.identifier, max(h.date_updated) AS open_du, any_value(op.open_vf) AS open_vf FROM listing_history h JOIN op ON h.identifier = op.identifier AND h.valid_from = op.open_vf AND h.valid_to IS NULL GROUP BY h.identifier),
-lt AS (SELECT identifier, max(valid_to) AS last_to FROM listing_history GROUP BY identifier),
-act AS (SELECT coalesce(g.identifier, od.identifier) AS identifier, od.open_vf,
-   CASE WHEN g.identifier IS NOT NULL AND od.identifier IS NOT NULL AND g.date_updated > od.open_du THEN g.date_updated
-        WHEN g.identifier IS NULL AND od.identifier IS NOT NULL THEN DATE '2026-03-01' END AS close_at,
-   CASE WHEN g.identifier IS NOT NULL AND od.identifier IS NOT NULL AND g.date_updated > od.open_du THEN g.date_updated
-        WHEN g.identifier IS NOT NULL AND od.identifier IS NULL THEN greatest(g.date_updated, lt.last_to) END AS new_from,
-   g.room, g.area_m2, g.price_huf, g.district, g.date_updated, g.is_active
-  FROM g1 g FULL OUTER JOIN od ON g.identifier = od.identifier LEFT JOIN lt ON lt.identifier = coalesce(g.identifier, od.identifier))
-SELECT h.scd_id, h.identifier, h.room, h.area_m2, h.price_huf, h.district, h.date_updated, h.is_active, h.updated_at, h.valid_from,
-  CASE WHEN h.valid_to IS NOT NULL THEN h.valid_to
-       WHEN h.valid_from = a.open_vf THEN a.close_at
-       ELSE a.open_vf END AS valid_to
-FROM listing_history h LEFT JOIN act a ON h.identifier = a.identifier AND h.valid_to IS NULL
+  room ASC NULLS LAST, area_m2 ASC NULLS LAST, price_huf ASC NULLS LAST) = 1),
+one AS (SELECT * FROM listing_history QUALIFY row_number() OVER (PARTITION BY identifier, valid_from ORDER BY
+  valid_to NULLS LAST, scd_id NULLS LAST, room NULLS LAST, area_m2 NULLS LAST, price_huf NULLS LAST, district NULLS LAST,
+  date_updated NULLS LAST, is_active NULLS LAST, updated_at NULLS LAST) = 1),
+h AS (SELECT * REPLACE (coalesce(valid_to, lead(valid_from) OVER (PARTITION BY identifier ORDER BY valid_from)) AS valid_to)
+  FROM one),
+k AS (SELECT identifier, max(valid_from) FILTER (valid_to IS NULL) AS begun, max(valid_to) AS ended FROM h GROUP BY identifier)
+SELECT h.* REPLACE (CASE
+    WHEN h.valid_to IS NOT NULL THEN h.valid_to
+    WHEN g.identifier IS NULL AND h.valid_from < DATE '2026-03-01' THEN DATE '2026-03-01'
+    WHEN g.date_updated > h.valid_from THEN g.date_updated END AS valid_to)
+FROM h LEFT JOIN g ON h.identifier = g.identifier
 UNION ALL
-SELECT md5(identifier || '|' || strftime(new_from, '%Y-%m-%d')), identifier, room, area_m2, price_huf, district, date_updated,
-  is_active, new_from, new_from, NULL FROM act WHERE new_from IS NOT NULL
+SELECT md5(identifier || '|' || strftime(start, '%Y-%m-%d')), identifier, room, area_m2, price_huf, district, date_updated,
+  is_active, start, start, NULL
+FROM (SELECT g.*, CASE WHEN k.begun IS NULL THEN greatest(g.date_updated, k.ended)
+                       WHEN g.date_updated > k.begun THEN g.date_updated END AS start
+      FROM g LEFT JOIN k ON g.identifier = k.identifier WHERE g.date_updated IS NOT NULL)
+WHERE start IS NOT NULL

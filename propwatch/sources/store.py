@@ -11,7 +11,9 @@ every write goes to a fresh folder, and readers take the newest finished one.
   Layers can be stored bucketed on their key (``bucketed={layer: (n, cols)}``). The
   bucket of a row is the same hash partitioning a shuffle on those columns uses, so a
   join or aggregation on the key reads a bucketed version without shuffling it: the
-  daily ingest then shuffles only the day's scrape, never the stored state.
+  daily ingest then shuffles only the day's scrape, never the stored state. An
+  attempt's folder name ends in its number of buckets, so any later session reads it
+  as it was written, whatever its own number of shuffle partitions.
 
 * Per-partition versions: a table whose partitions are replaced one at a time (district
   tables of bronze text rows, dates of raw landing data) is stored as
@@ -24,6 +26,7 @@ every write goes to a fresh folder, and readers take the newest finished one.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 
@@ -54,9 +57,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def _stamp() -> str:
-    """Sortable, unique name of a write attempt (time first, then a random suffix)."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _stamp(earlier: list[str]) -> str:
+    """Sortable, unique name of a write attempt: time first, then a random suffix. It sorts after the
+    ``earlier`` attempts ("run=..." or "as_of=...") even if this machine's clock is behind."""
+    times = [int(m[1]) for name in earlier if (m := re.match(r"[a-z_]+=(\d{15})-", name))]
+    return f"{max([int(time.time() * 1000), *[t + 1 for t in times]]):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def _finished(spark: SparkSession, folder: str) -> str | None:
@@ -97,7 +102,10 @@ class LayerStore:
         chosen = self.versions(layer) if versions is None else versions
         paths = [_finished(self.spark, self.path(layer, v)) for v in chosen]
         paths = [p for p in paths if p]
-        return self.spark.read.parquet(*paths) if paths else None
+        if not paths:
+            return None
+        # One base for all versions, so that layers partitioned by a column read together.
+        return self.spark.read.option("basePath", f"{self.root}/{layer}").parquet(*paths).drop("as_of", "run")
 
     def read(self, layer: str, version: str, schema: T.StructType | None = None) -> DataFrame:
         path = _finished(self.spark, self.path(layer, version))
@@ -111,9 +119,10 @@ class LayerStore:
 
     def write(self, df: DataFrame, layer: str, version: str, partition_by: list[str] | None = None) -> str:
         """Write one version as a new attempt; earlier attempts stay untouched."""
-        path = f"{self.path(layer, version)}/run={_stamp()}"
+        path = f"{self.path(layer, version)}/run={_stamp(list_dirs(self.spark, self.path(layer, version)))}"
         if layer in self.bucketed:
             n, cols = self.bucketed[layer]
+            path += f"-buckets{n}"
             (df.write.mode("errorifexists").bucketBy(n, *cols).sortBy(*cols).option("path", path)
              .saveAsTable(self._table_name(path)))
             return path
@@ -131,7 +140,7 @@ class LayerStore:
         """Register a bucketed version folder as a table (idempotent; metadata only)."""
         name = self._table_name(path)
         if not self.spark.catalog.tableExists(name):
-            n, cols = self.bucketed[layer]
+            n, cols = int(path.rpartition("-buckets")[2]), self.bucketed[layer][1]
             schema = self.spark.read.parquet(path).schema
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             keys = ", ".join(f"`{c}`" for c in cols)
@@ -151,7 +160,8 @@ def write_partition_versions(df: DataFrame, root: str, column: str) -> str:
     """Store ``df`` as new versions of the partitions (values of ``column``) it holds:
     ``<root>/as_of=<stamp>/_<column>=<value>/``. The column also stays in the files, so
     any set of partition folders reads back in one scan."""
-    path = f"{root.rstrip('/')}/as_of={_stamp()}"
+    root = root.rstrip("/")
+    path = f"{root}/as_of={_stamp(list_dirs(df.sparkSession, root))}"
     df.withColumn(f"_{column}", F.col(column)).write.mode("errorifexists").partitionBy(f"_{column}").parquet(path)
     return path
 

@@ -15,30 +15,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
     schema = schemas.TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)  # a stream's source must be a folder
 
 
 def stream_source(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
-    """``readStream`` over the files of table ``name`` in ``root``: every new file named
-    ``<name>*.parquet`` that lands there arrives in a micro-batch."""
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """``readStream`` over table ``name``: a folder of part files, where each new file arrives in
+    a micro-batch, or a single file."""
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a coarse input over the cluster's cores before CPU-heavy row work.
-
-    A table stored as a few large row groups scans as a few tasks, and everything up
-    to the first shuffle (string splitting, HTML parsing, map-side aggregation) would
-    run on that many cores. Such an input is round-robin repartitioned to the default
-    parallelism; inputs that already have enough splits pass through untouched."""
-    if df.isStreaming:
-        return df
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. a remote Spark Connect session)
-        return df
-    return df.repartition(target) if current < target else df
+    path = table_path(root, name)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)  # a stream's source must be a folder

@@ -40,8 +40,8 @@ def start_card_counts(spark: SparkSession, root: str, sink: str, checkpoint: str
         valid = (F.col("n_tokens") == 3) & (F.length("identifier") <= MAX_ID_LEN) & F.col("price").isNotNull()
         rows = s.select("run_date", "district", "card_id", F.when(valid, F.col("identifier")).alias("listing"))
         version = batch_version(batch_id)
-        store.write(rows, "card_log", version)
-        # The run dates of one batch: a handful of values, pushed to the log scan as a filter.
+        store.write(rows, "card_log", version, ["run_date"])
+        # The run dates of one batch: a handful of values, so the log scan opens their partitions only.
         touched = [r[0] for r in store.read("card_log", version).select("run_date").distinct().collect()]
         log = store.read_all("card_log").where(F.col("run_date").isin(touched))
         store.write(_counts(log), "counts", version)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from propwatch.operators.common import pick_last
 from propwatch.operators.pages import HEALTH_MARKER
-from propwatch.sources.html_cards import extract_cards
+from propwatch.sources.html_cards import CARD_SCHEMA, extract_cards
 from propwatch.sources.store import LayerStore
 from propwatch.sources.tables import stream_source
 
@@ -49,6 +49,8 @@ def extracted_cards(spark: SparkSession, sink: str) -> DataFrame:
     """Cards of the latest fetch per (run_date, url) among everything extracted so far."""
     store = LayerStore(spark, sink)
     fetches = store.read_all("fetches")
+    if fetches is None:
+        return spark.createDataFrame([], CARD_SCHEMA)
     latest = pick_last(fetches, ["run_date", "url"], ["fetched_at", "page_id"], ["page_id"])
     # The same fetch can reach two batches only if the source re-delivers a file.
     cards = store.read_all("cards").distinct()

@@ -56,3 +56,9 @@ def test_card_tokens(spark, text, tokens, n):
     df = spark.createDataFrame([(text,)], "t string")
     r = df.select(card_tokens("t").alias("k"), token_count("t").alias("n")).first()
     assert r["k"] == tokens and r["n"] == n
+
+
+def test_a_final_newline_is_not_part_of_a_number(spark):
+    row = spark.createDataFrame([("3\n", "64\n", "54 900 000\n")], "r string, a string, p string").select(
+        clean_rooms("r"), clean_area("a"), clean_price("p")).first()
+    assert tuple(row) == (None, None, None)

@@ -100,3 +100,18 @@ def test_hard_deletes_and_as_of(spark):
     assert closed == {"E"} and out.count() == h.count()
     as_of = {(r["identifier"], str(r["valid_from"])) for r in hi.history_as_of(h, "2026-01-06").collect()}
     assert ("F", "2026-01-01") not in as_of and ("A", "2026-01-01") in as_of
+
+
+def test_nothing_begins_before_the_open_version(spark):
+    """A key closed and reopened later than its gold date: the older date changes nothing."""
+    h = _hist(spark, [("K", "2026-01-01", "2026-01-06", "2026-01-01"), ("K", "2026-01-06", None, "2026-01-02"),
+                      ("L", "2026-01-01", None, "2026-01-01"), ("L", "2026-01-03", "2026-01-05", "2026-01-03"),
+                      ("M", "2026-01-30", None, "2026-01-30")])
+    gold = _gold(spark, [("K", "2026-01-05", 1, "Active"), ("L", "2026-01-04", 1, "Active")])
+    out = hi.gold_to_history(h, gold, "2026-01-20")
+    assert _intervals(out) == sorted([
+        ("K", "2026-01-01", "2026-01-06"), ("K", "2026-01-06", "None"),
+        ("L", "2026-01-01", "2026-01-03"), ("L", "2026-01-03", "2026-01-05"), ("L", "2026-01-05", "None"),
+        ("M", "2026-01-30", "None"),
+    ])
+    assert hi.history_integrity(out).count() == 0

@@ -1,8 +1,11 @@
 """Laws of the incremental jobs: replays are idempotent, stopped runs resume, results do not
 depend on input partitioning, streaming equals batch, only changed district tables are rewritten."""
 
+import glob
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from propwatch import schemas
@@ -54,16 +57,17 @@ def test_stream_ingest_equals_replay_and_survives_restart(spark, small, scratch)
     store = daily.layer_store(spark, f"{scratch}/store")
     rejected = []
     for _ in range(2):  # second start: restart from the same checkpoint and store
-        q, pipe = start_daily_ingest(spark, small, t["scraped_cards"], t["search_runs"], t["bronze_listings"],
+        q, pipe = start_daily_ingest(spark, small, t["bronze_listings"],
                                      store, f"{scratch}/ckpt", rejected=rejected)
         q.awaitTermination()
     assert rows_of(pipe.current_bronze()) == rows_of(replay)
-    # A fresh stream over the same manifests re-delivers every date: all are rejected.
+    # A fresh stream over the same manifests re-delivers every date: the newest runs again from the state
+    # before it, all older ones are rejected.
     rejected.clear()
-    q, pipe = start_daily_ingest(spark, small, t["scraped_cards"], t["search_runs"], t["bronze_listings"],
+    q, pipe = start_daily_ingest(spark, small, t["bronze_listings"],
                                  store, f"{scratch}/ckpt2", rejected=rejected)
     q.awaitTermination()
-    assert len(rejected) >= 10 and rows_of(pipe.current_bronze()) == rows_of(replay)
+    assert len(rejected) == 9 and rows_of(pipe.current_bronze()) == rows_of(replay)
 
 
 def test_daily_run_rerun_is_unchanged(spark, small, scratch):
@@ -163,3 +167,62 @@ def test_as_written_policy_replays_the_legacy_ingest(spark, small, scratch):
     assert rows_of(pipe.current_bronze()) == rows_of(state)
     # The legacy ingest never inserts keys into districts that already hold rows.
     assert pipe.current_bronze().count() == t["bronze_listings"].count()
+
+
+@pytest.mark.parametrize("partitions", [4, 12])
+def test_replay_resumes_under_other_shuffle_partitions(spark, small, scratch, partitions):
+    """A stored state is read as it was written, also by a session that has never seen its tables."""
+    t = _tables(spark, small)
+    dates = sorted(r[0] for r in t["scraped_cards"].select("run_date").distinct().collect())[:4]
+    cards = t["scraped_cards"].where(F.col("run_date").isin(dates))
+    args = t["bronze_listings"], t["search_runs"]
+    whole = daily.replay_card_days(spark, daily.layer_store(spark, f"{scratch}/a"), args[0], cards, args[1])
+    first = daily.layer_store(spark, f"{scratch}/b")
+    daily.replay_card_days(spark, first, args[0], cards.where(F.col("run_date") < dates[2]), args[1])
+    for table in spark.catalog.listTables():
+        if table.name.startswith("propwatch_") and scratch in str(
+                spark.sql(f"DESCRIBE TABLE EXTENDED {table.name}").where("col_name = 'Location'").first()):
+            spark.sql(f"DROP TABLE {table.name}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        resumed = daily.replay_card_days(spark, daily.layer_store(spark, f"{scratch}/b"), args[0], cards, args[1])
+        assert rows_of(resumed.current_bronze()) == rows_of(whole.current_bronze())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_stream_ingest_waits_for_cards_and_rejects_old_dates(spark, small, scratch):
+    t = _tables(spark, small)
+    dates = sorted(r[0] for r in t["scraped_cards"].select("run_date").distinct().collect())[:3]
+
+    def land(name, rows, part):
+        rows.coalesce(1).write.parquet(f"{scratch}/{part}")
+        os.makedirs(f"{scratch}/in/{name}.parquet", exist_ok=True)
+        shutil.copy(glob.glob(f"{scratch}/{part}/part-*")[0], f"{scratch}/in/{name}.parquet/{part}.parquet")
+
+    def day(name, d):
+        return t[name].where(F.col("run_date") == d)
+
+    def run():
+        q, pipe = start_daily_ingest(spark, f"{scratch}/in", t["bronze_listings"], store, f"{scratch}/ckpt",
+                                     rejected=rejected)
+        q.awaitTermination()
+        return pipe
+
+    store, rejected = daily.layer_store(spark, f"{scratch}/store"), []
+    runs = day("search_runs", dates[0])
+    land("search_runs", runs.where("run_id % 2 = 0"), "runs-1a")
+    land("scraped_cards", day("scraped_cards", dates[0]), "cards-1")
+    run()
+    land("search_runs", runs.where("run_id % 2 = 1"), "runs-1b")  # the same date's other manifests
+    land("search_runs", day("search_runs", dates[1]), "runs-2")  # its cards are late
+    run()
+    assert store.versions("bronze") == [dates[0].isoformat()]
+    land("scraped_cards", day("scraped_cards", dates[1]), "cards-2")
+    old = runs.limit(1).withColumn("run_date", F.lit("2026-01-05").cast("date"))
+    land("search_runs", old, "runs-old")
+    pipe = run()
+    whole = daily.replay_card_days(spark, daily.layer_store(spark, f"{scratch}/whole"), t["bronze_listings"],
+                                   t["scraped_cards"].where(F.col("run_date") <= dates[1]), t["search_runs"])
+    assert rejected == ["2026-01-05"] and rows_of(pipe.current_bronze()) == rows_of(whole.current_bronze())

@@ -73,3 +73,27 @@ def test_daily_state_join_reads_stored_state_without_shuffle(spark, small, scrat
     assert "Bucketed: true" in plan
     # One exchange on the state key: the day's scrape. The stored state is not shuffled.
     assert plan.count("hashpartitioning(source_table") == 1
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_building_a_query_starts_no_job(spark, small, name):
+    spark.sparkContext.setJobGroup(f"building-{name}", name)
+    _job(name)(spark, small)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"building-{name}")
+
+
+def test_late_cards_reads_three_columns(spark, small):
+    scan = [line for line in _plan(jobs.late_cards_job(spark, small)).splitlines() if line.startswith("ReadSchema")]
+    assert all(line.count(":") == 4 for line in scan)  # one after ReadSchema, one per column
+
+
+def test_page_text_is_never_shuffled(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for name in ("extract_cards", "page_frontier"):
+            plan = _plan(_job(name)(spark, small))
+            exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+            assert exchanges and all("html" not in part for part in exchanges)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
