@@ -101,11 +101,10 @@ def grade_documents(documents: DataFrame, model: GradeModel, column: str = "text
     fields = [T.StructField("expected_grade", T.DoubleType()), T.StructField("top_chance", T.DoubleType()),
               T.StructField("selected", T.BooleanType())]
     place = (select_from or len(model.thresholds)) - 1
-    sent = documents.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
 
     def make():
         def work(texts: list[str]) -> list:
-            reach = sent.value.at_least(sent.value.score(list(map(features, texts))))
+            reach = model.at_least(model.score(list(map(features, texts))))
             return [reach.sum(axis=1), reach[:, place], reach[:, place] >= least_chance]
 
         return work

@@ -42,9 +42,9 @@ class MergeEncoder:
         self.joined = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.cut = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
         self.lead = sp.encode("\n")  # stands before each cut when the library encodes it alone
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}  # tuples of numbers cost the garbage collector nothing
 
-    def merge(self, symbols: str) -> list[int]:
+    def merge(self, symbols: str) -> tuple[int, ...]:
         """Ids of one cut: merge the best-scored adjacent pair, leftmost first, until no pair is a piece."""
         pieces, n = self.pieces, len(symbols)
         part: list[str | None] = list(symbols)
@@ -73,7 +73,7 @@ class MergeEncoder:
                     ids.extend(self.bytes[b] for b in p.encode())
                 else:
                     ids.append(self.library.unk_id())
-        return ids
+        return tuple(ids)
 
     def apart(self, cut: str) -> list[str]:
         """Divide a cut between neighbouring characters that no piece holds side by side."""
@@ -90,10 +90,10 @@ class MergeEncoder:
         new = list({p for own in parts.values() for p in own if p not in self.known})
         fresh = {p: self.merge(p) for p in new}
         for p, theirs in zip(new, self.library.encode(["\n" + p for p in new], num_threads=1), strict=True):
-            if theirs != self.lead + fresh[p]:
+            if tuple(theirs) != (*self.lead, *fresh[p]):
                 raise ValueError(f"the library encodes {p[:80]!r} differently; is this a merge-type vocabulary?")
         self.known.update(fresh)
-        self.known.update((c, [i for p in own for i in self.known[p]]) for c, own in parts.items() if len(own) > 1)
+        self.known.update((c, tuple(i for p in own for i in self.known[p])) for c, own in parts.items() if len(own) > 1)
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """Ids of every text, as the library's ``encode`` gives them."""

@@ -16,7 +16,6 @@ each pair of neighbours is the encoding of that pair's bytes."""
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -56,7 +55,6 @@ def word_machine() -> tuple[np.ndarray, np.ndarray]:
     return goes, starts
 
 
-@lru_cache(1)
 def kinds() -> np.ndarray:
     """Kind of every code point: LETTER, NUMBER, OTHER or BLANK."""
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
@@ -79,6 +77,7 @@ class TokenCounter:
         self.special = [t["content"] for t in vocabulary["added_tokens"]]
         self.splitter = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.goes, self.starts = word_machine()
+        self.kinds = kinds()
         self.tokens = list(model["vocab"])
         number = {t: i for i, t in enumerate(self.tokens)}
         self.spelling = [spelled[b] for b in range(256)]
@@ -210,7 +209,7 @@ class TokenCounter:
         owner, ends = np.array(owner)[filled], np.cumsum(lengths)[filled]
         joined = "".join(parts)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        symbols = kinds()[points]
+        symbols = self.kinds[points]
         blank = symbols == BLANK
         followed = np.concatenate([~blank[1:], [False]])
         followed[ends - 1] = False
