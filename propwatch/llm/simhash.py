@@ -186,5 +186,9 @@ def keep_one(documents: DataFrame, column: str = "text", key: str = "doc_id") ->
     """The document with the smallest key of every group of near duplicates, with all columns as before.
     Of repeated rows one stays; documents without a key stay unless they repeat."""
     first = near_duplicates(documents, column, key).where(F.col(key).eqNullSafe(F.col("component_id")))
-    kept = written(first.select(F.col(key).alias("_key")).distinct(), "simhash-kept")
-    return documents.join(kept, F.col(key).eqNullSafe(F.col("_key")), "left_semi").dropDuplicates([key, column])
+    kept = written(first.select(F.col(key).alias("_kept")).where("_kept is not null").distinct(), "simhash-kept")
+    # Rows without a key go by their text. One shuffle on this column serves the join and the repeated rows.
+    place = F.coalesce(F.col(key).cast("long"), F.xxhash64(column))
+    placed = documents.withColumn("_place", place).join(kept, F.col("_place") == F.col("_kept"), "left")
+    placed = placed.where(F.col("_kept").isNotNull() | F.col(key).isNull())
+    return placed.dropDuplicates(["_place", key, column]).select(documents.columns)
