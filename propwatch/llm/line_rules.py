@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propwatch.llm.common import text_or_empty, with_text_columns, written
+from propwatch.llm.common import shuffled, text_or_empty, with_text_columns, written
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -79,7 +79,7 @@ def judge(documents: DataFrame, column: str = "text", host: str = "source", key:
     removed = (held.join(templates, (F.col("line") == F.col("template")) & F.col("host").eqNullSafe(F.col("at")))
                .groupBy(F.col("key").alias("of"), F.col("text_hash").alias("of_hash"), F.col("host").alias("of_host"))
                .agg(F.collect_set("line").alias("template_lines")))
-    out = rows.join(removed, F.col("key").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
+    out = rows.join(shuffled(removed), F.col("key").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
                     & F.col("host").eqNullSafe(F.col("of_host")), "left")
     template = F.coalesce("template_lines", F.array().cast("array<bigint>"))
     count = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["size"])
@@ -99,4 +99,5 @@ def keep_good(documents: DataFrame, column: str = "text", host: str = "source",
             & (F.xxhash64(column) == F.col("_hash")))
     good = F.filter(lines_of(column), lambda x: ~F.coalesce(F.array_contains("_lines", line_key(x)), F.lit(False)))
     text = F.when(F.size("_lines") > 0, F.array_join(good, "\n")).otherwise(F.col(column))
-    return documents.join(written(verdicts, "line-rules-kept"), same).withColumn(column, text).select(documents.columns)
+    verdicts = shuffled(written(verdicts, "line-rules-kept"))
+    return documents.join(verdicts, same).withColumn(column, text).select(documents.columns)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propwatch.llm.common import text_or_empty, written
+from propwatch.llm.common import shuffled, text_or_empty, written
 
 BLOCK = 20_000  # documents balanced together
 WEIGHTS = (5, 2, 1)
@@ -141,5 +141,5 @@ def repeat_documents(documents: DataFrame, column: str = "text", key: str = "doc
     Repeated rows share the copies of all their repeats evenly."""
     taken = mix(documents, column, key).where("copies > 0").groupBy(F.col(key).alias("_key")).agg(
         F.max("copies").alias("_copies"))
-    joined = documents.join(written(taken, "mixing-copies"), F.col(key).eqNullSafe(F.col("_key")))
+    joined = documents.join(shuffled(written(taken, "mixing-copies")), F.col(key).eqNullSafe(F.col("_key")))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propwatch.llm.common import with_text_columns, written
+from propwatch.llm.common import shuffled, with_text_columns, written
 from propwatch.llm.components import components
 
 SUBTREE = 20_000  # fingerprints that one task walks at once
@@ -189,6 +189,6 @@ def keep_one(documents: DataFrame, column: str = "text", key: str = "doc_id") ->
     kept = written(first.select(F.col(key).alias("_kept")).where("_kept is not null").distinct(), "simhash-kept")
     # Rows without a key go by their text. One shuffle on this column serves the join and the repeated rows.
     place = F.coalesce(F.col(key).cast("long"), F.xxhash64(column))
-    placed = documents.withColumn("_place", place).join(kept, F.col("_place") == F.col("_kept"), "left")
+    placed = documents.withColumn("_place", place).join(shuffled(kept), F.col("_place") == F.col("_kept"), "left")
     placed = placed.where(F.col("_kept").isNotNull() | F.col(key).isNull())
     return placed.dropDuplicates(["_place", key, column]).select(documents.columns)
