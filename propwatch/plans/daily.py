@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propwatch import schemas
-from propwatch.functions.text import district_of_table
+from propwatch.functions.text import district_of_table, table_of
 from propwatch.operators import changes as ch
 from propwatch.operators import gold as gd
 from propwatch.operators import history as hi
-from propwatch.operators.pages import page_cards, source_health
+from propwatch.operators.analytics import district_drilldown, district_summary
+from propwatch.operators.pages import page_cards, page_frontier, paired_page_cards, source_health
+from propwatch.operators.scrape import written_scrape
 from propwatch.sources.store import LayerStore
 
 BRONZE, GOLD, HISTORY, CHANGE_COUNTS = "bronze", "gold", "history", "change_counts"
@@ -55,8 +57,6 @@ def ingest_state(bronze: DataFrame, day_cards: DataFrame, search_runs: DataFrame
     ingest (first load of empty districts, otherwise removed and repriced rows only,
     manifests ignored)."""
     if policy == AS_WRITTEN:
-        from propwatch.operators.scrape import written_scrape
-
         return ch.upsert(bronze, ch.ingest_day(bronze, written_scrape(day_cards, run_date), run_date))
     if policy != CORRECTED:
         raise ValueError(f"unknown ingest policy {policy!r}")
@@ -163,6 +163,15 @@ class ListingPipeline:
         self.store.write(still_open, HISTORY_OPEN, run_date)
         return self.history_at(run_date)
 
+    def finish_day(self, day_cards: DataFrame, search_runs: DataFrame, run_date: str) -> None:
+        """Bring bronze, gold and history to ``run_date``; layers that a stopped run finished are kept."""
+        done = lambda layer: (self.store.latest(layer) or "") >= run_date
+        if not done(BRONZE):
+            self.ingest(day_cards, search_runs, run_date)
+        if not done(GOLD):
+            self.refresh_gold(run_date)
+        self.refresh_history(run_date)
+
     def pending(self, dates: list[str], layer: str = BRONZE) -> list[str]:
         """Dates after the last finished version of ``layer`` (resume point)."""
         last = self.store.latest(layer)
@@ -201,14 +210,28 @@ def history_backfill(spark: SparkSession, store: LayerStore, bronze: DataFrame,
     """Ingest, gold refresh and history update for every scraped day in order."""
     pipe = ListingPipeline(spark, store, bronze, gold, history)
     for d in pipe.pending(run_dates(cards), HISTORY_OPEN):
-        if store.latest(BRONZE) is None or store.latest(BRONZE) < d:
-            pipe.ingest(_day(cards, d), search_runs, d)
-        if store.latest(GOLD) is None or store.latest(GOLD) < d:
-            pipe.refresh_gold(d)
-        pipe.refresh_history(d)
+        pipe.finish_day(_day(cards, d), search_runs, d)
     return pipe
 
 
+def catch_up(spark: SparkSession, store: LayerStore, bronze: DataFrame, gold: DataFrame, history: DataFrame,
+             cards: DataFrame, pages: DataFrame, search_runs: DataFrame, districts: DataFrame) -> DataFrame:
+    """Bring every layer up to date after an outage, then store the dashboard tables. Returns the final gold.
+
+    Every landed day is ingested in date order: from its card rows, or else from its result pages if the
+    source was healthy that day. A stopped run goes on after its last finished day."""
+    pipe = ListingPipeline(spark, store, bronze, gold, history)
+    scraped = run_dates(cards)
+    healthy = run_dates(source_health(pages).where("healthy"))
+    for d in pipe.pending(sorted({*scraped, *healthy}), HISTORY_OPEN):
+        pipe.finish_day(_day(cards, d) if d in scraped else page_cards(_day(pages, d)), search_runs, d)
+    final, last = pipe.current(GOLD), store.latest(GOLD)
+    if last:
+        store.write(district_summary(final, districts), "district_summary", last)
+        store.write(district_drilldown(final), "district_drilldown", last)
+    return final
+
+
 def daily_listings_run(spark: SparkSession, store: LayerStore, pages: DataFrame, search_runs: DataFrame,
                        bronze: DataFrame, gold: DataFrame, history: DataFrame, run_date: str) -> DataFrame:
     """One daily run: gate on source health, cut cards from the day's landed pages, ingest
@@ -230,6 +253,34 @@ def daily_listings_run(spark: SparkSession, store: LayerStore, pages: DataFrame,
     return store.read(BRONZE, run_date, schemas.BRONZE)
 
 
+def daily_run_as_written(spark: SparkSession, store: LayerStore, pages: DataFrame, bronze: DataFrame,
+                         gold: DataFrame, history: DataFrame, run_date: str) -> DataFrame:
+    """One daily run from landed pages with the legacy rules throughout; returns the bronze state.
+
+    Facts and prices are paired by position, district tables that hold rows get no new listings, and a listing
+    not seen becomes inactive. Districts without any listed result page stay as they are. A failed health gate
+    stops before any write. Gold and history follow by the legacy incremental model and snapshot."""
+    pipe = ListingPipeline(spark, store, bronze, gold, history, AS_WRITTEN)
+    day_pages = _day(pages, run_date)
+    if not run_dates(source_health(day_pages).where("healthy")):
+        return pipe.current_bronze()
+    frontier = page_frontier(day_pages)
+    searched = (day_pages.join(frontier.select("search_id").distinct(), "search_id", "left_semi")
+                .select(table_of("district").alias("source_table")).distinct())
+    before = pipe.bronze_before(run_date)
+    scrape = written_scrape(paired_page_cards(day_pages, frontier), run_date)
+    changes = ch.ingest_day(before.join(searched, "source_table", "left_semi"), scrape, run_date)
+    store.write(ch.upsert(before, changes), BRONZE, run_date, ["source_table"])
+    state = store.read(BRONZE, run_date, schemas.BRONZE)
+
+    prior = pipe._layer_before(GOLD, schemas.GOLD, gold, run_date)
+    store.write(gd.gold_incremental(state, prior), GOLD, run_date)
+    fresh = store.read(GOLD, run_date, schemas.GOLD)
+    versions = hi.scd2_history(pipe._layer_before(HISTORY, schemas.HISTORY, history, run_date), fresh)
+    store.write(hi.scd2_hard_deletes(versions, fresh, run_date), HISTORY, run_date)
+    return state
+
+
 def load_landing(spark: SparkSession, store: LayerStore, landing: DataFrame, search_runs: DataFrame) -> ListingPipeline:
     """Rebuild bronze from raw landing data alone: every landed date, in order, into an empty store."""
     pipe = ListingPipeline(spark, store, spark.createDataFrame([], schemas.BRONZE))

@@ -345,6 +345,22 @@ def daily_listings_run_job(spark, root, run_date: str = FIRST_PAGES_DAY):
     return out.select(*schemas.BRONZE_COLS)
 
 
+def daily_run_as_written_job(spark, root, run_date: str = FIRST_PAGES_DAY):
+    store = daily.layer_store(spark, work_dir(spark, "daily_as_written"))
+    out = daily.daily_run_as_written(
+        spark, store, _t(spark, root, "landed_pages"), _t(spark, root, "bronze_listings"),
+        _t(spark, root, "gold_listings"), _t(spark, root, "listing_history"), run_date)
+    return out.select(*schemas.BRONZE_COLS)
+
+
+def catch_up_run_job(spark, root):
+    store = daily.layer_store(spark, work_dir(spark, "catch_up"))
+    return daily.catch_up(
+        spark, store, *[_t(spark, root, name) for name in (
+            "bronze_listings", "gold_listings", "listing_history", "scraped_cards", "landed_pages", "search_runs",
+            "districts")]).select(*schemas.GOLD_COLS)
+
+
 def quarantine_invalid_job(spark, root):
     """Valid and rejected cards, computed once and stored as two tables."""
     cards = sc.split_card_text(sc.one_per_card(_t(spark, root, "scraped_cards")))
