@@ -52,7 +52,8 @@ def with_text_columns(df: DataFrame, column: str, fields: list[T.StructField],
     kept = df.drop(*[f.name for f in fields if f.name.lower() != column.lower()])
     passed = [f for f in kept.schema.fields if keep_text or f.name != column]
     schema = T.StructType([*passed, *fields])
-    types = [pa.list_(pa.int32()) if isinstance(f.dataType, T.ArrayType) else
+    types = [pa.list_(pa.int64() if f.dataType.elementType == T.LongType() else pa.int32())
+             if isinstance(f.dataType, T.ArrayType) else
              {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(),
               "binary": pa.binary()}[f.dataType.simpleString()] for f in fields]
 

@@ -1,12 +1,16 @@
 """Quality rules on words and lines, with line frequencies across documents.
 
 A line that many unrelated documents of a host share is a template: a menu, a licence note, a banner.
-Such lines are removed, and a document that mostly consists of them is rejected. Copies of one document
-share all their lines without being templates, so documents are told apart by another line of theirs:
-each line is counted once per smallest other line of the documents that hold it."""
+Such lines are removed, and a document that mostly consists of them is rejected. Copies of one document,
+changed here and there or not, share their lines without being templates. So a line is counted in the
+documents that bring text of their own: a line of which no sampled phrase stands in an earlier document.
+A changed word leaves most phrases of its line as they were, so of many copies only the first counts."""
 
 from __future__ import annotations
 
+import re
+
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +19,8 @@ from propwatch.llm.common import shuffled, text_or_empty, with_text_columns, wri
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+PHRASES = 4  # sampled per line
+OWN_WORDS = 4  # fewer new words may be a changed short line of a copy
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -37,6 +43,34 @@ def measure(text: str) -> tuple[int, int, int, int, int]:
             repeated)
 
 
+def sample_phrases(text: str) -> tuple[list[int], list[int]]:
+    """Hashes of the sampled phrases of all lines, without regard to case and digits, and the place of each.
+
+    Equal phrases are sampled alike in every text. A place names the line, its number of phrases and its
+    number of words (at most ``OWN_WORDS``) in one number: see ``unrelated_texts``."""
+    phrases, places, seen = [], [], set()
+    for i, line in enumerate(dict.fromkeys(re.sub("[0-9]+", "0", text.lower()).split("\n"))):
+        words = line.split()
+        width = min(5, len(words) // 2) if len(words) > 3 else max(1, len(words))
+        found = {xxhash.xxh64_intdigest(" ".join(words[j:j + width])) >> 1 for j in range(len(words) - width + 1)}
+        new = [x for x in sorted(found)[:PHRASES] if x not in seen]
+        seen.update(new)
+        phrases += new
+        places += [i * 64 + len(new) * 8 + min(len(words), OWN_WORDS)] * len(new)
+    return phrases, places
+
+
+def unrelated_texts(texts: DataFrame) -> DataFrame:
+    """``host`` and ``text_hash`` of the texts with lines of their own: all phrases of such a line stand in no
+    text of the host that comes earlier (by hash)."""
+    first = (texts.select("host", "text_hash", F.explode(F.arrays_zip("phrases", "places")).alias("x"))
+             .groupBy("host", "x.phrases").agg(F.min(F.struct("text_hash", "x.places")).alias("first")))
+    lines = (first.groupBy("host", "first.text_hash", "first.places").agg(F.count("*").alias("n"))
+             .where(F.col("n") == F.shiftright("places", 3) % 8))
+    return (lines.groupBy("host", "text_hash").agg(F.sum(F.col("places") % 8).alias("words"))
+            .where(F.col("words") >= OWN_WORDS).select("host", "text_hash"))
+
+
 def line_key(line: Column) -> Column:
     """Hash of a line without regard to case, digits and the amount of white space; null for a blank line."""
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\s+", " "), "[0-9]+", "0"))
@@ -53,34 +87,42 @@ def judge(documents: DataFrame, column: str = "text", host: str = "source", key:
     the lines to remove) and ``text_hash``.
 
     ``base_failed``: under ``least_words`` words, or over half of them inside repeated 3-word windows.
-    A line is a template where over ``most_documents`` unrelated documents of one host hold it, and these are
-    at least half of all that hold it. ``kept`` is false if the base rules fail or template lines hold over
+    A line is a template where over ``most_documents`` unrelated documents of one host hold it, each counted
+    once however often the line stands in it. ``kept`` is false if the base rules fail or template lines hold over
     half of a document's characters. Null texts are empty (and fail); null hosts form one host; repeated
     rows are judged alike."""
-    fields = [T.StructField(m, T.LongType()) for m in MEASURES]
+    fields = [*[T.StructField(m, T.LongType()) for m in MEASURES], T.StructField("phrases", T.ArrayType(T.LongType())),
+              T.StructField("places", T.ArrayType(T.IntegerType()))]
     found = F.filter(F.transform(lines_of(column), lambda x: F.struct(line_key(x).alias("line"),
                                                                       F.length(x).alias("size"))),
                      lambda x: x["line"].isNotNull())
     body = documents.select(F.col(key).alias("key"), F.col(host).alias("host"), F.xxhash64(column).alias("text_hash"),
                             found.alias("lines"), F.col(column).alias("body"))
-    rows = written(with_text_columns(body, "body", fields, lambda: lambda texts: list(zip(*map(measure, texts))),
-                                     keep_text=False), "line-rules-documents")
-    smallest = F.slice(F.array_sort(F.array_distinct(F.col("lines.line"))), 1, 2)
-    held = (rows.withColumn("smallest", smallest)
-            .select("key", "text_hash", "host", "smallest", F.explode("lines").alias("x"))
-            .select("key", "text_hash", "host", F.col("x.line").alias("line"), F.col("x.size").alias("size"),
-                    F.when(F.get("smallest", F.lit(0)) != F.col("x.line"), F.get("smallest", F.lit(0)))
-                    .otherwise(F.get("smallest", F.lit(1))).alias("other")))
-    templates = (held.groupBy("host", "line", "other").agg(F.count("*").alias("n"))
-                 .groupBy("host", "line").agg(F.count("*").alias("unrelated"), F.sum("n").alias("n"))
-                 .where((F.col("unrelated") > most_documents) & (2 * F.col("unrelated") >= F.col("n")))
-                 .select(F.col("host").alias("at"), F.col("line").alias("template")))
-    templates = written(templates, "line-rules-templates")
-    removed = (held.join(templates, (F.col("line") == F.col("template")) & F.col("host").eqNullSafe(F.col("at")))
-               .groupBy(F.col("key").alias("of"), F.col("text_hash").alias("of_hash"), F.col("host").alias("of_host"))
-               .agg(F.collect_set("line").alias("template_lines")))
-    out = rows.join(shuffled(removed), F.col("key").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
-                    & F.col("host").eqNullSafe(F.col("of_host")), "left")
+    rows = written(with_text_columns(body, "body", fields, lambda: lambda texts: list(zip(
+        *[(*measure(t), *sample_phrases(t)) for t in texts])), keep_text=False), "line-rules-documents")
+    held = rows.select("key", "text_hash", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
+
+    def among(lines: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
+        """The ``chosen`` lines of every document that holds any."""
+        chosen = chosen.where(F.col("n") > most_documents).select(F.col("host").alias("at"), F.col("line").alias("template"))
+        return (lines.join(written(chosen, name), (F.col("line") == F.col("template")) & F.col("host").eqNullSafe(F.col("at")))
+                .groupBy(F.col("key").alias("of"), F.col("text_hash").alias("of_hash"), F.col("host").alias("of_host"))
+                .agg(F.collect_set("line").alias("template_lines")))
+
+    same = (F.col("key").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
+            & F.col("host").eqNullSafe(F.col("of_host")))
+    # Only lines that stand often enough can be templates, and only the texts around them matter.
+    common = written(among(held, held.groupBy("host", "line").agg(F.count("*").alias("n")), "line-rules-common"),
+                     "line-rules-holders")
+    unrelated = unrelated_texts(rows.join(shuffled(common), same).select("host", "text_hash", "phrases", "places"))
+    held = common.select(F.col("of").alias("key"), F.col("of_hash").alias("text_hash"), F.col("of_host").alias("host"),
+                         F.explode("template_lines").alias("line"))
+    counted = (held.select("host", "text_hash", "line").distinct()
+               .join(shuffled(unrelated.select(F.col("host").alias("h"), F.col("text_hash").alias("t"))),
+                     (F.col("text_hash") == F.col("t")) & F.col("host").eqNullSafe(F.col("h")))
+               .groupBy("host", "line").agg(F.count("*").alias("n")))
+    removed = among(held, counted, "line-rules-templates")
+    out = rows.join(shuffled(removed), same, "left")
     template = F.coalesce("template_lines", F.array().cast("array<bigint>"))
     count = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["size"])
     lost = count(F.filter("lines", lambda x: F.array_contains(template, x["line"])))

@@ -25,6 +25,26 @@ def test_template_lines_go_but_copies_stay(spark):
     assert kept[3] == own(3) and kept[100] == own(7777)
 
 
+def test_templates_on_pages_with_little_else(spark):
+    draws = np.random.default_rng(3)
+    words = lambda n: ["".join(chr(97 + c) for c in draws.integers(0, 26, 6)) for _ in range(n)]
+    line = lambda n: " ".join(words(n))
+    menu, banner = [line(5) for _ in range(20)], line(6)
+    docs = [(i, "\n".join([*menu, line(8), line(8)]), "pages") for i in range(200)]
+    docs += [(i, "\n".join([banner, line(40), banner, line(40), banner]), "banners") for i in range(200, 240)]
+    article = [words(30) for _ in range(5)]
+    for i in range(300, 600):  # copies of one article with two changed words each
+        copy = [list(x) for x in article]
+        for at in draws.integers(0, 150, 2):
+            copy[at // 30][at % 30] = words(1)[0]
+        docs.append((i, "\n".join(map(" ".join, copy)), "copies"))
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in line_rules.judge(table).collect()}
+    assert all(len(got[i].template_lines) == 20 and not got[i].kept for i in range(200))
+    assert all(len(got[i].template_lines) == 1 and got[i].kept for i in range(200, 240))
+    assert all(not got[i].template_lines and got[i].kept for i in range(300, 600))
+
+
 def test_rules_on_odd_documents(odd_documents, no_documents):
     assert line_rules.judge(odd_documents).count() == odd_documents.count()
     assert {r.doc_id for r in line_rules.keep_good(odd_documents).collect()} == {1, 2, 6}
