@@ -14,12 +14,28 @@ ROUNDS = 10
 # Java regular expressions. Each starts only where a word starts, so that scanning a text stays linear.
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
-ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
-PHONE = r"(?<![\p{L}\p{N}+])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# Where the country fixes the length, a word or number behind the value is not taken for a part of it.
+ACCOUNT_LENGTHS = {15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21:
+                   "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS", 23: "AE|GI|IL|IQ|TL", 24:
+                   "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM", 28:
+                   "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC"}
+ACCOUNT = (r"(?<![\p{L}\p{N}])(?:"
+           + "".join(rf"(?:{c})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+                     + r"(?![\p{L}\p{N}])|" for n, c in ACCOUNT_LENGTHS.items())
+           + r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}]))")
+PHONE_LENGTHS = {8: "45|47", 9: "31|33|34|41|48|61|351|420", 10: "1|7|30|91"}
+PHONE = (r"(?<![\p{L}\p{N}+])\+(?:"
+         + "".join(rf"(?:{c})(?:[ .()-]{{0,2}}[0-9]){{{n}}}(?![0-9])|" for n, c in PHONE_LENGTHS.items())
+         + r"[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9]))")
 DATE = r"(?<![\p{L}\p{N}./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
 ADDRESS = r"(?<![\p{L}\p{N}.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-CARD = r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])"
-ANY = "|".join([MAIL, SECRET, ACCOUNT, PHONE, DATE, ADDRESS, CARD])
+# A run of numbers that may hold cards anywhere, up to a date or address.
+NUMBERS = (r"(?<![\p{L}\p{N}])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![\p{L}\p{N}])"
+           rf"(?:[ -](?!{DATE}|{ADDRESS})[0-9]++(?![\p{{L}}\p{{N}}]))*+")
+CARD = r"[0-9](?:[ -]?[0-9]){%d}(?![0-9])"
+# The usual lengths: 15 digits after 34 and 37, 14 after 30, 36, 38 and 39, else 16.
+USUAL_CARD = rf"(?<![0-9])(?=(3[47]{CARD % 12}|3[0689]{CARD % 11}|{CARD % 15}))"
+ANY = "|".join([MAIL, SECRET, ACCOUNT, PHONE, DATE, ADDRESS, NUMBERS])
 
 
 def keyed(key: str, *parts: Column | str) -> Column:
@@ -72,6 +88,21 @@ def new_card(card: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits), put_digits(card, F.concat(body, F.get(fits, F.lit(0)))))
 
 
+def new_cards(numbers: Column, key: str) -> Column:
+    """``new``: a run of numbers with its valid cards replaced, and ``n``, how many.
+
+    Cards of the usual lengths are looked for from every number on; without any, the longest valid card of
+    13 to 19 digits at the start of the run counts."""
+    valid = lambda cards: F.filter(cards, lambda c: F.call_function("luhn_check", digits_of(c)))
+    usual = valid(F.regexp_extract_all(numbers, F.lit(USUAL_CARD), F.lit(1)))
+    others = valid(F.array(*[F.regexp_extract(numbers, "^" + CARD % (n - 1), 0) for n in range(19, 12, -1)]))
+    return F.aggregate(F.when(F.size(usual) > 0, usual).otherwise(F.slice(others, 1, 1)),
+                       F.struct(numbers.alias("new"), F.lit(0).alias("n")),
+                       lambda done, card: F.when(F.contains(done["new"], card), F.struct(
+                           F.replace(done["new"], card, new_card(card, key)).alias("new"),
+                           (done["n"] + 1).alias("n"))).otherwise(done))
+
+
 def remainder(code: Column) -> Column:
     """Letters and digits read as one number (A is 10, B is 11, ...), modulo 97."""
     return F.aggregate(F.filter(F.split(code, ""), lambda c: c != ""), F.lit(0), lambda a, c: F.when(
@@ -116,17 +147,19 @@ def new_address(address: Column, key: str) -> Column:
 
 
 def new_value(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ``ANY``; the match itself if it isn't valid."""
+    """``new``: the pseudonym of one match of ``ANY``, or the match itself if it isn't valid; ``n``: how many
+    values were replaced."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     digest = lambda kind: keyed(key, kind, F.lower(found))
-    return F.coalesce(
+    one = F.coalesce(
         F.when(found.contains("@"), F.concat(F.lit("user-"), F.substring(digest("mail"), 1, 16), F.lit("@example.org")))
         .when(whole(SECRET), F.substr(F.repeat(digest("secret"), 2), F.lit(1), F.length(found)))
         .when(found.startswith("+"), new_phone(found, key))
         .when(whole(ACCOUNT), new_account(found, key))
         .when(whole(DATE), new_date(found, key))
-        .when(whole(ADDRESS), new_address(found, key))
-        .otherwise(new_card(found, key)), found)
+        .when(whole(ADDRESS), new_address(found, key)), found)
+    return F.when(found.rlike("^[0-9 -]+$") & ~whole(f"{SECRET}|{DATE}"), new_cards(found, key)).otherwise(
+        F.struct(one.alias("new"), (one != found).cast("int").alias("n")))
 
 
 def pseudonymise(documents: DataFrame, key: str, column: str = "text", count: str | None = "n_pseudonyms") -> DataFrame:
@@ -136,12 +169,11 @@ def pseudonymise(documents: DataFrame, key: str, column: str = "text", count: st
     of that name is replaced; None adds none). Null texts stay null, with the count 0."""
     text = F.col(column)
     old = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    rows = documents.withColumn("_new", F.when(text.rlike(ANY), F.transform(old, lambda x: F.struct(
-        x.alias("old"), new_value(x, key).alias("new")))))
+    rows = documents.withColumn("_new", F.when(text.rlike(ANY), F.transform(old, lambda x: new_value(x, key))))
     between = F.split(text, ANY, -1)
     pieces = F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit(""))))
     rows = rows.withColumn(column, F.when(F.col("_new").isNull(), text).otherwise(F.array_join(pieces, "")))
     if count:
-        changed = F.size(F.filter("_new", lambda x: x["old"] != x["new"]))
+        changed = F.aggregate("_new", F.lit(0), lambda n, x: n + x["n"])
         rows = rows.withColumn(count, F.when(F.col("_new").isNull(), 0).otherwise(changed).cast("long"))
     return rows.drop("_new")

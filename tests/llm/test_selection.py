@@ -98,6 +98,22 @@ def test_pseudonyms_are_valid_and_linked(spark, odd_documents, no_documents):
     assert pseudonyms.pseudonymise(no_documents, "k").count() == 0
 
 
+# Personal data made up for the test: each value stands beside another number or word.
+NEIGHBOURS = [("4111 1111 1111 1111", " 12/26"), ("4111111111111111", " 737"), ("ES91 2100 0418 4502 0005 1332", " BIC X"),
+              ("+1 (743) 555-3824", " 2024"), ("4111 1111 1111 1111", " 10 or so")]
+
+
+def test_pseudonyms_beside_other_numbers(spark):
+    rows = [(i, f"{before}{value}{after}", value) for i, (value, after) in enumerate(NEIGHBOURS) for before in ("", "12 ", "1234 ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, alone string")
+    alone = pseudonyms.pseudonymise(table, "k", "alone", None)
+    for (i, text, value), new, own in zip(rows, pseudonyms.pseudonymise(table, "k").collect(), alone.collect()):
+        assert own.alone != value and new.text == text.replace(value, own.alone) and new.n_pseudonyms == 1
+    two = [(1, "4111 1111 1111 1111 5500 0000 0000 0004 10.2.3.4 1980-02-29")]
+    new = pseudonyms.pseudonymise(spark.createDataFrame(two, "doc_id long, text string"), "k").first()
+    assert new.n_pseudonyms == 4 and not any(x in new.text for x in ("1111 1111", "0000 0004", "10.2.3.4", "1980-02-29"))
+
+
 def test_digits_are_permuted_one_to_one(spark):
     out = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "t")).distinct()
     assert out.count() == 1000
