@@ -31,8 +31,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts into SentencePiece ids; the last stage, so the ids come beside the documents."""
-    return pieces.encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"), decoded=None)
+    """Encode the texts into SentencePiece ids and decode these; both come beside the documents."""
+    return pieces.encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from propwatch.llm.pieces import MergeEncoder, encode_and_decode
 from propwatch.llm.token_counts import CHUNK, TokenCounter, count_tokens
 
@@ -43,3 +44,9 @@ def test_odd_documents(odd_documents, no_documents, tokenizers_folder):
         assert r.n_tokens == len(tokens.encode(r.text or "", add_special_tokens=False).ids)
         assert r.n_bytes == len((r.text or "").encode()) and r.over_limit == (r.n_tokens > 512)
     assert encode_and_decode(no_documents, model).count() == count_tokens(no_documents, vocabulary).count() == 0
+
+
+def test_last_stage_decodes_its_ids(spark, odd_documents, tokenizers_folder):
+    documents = odd_documents.where("doc_id = 2")
+    rows = corpus_pipeline.encoding(spark, documents, "").collect()
+    assert len(rows) == 2 and all(r.ids and r.decoded == r.text for r in rows)
