@@ -138,8 +138,14 @@ def mix(documents: DataFrame, column: str = "text", key: str = "doc_id", source:
 def repeat_documents(documents: DataFrame, column: str = "text", key: str = "doc_id") -> DataFrame:
     """The mix itself: every document as often as ``mix`` takes it, with all columns as before.
 
-    Repeated rows share the copies of all their repeats evenly."""
-    taken = mix(documents, column, key).where("copies > 0").groupBy(F.col(key).alias("_key")).agg(
-        F.max("copies").alias("_copies"))
-    joined = documents.join(shuffled(written(taken, "mixing-copies")), F.col(key).eqNullSafe(F.col("_key")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
+    Every row takes its own number of copies, also without a key or beside others of the same key."""
+    # Rows alike in key, source and text are numbered, and each takes the choice of its number. A field that is
+    # null leaves the hash as it was, so its place is hashed too.
+    alike = F.xxhash64(key, "source", column, F.col(key).isNull(), F.col("source").isNull())
+    placed = documents.withColumn("_row", alike)
+    taken = mix(placed, column, "_row").where("copies > 0").groupBy(F.col("_row").alias("_of")).agg(
+        F.sort_array(F.collect_list("copies"), asc=False).alias("_copies"))
+    joined = placed.join(shuffled(written(taken, "mixing-copies")), F.col("_row") == F.col("_of"))
+    number = F.row_number().over(Window.partitionBy("_row").orderBy("_of"))
+    own = joined.withColumn("_own", F.get("_copies", number - 1)).where("_own > 0")
+    return own.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_own"))).select(documents.columns)

@@ -71,6 +71,13 @@ def test_sources_reach_their_targets(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, mixing.mix(table.repartition(7)).collect()))
 
 
+def test_rows_without_key_take_their_own_copies(spark):
+    rows = [(None, f"{'w ' * 9}{i if i % 3 else 'same'}", f"s{i % 2}") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.source: r["count"] for r in mixing.repeat_documents(table).groupBy("source").count().collect()}
+    assert abs(got["s0"] - 600 * 5 / 7) <= 3 and abs(got["s1"] - 600 * 2 / 7) <= 3
+
+
 def test_mix_of_odd_documents(odd_documents, no_documents):
     assert mixing.mix(odd_documents).count() == odd_documents.count()
     assert mixing.repeat_documents(odd_documents).columns == odd_documents.columns
