@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,33 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_by_block(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written like ``written``, but bucketed on its column ``block``: later groupings by block read it
+    without a shuffle."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    table = "corpus_" + path.rpartition("-")[2]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, "block").option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = 2 * SLICE_BYTES) -> Iterator[tuple[int, pa.Table]]:
+    """Rows with about ``limit`` bytes of ``text`` at a time, each with a number of its own among all tasks."""
+    task, made = TaskContext.get().partitionId() << 32, 0
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, "text", limit):
+            n = pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+            if held and size + n > limit:
+                yield task + made, pa.Table.from_batches(held)
+                held, size, made = [], 0, made + 1
+            held.append(part)
+            size += n
+    if held:
+        yield task + made, pa.Table.from_batches(held)
+
+
 def shuffled(df: DataFrame) -> DataFrame:
     """``df``, to be joined through a shuffle at every size: for tables that grow with the documents."""
     return df.hint("shuffle_hash")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwatch.llm import grades, line_rules, mixing, neighbours, pieces, pseudonyms, repeats, simhash, token_counts, warc
+from propwatch.llm import alignment, grades, hidden_markov, line_rules, mixing, neighbours, pieces, pseudonyms, repeats, simhash, token_counts, warc, whitening
 from propwatch.sources.tables import read_table
 
 
@@ -88,3 +88,23 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without the passages that an earlier one holds."""
     cut = repeats.remove_repeats(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a hidden Markov model finds every document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return hidden_markov.score_documents(read_table(spark, root, "documents"), held_out)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual the matches are."""
+    documents = read_table(spark, root, "documents")
+    aligned = alignment.align_documents(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the eight strongest components, scaled to variance 1."""
+    whitened = whitening.whiten(read_table(spark, root, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
