@@ -11,7 +11,8 @@ a list of the pairs it holds; only these lists are summed up and joined back."""
 from __future__ import annotations
 
 import json
-from itertools import accumulate, chain
+from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from propwatch.llm.common import text_blocks, text_or_empty, written, written_by_block
 from propwatch.llm.token_counts import byte_spelling
 
-KNOWN_WINDOWS, LONG_WINDOW = 500_000, 64
+KNOWN_WINDOWS, LONG_WINDOW = 250_000, 256
+BETWEEN = b"\xff" * 4  # no token has this id
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -44,8 +46,7 @@ class ByteTokens:
         self.bytes = [b""] * (max(chain(entries.values(), special)) + 1)
         for token, i in entries.items():
             self.bytes[i] = token
-        self.slow = tokenizers.Tokenizer.from_file(path)
-        self.slow.encode_special_tokens = True
+        self.path, self.slow = path, None
         merged = [vocabulary["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)]
                   for m in vocabulary["model"]["merges"]]
         # Ids in the order of the merges are ranks, and tiktoken then gives the same ids several times faster.
@@ -55,6 +56,9 @@ class ByteTokens:
     def encode(self, text: str) -> list[int]:
         if self.fast and len(text) < 1_000_000:
             return self.fast.encode_ordinary(text)
+        if self.slow is None:
+            self.slow = tokenizers.Tokenizer.from_file(self.path)
+            self.slow.encode_special_tokens = True
         return self.slow.encode(text, add_special_tokens=False).ids
 
 
@@ -64,19 +68,26 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.get_piece_size())]
 
 
-def align(a: tuple, b: tuple, a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[str, int, list[int]]:
-    """One window's groups as text, their number, and its links, each as the A id * 2**32 + the B id."""
-    a_ends, b_ends = [*accumulate(len(a_bytes[i]) for i in a)], [*accumulate(len(b_bytes[i]) for i in b)]
-    groups, links = [], []
-    i = j = a_from = b_from = 0
-    while i < len(a):
+def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, int, bytes]:
+    """One window's groups as text, their number, and its links: each the A id * 2**32 + the B id, as 8 bytes."""
+    groups, links = [], array("q")
+    i = j = a_first = b_first = 0
+    a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
+    while True:
         links.append(a[i] << 32 | b[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-        if a_end == b_end:
-            groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-            a_from, b_from = i, j
-    return ";".join(groups), len(groups), links
+        if a_end < b_end:
+            i += 1
+            a_end += a_sizes[a[i]]
+        elif b_end < a_end:
+            j += 1
+            b_end += b_sizes[b[j]]
+        else:
+            i, j = i + 1, j + 1
+            groups.append(",".join(map(str, a[a_first:i])) + "|" + ",".join(map(str, b[b_first:j])))
+            if i == len(a):
+                return ";".join(groups), len(groups), links.tobytes()
+            a_first, b_first = i, j
+            a_end, b_end = a_end + a_sizes[a[i]], b_end + b_sizes[b[j]]
 
 
 class Aligner:
@@ -84,35 +95,33 @@ class Aligner:
         self.a = ByteTokens(a_file)
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_file)
         self.b_bytes = piece_bytes(self.b)
-        self.sizes = [np.array([*map(len, t)]) for t in (self.a.bytes, self.b_bytes)]
+        self.sizes = [[*map(len, t)] for t in (self.a.bytes, self.b_bytes)]
+        self.widths = [*map(np.array, self.sizes)]
         self.spaced = [np.array([t.startswith(b" ") for t in ts]) for ts in (self.a.bytes, self.b_bytes)]
-        self.known: dict[tuple, tuple] = {}
-
-    def window(self, key: tuple) -> tuple[str, int, list[int]]:
-        if (found := self.known.get(key)) is None:
-            found = align(*key, self.a.bytes, self.b_bytes)
-            if len(key[0]) + len(key[1]) <= LONG_WINDOW:
-                if len(self.known) >= KNOWN_WINDOWS:
-                    self.known.clear()
-                self.known[key] = found
-        return found
-
-    def document(self, text: str) -> tuple[int, int, list[tuple[str, int, list[int]]]]:
+        self.known: dict[bytes, tuple[str, int, bytes]] = {}
+
+    def document(self, text: str) -> tuple[int, int, list[tuple[str, int, bytes]]]:
         """Number of A and B tokens, and the aligned windows; nothing where the tokens don't spell the text."""
         spelled = b" " + text.encode()
-        a, b = (tuple(self.a.encode(" " + text)), tuple(self.b.encode(text))) if text else ((), ())
+        a, b = (self.a.encode(" " + text), self.b.encode(text)) if text else ([], [])
         if any(b"".join(map(t.__getitem__, ids)) != spelled for t, ids in ((self.a.bytes, a), (self.b_bytes, b))):
             return 0, 0, []
-        starts, marked = [], []
-        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
-            ids = np.array(ids)
-            n = sizes[ids]
-            starts.append(np.cumsum(n) - n)
-            marked.append(starts[-1][spaced[ids]])
-        anchors = np.intersect1d(*marked, assume_unique=True)
+        ids = [np.array(x, np.int32) for x in (a, b)]
+        starts = [np.cumsum(w[x]) - w[x] for w, x in zip(self.widths, ids)]
+        anchors = np.intersect1d(*[s[m[x]] for s, m, x in zip(starts, self.spaced, ids)], assume_unique=True)
         i, j = (np.searchsorted(s, anchors[anchors > 0]).tolist() for s in starts)
-        return len(a), len(b), [self.window((a[p:q], b[r:s])) for p, q, r, s in
-                                zip([0, *i], [*i, len(a)], [0, *j], [*j, len(b)])]
+        a_ids, b_ids = (x.tobytes() for x in ids)
+        known, windows = self.known, []
+        for p, q, r, s in zip([0, *i], [*i, len(a)], [0, *j], [*j, len(b)]):
+            key = a_ids[4 * p:4 * q] + BETWEEN + b_ids[4 * r:4 * s]
+            if (found := known.get(key)) is None:
+                found = align(a[p:q], b[r:s], *self.sizes)
+                if len(key) <= LONG_WINDOW:
+                    if len(known) >= KNOWN_WINDOWS:
+                        known.clear()
+                    known[key] = found
+            windows.append(found)
+        return len(a), len(b), windows
 
 
 def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "doc_id") -> DataFrame:
@@ -131,7 +140,7 @@ def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "
             measures, groups, pairs, times = [], [], [], []
             for text in rows.column("text").to_pylist():
                 n_a, n_b, windows = aligner.document(text or "")
-                links = np.fromiter(chain.from_iterable(w[2] for w in windows), np.int64)
+                links = np.frombuffer(b"".join([w[2] for w in windows]), np.int64)
                 measures.append((n_a, n_b, sum(w[1] for w in windows), len(links)))
                 groups.append(";".join(w[0] for w in windows))
                 own, n = np.unique(links, return_counts=True)

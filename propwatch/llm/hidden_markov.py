@@ -19,12 +19,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propwatch.llm.common import text_blocks, text_or_empty, written, written_by_block
 
-INFORMATIVE = 5
+INFORMATIVE = 20
+BLOCK_BYTES = 16 << 20
 STRETCH = 256  # training reads documents in stretches of so many words
 LANES = 1500  # stretches that are read side by side
 END = b""  # closes every text
@@ -35,7 +36,7 @@ BLOCKS = ("block long, doc_id array<long>, held_out array<boolean>, sizes array<
 
 def word_blocks(batches):
     """Documents as arrays of word numbers, each block with its own word list and training counts."""
-    for block, rows in text_blocks(batches):
+    for block, rows in text_blocks(batches, BLOCK_BYTES):
         number = defaultdict(count().__next__)
         texts = [np.fromiter(map(number.__getitem__, [*(t or "").encode().lower().split(), END]), np.int32)
                  for t in rows.column("text").to_pylist()]
@@ -126,18 +127,21 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
                             F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = written_by_block(docs.mapInArrow(word_blocks, BLOCKS), "markov-blocks")
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
-        "block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
-    vocabulary = written(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0").withColumn(
-        "id", F.monotonically_increasing_id()), "markov-vocabulary")
-    all_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        "block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("count"),
+        F.monotonically_increasing_id().alias("own"))
     blocks = blocks.drop("words", "counts").groupBy("block")
-    entries = written(words.drop("count").join(vocabulary.hint("merge"), "word").drop("word"), "markov-entries")
-    informative = entries.where(F.col("count") >= INFORMATIVE)
+    same, informs = Window.partitionBy("word"), F.col("count") >= INFORMATIVE  # a word has one row per block
+    entries = written(words.withColumns({"count": F.sum("count").over(same), "id": F.min("own").over(same)}).where(
+        "count > 0").select("block", "place", "count", (F.col("own") == F.col("id")).alias("first"),
+                            F.when(informs, F.col("id")).alias("id"), F.when(informs, F.xxhash64("word")).alias("draw")),
+        "markov-entries")
+    all_tokens, distinct = entries.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    informative = entries.where("id IS NOT NULL").select("block", "place", "count", "id")
 
     names = [f"n{k}" for k in range(states)]
-    draws = [F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) + 100 for k in range(states)]
-    model = vocabulary.where(F.col("count") >= INFORMATIVE).select(
-        "id", *[(F.col("count") * d / sum(draws)).alias(n) for d, n in zip(draws, names)])
+    draws = [F.pmod(F.xxhash64("draw", F.lit(k)), F.lit(1000)) + 100 for k in range(states)]
+    model = entries.where("first AND id IS NOT NULL").select(
+        "id", *[(F.col("count") * d / sum(draws)).cast("float").alias(n) for d, n in zip(draws, names)])
     latent = States(states)
 
     def totals() -> np.ndarray:
@@ -146,7 +150,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
     def own_odds(blocks: pa.Table, entries: pa.Table, latent: States) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The block's tokens as rows of its odds table, that table, and the entry behind each row."""
         tokens = blocks.column("tokens").combine_chunks().flatten().to_numpy()
-        shares = np.stack([entries.column(n).to_numpy() for n in names], axis=1)
+        shares = np.stack([entries.column(n).to_numpy() for n in names], axis=1).astype(float)
         told = np.flatnonzero(~np.isnan(shares[:, 0]))
         row = np.full(tokens.max() + 1, len(told))
         row[entries.column("place").to_numpy()[told]] = np.arange(len(told))
@@ -169,7 +173,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
                 by_word, moves, first = by_word + found[0], moves + found[1], first + found[2]
             ids = np.concatenate([entries.column("id").to_numpy()[told], -1 - np.arange(states + 1)])
             rows = np.vstack([by_word[:-1], moves, first])
-            return pa.table([pa.array(ids), *[pa.array(c) for c in rows.T]], names=["id", *names])
+            return pa.table([pa.array(ids), *[pa.array(c, pa.float32()) for c in rows.T]], names=["id", *names])
         return run
 
     def score(latent: States):
@@ -193,15 +197,15 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
         latent.sums = totals()
         told = informative.join(model.hint("merge"), "id").groupBy("block")
         counts = blocks.cogroup(told).applyInArrow(
-            learn(latent), ", ".join(["id long", *[f"{n} double" for n in names]]))
-        model = written(counts.groupBy("id").agg(*[F.sum(n).alias(n) for n in names]), "markov-model")
+            learn(latent), ", ".join(["id long", *[f"{n} float" for n in names]]))
+        model = written(counts.groupBy("id").agg(*[F.sum(n).cast("float").alias(n) for n in names]), "markov-model")
         odds = {r.id: np.array(r[1:]) for r in model.where("id < 0").collect()}
         if odds and odds[-1 - states].sum() > 0:
             moves = np.stack([odds[-1 - k] for k in range(states)]) + 1e-9
             latent = States(states, odds[-1 - states] / odds[-1 - states].sum(), moves / moves.sum(axis=1, keepdims=True))
     latent.sums = totals()
     told = informative.join(model.hint("merge"), "id")
-    rest = entries.where(F.col("count") < INFORMATIVE).select(*entries.columns, *[F.lit(float("nan")).alias(n) for n in names])
+    rest = entries.where("id IS NULL").select(*informative.columns, *[F.lit(float("nan")).cast("float").alias(n) for n in names])
     return blocks.cogroup(told.select(*rest.columns).union(rest).groupBy("block")).applyInArrow(
         score(latent), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                        "base_score double, score double")
