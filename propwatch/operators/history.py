@@ -1,8 +1,9 @@
 """Type-2 history of gold listings: open, close and reopen validity intervals by change date.
 
 Intervals are half-open ``[valid_from, valid_to)``; a null ``valid_to`` is open.
-Closed versions never change, so every update works on the *open* versions and a
-per-key summary only: the bulk of the history passes through without a shuffle.
+Closed versions never change, so every update works on the *open* versions and, per
+key, the latest end of its closed ones: the bulk of the history passes through without
+a shuffle, and a daily run that stores these ends never reads it.
 Windows partitioned by identifier appear only in the checks, where a key holds at
 most one version per change date.
 """
@@ -61,13 +62,18 @@ def _open_summary(history: DataFrame) -> DataFrame:
     ).select("identifier", F.col("open.vf").alias("open_vf"), F.col("open.du").alias("open_du"), "last_to")
 
 
-def _update_open(history: DataFrame, gold1: DataFrame, close_absent_at: str | None) -> tuple[DataFrame, DataFrame]:
+def last_ends(closed: DataFrame) -> DataFrame:
+    """Per identifier, when its last closed version ended."""
+    return closed.groupBy("identifier").agg(F.max("valid_to").alias("valid_to"))
+
+
+def _update_open(opened: DataFrame, summary: DataFrame, gold1: DataFrame,
+                 close_absent_at: str | None) -> tuple[DataFrame, DataFrame]:
     """(the formerly open versions with their new valid_to, the new versions).
 
     Without ``close_absent_at`` this is the snapshot as configured: a gold date later than the open
     version's date_updated closes it, and a key without an open version opens at its gold date. With it,
     nothing begins or ends before the versions already there, and keys absent from gold close then."""
-    summary = _open_summary(history)
     g = gold1.select("identifier", *[F.col(c).alias(f"g_{c}") for c in _PAYLOAD], F.lit(True).alias("_g"))
     a = summary.join(g, "identifier", "full_outer")
     has_g, has_open, changed_on = F.col("_g").isNotNull(), F.col("open_vf").isNotNull(), F.col("g_date_updated")
@@ -83,7 +89,6 @@ def _update_open(history: DataFrame, gold1: DataFrame, close_absent_at: str | No
     a = a.select("identifier", "open_vf", close_at.alias("close_at"), new_from.alias("new_from"),
                  *[F.col(f"g_{c}").alias(c) for c in _PAYLOAD])
 
-    opened = history.where(F.col("valid_to").isNull())
     o = opened.join(a.select("identifier", "open_vf", "close_at"), "identifier", "left")
     o = o.withColumn("valid_to", F.when(F.col("valid_from") == F.col("open_vf"), F.col("close_at"))).select(*HISTORY_COLS)
     fresh = _new_versions(a.where(F.col("new_from").isNotNull()), F.col("new_from")).select(*HISTORY_COLS)
@@ -91,7 +96,8 @@ def _update_open(history: DataFrame, gold1: DataFrame, close_absent_at: str | No
 
 
 def _apply(history: DataFrame, gold1: DataFrame, close_absent_at: str | None) -> DataFrame:
-    o, fresh = _update_open(history, gold1, close_absent_at)
+    opened = history.where(F.col("valid_to").isNull())
+    o, fresh = _update_open(opened, _open_summary(history), gold1, close_absent_at)
     closed = history.where(F.col("valid_to").isNotNull())
     return closed.select(*HISTORY_COLS).unionByName(o).unionByName(fresh)
 
@@ -114,11 +120,16 @@ def gold_to_history(history: DataFrame, gold: DataFrame, run_date: str) -> DataF
     return _apply(settle(history), gold_one_per_key(gold), close_absent_at=run_date)
 
 
-def gold_to_history_parts(history: DataFrame, gold: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
+def gold_to_history_parts(opened: DataFrame, ends: DataFrame, gold: DataFrame,
+                          run_date: str) -> tuple[DataFrame, DataFrame]:
     """``gold_to_history`` of a settled history, split for append-only storage: (versions this update
-    closes, versions open after it). Versions that were already closed are not repeated, so a
-    daily update writes the open set and the newly closed versions only."""
-    o, fresh = _update_open(history, gold_one_per_key(gold), close_absent_at=run_date)
+    closes, versions open after it).
+
+    It takes the open versions and the ``last_ends`` of the closed ones, so a daily update neither reads
+    nor writes versions that were closed before."""
+    summary = _open_summary(opened.select("identifier", "valid_from", "date_updated", "valid_to").unionByName(
+        ends.select("identifier", "valid_to"), allowMissingColumns=True))
+    o, fresh = _update_open(opened, summary, gold_one_per_key(gold), close_absent_at=run_date)
     return o.where(F.col("valid_to").isNotNull()), o.where(F.col("valid_to").isNull()).unionByName(fresh)
 
 

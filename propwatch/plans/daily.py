@@ -26,8 +26,9 @@ from propwatch.operators.scrape import written_scrape
 from propwatch.sources.store import LayerStore
 
 BRONZE, GOLD, HISTORY, CHANGE_COUNTS = "bronze", "gold", "history", "change_counts"
-# History is stored as append-only closed versions plus each day's set of open versions.
-HISTORY_CLOSED, HISTORY_OPEN = "history_closed", "history_open"
+# History is stored as append-only closed versions plus each day's set of open versions and, per listing,
+# the end of its last closed version.
+HISTORY_CLOSED, HISTORY_OPEN, HISTORY_ENDS = "history_closed", "history_open", "history_ends"
 CHANGE_SCHEMA = T.StructType([*schemas.BRONZE.fields, T.StructField("change_type", T.StringType())])
 
 
@@ -154,23 +155,37 @@ class ListingPipeline:
         return self.store.read(GOLD, run_date, schemas.GOLD)
 
     def refresh_history(self, run_date: str) -> DataFrame:
-        """Type-2 update at ``run_date``: appends the versions it closes and writes the new
-        open set; closed history is never rewritten."""
+        """Type-2 update at ``run_date``: appends the versions it closes and writes the new open set; closed
+        history is neither read nor rewritten."""
         gold = self.store.read(GOLD, run_date, schemas.GOLD)
-        prior = self._history(self.store.latest(HISTORY_OPEN, before=run_date))
-        closed, still_open = hi.gold_to_history_parts(prior, gold, run_date)
+        before = self.store.latest(HISTORY_OPEN, before=run_date)
+        if before in self.store.versions(HISTORY_ENDS):
+            opened, ends = self.store.read(HISTORY_OPEN, before, schemas.HISTORY), self.store.read(HISTORY_ENDS, before)
+        else:
+            prior = self._history(before)
+            opened = prior.where(F.col("valid_to").isNull())
+            ends = hi.last_ends(prior.where(F.col("valid_to").isNotNull()))
+        closed, still_open = hi.gold_to_history_parts(opened, ends, gold, run_date)
         self.store.write(closed, HISTORY_CLOSED, run_date)
+        closed = self.store.read(HISTORY_CLOSED, run_date, schemas.HISTORY)
+        self.store.write(hi.last_ends(closed.select("identifier", "valid_to").unionByName(ends)), HISTORY_ENDS, run_date)
         self.store.write(still_open, HISTORY_OPEN, run_date)
         return self.history_at(run_date)
 
+    def finished_layers(self, run_date: str) -> list[str]:
+        """Which of bronze, gold and history have been written for ``run_date``; history counts with its last part."""
+        return [name for name, layer in ((BRONZE, BRONZE), (GOLD, GOLD), (HISTORY, HISTORY_OPEN))
+                if run_date in self.store.versions(layer)]
+
     def finish_day(self, day_cards: DataFrame, search_runs: DataFrame, run_date: str) -> None:
         """Bring bronze, gold and history to ``run_date``; layers that a stopped run finished are kept."""
-        done = lambda layer: (self.store.latest(layer) or "") >= run_date
-        if not done(BRONZE):
+        done = self.finished_layers(run_date)
+        if BRONZE not in done:
             self.ingest(day_cards, search_runs, run_date)
-        if not done(GOLD):
+        if GOLD not in done:
             self.refresh_gold(run_date)
-        self.refresh_history(run_date)
+        if HISTORY not in done:
+            self.refresh_history(run_date)
 
     def pending(self, dates: list[str], layer: str = BRONZE) -> list[str]:
         """Dates after the last finished version of ``layer`` (resume point)."""

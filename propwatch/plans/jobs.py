@@ -541,6 +541,17 @@ def stream_daily_ingest_job(spark, root):
     return pipe.current_bronze().select(*schemas.BRONZE_COLS)
 
 
+def stream_daily_run_job(spark, root):
+    """Bronze, gold and history brought up to date by a stream of scrape manifests; returns the history."""
+    from propwatch.streaming.ingest import start_daily_run
+
+    base = work_dir(spark, "stream_run")
+    start = tuple(_t(spark, root, name) for name in ("bronze_listings", "gold_listings", "listing_history"))
+    q, pipe = start_daily_run(spark, root, start, daily.layer_store(spark, f"{base}/store"), f"{base}/checkpoint")
+    q.awaitTermination()
+    return pipe.current(daily.HISTORY).select(*schemas.HISTORY_COLS)
+
+
 # ---------------------------------------------------------------------------- market reports
 
 
