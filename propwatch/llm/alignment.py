@@ -83,9 +83,9 @@ def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) ->
             b_end += b_sizes[b[j]]
         else:
             i, j = i + 1, j + 1
-            groups.append(",".join(map(str, a[a_first:i])) + "|" + ",".join(map(str, b[b_first:j])))
+            groups.append(f"{str(a[a_first:i])[1:-1]}|{str(b[b_first:j])[1:-1]}")
             if i == len(a):
-                return ";".join(groups), len(groups), links.tobytes()
+                return ";".join(groups).replace(" ", ""), len(groups), links.tobytes()
             a_first, b_first = i, j
             a_end, b_end = a_end + a_sizes[a[i]], b_end + b_sizes[b[j]]
 
@@ -104,7 +104,7 @@ class Aligner:
         """Number of A and B tokens, and the aligned windows; nothing where the tokens don't spell the text."""
         spelled = b" " + text.encode()
         a, b = (self.a.encode(" " + text), self.b.encode(text)) if text else ([], [])
-        if any(b"".join(map(t.__getitem__, ids)) != spelled for t, ids in ((self.a.bytes, a), (self.b_bytes, b))):
+        if b"".join(map(self.b_bytes.__getitem__, b)) != spelled:  # A can spell any bytes
             return 0, 0, []
         ids = [np.array(x, np.int32) for x in (a, b)]
         starts = [np.cumsum(w[x]) - w[x] for w, x in zip(self.widths, ids)]
