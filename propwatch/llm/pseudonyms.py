@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 # Java regular expressions. Each starts only where a word starts, so that scanning a text stays linear.
-MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
 # Where the country fixes the length, a word or number behind the value is not taken for a part of it.
 ACCOUNT_LENGTHS = {15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21:
@@ -32,12 +32,17 @@ ADDRESS = r"(?<![\p{L}\p{N}.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 # A run of numbers that may hold cards anywhere, up to a date or address.
 NUMBERS = (r"(?<![\p{L}\p{N}])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![\p{L}\p{N}])"
            rf"(?:[ -](?!{DATE}|{ADDRESS})[0-9]++(?![\p{{L}}\p{{N}}]))*+")
-CARD = r"[0-9](?:[ -]?[0-9]){%d}(?![0-9])"
-# The usual lengths: 15 digits after 34 and 37, 14 after 30, 36, 38 and 39, else 16.
-USUAL_CARD = rf"(?<![0-9])(?=(3[47]{CARD % 12}|3[0689]{CARD % 11}|{CARD % 15}))"
+# A card opens with an issuer's digits. It is printed in one piece or in groups of 4-4-4-4, 4-4-4-4-3, 4-6-5 or 4-6-4.
+ISSUER = r"(?:4|5[0-8]|6|3(?:0[0-5]|[4-9])|2(?:22[1-9]|2[3-9][0-9]|[3-6][0-9]{2}|7[01][0-9]|720))"
+PRINTED = [r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}", r"[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{3}", r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"]
 ANY = "|".join([MAIL, SECRET, ACCOUNT, PHONE, DATE, ADDRESS, NUMBERS])
 
 
+def bound(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def keyed(key: str, *parts: Column | str) -> Column:
     """Hexadecimal keyed digest of the parts."""
     inner = F.sha2(F.concat_ws("|", F.lit(key), *[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts]), 256)
@@ -61,12 +66,15 @@ def feistel(left: Column, right: Column, left_size: Column, right_size: Column,
 
 def permute_digits(digits: Column, key: str, kind: str) -> Column:
     """Another string of as many digits (2 to 36)."""
-    half = F.floor(F.length(digits) / 2).cast("int")
     size = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
-    left, right = F.substr(digits, F.lit(1), half), F.substr(digits, half + 1)
-    moved = feistel(left, right, size(half), size(F.length(digits) - half), key, kind)
-    return F.concat(F.lpad(moved["l"].cast("string"), half, "0"),
-                    F.lpad(moved["r"].cast("string"), F.length(digits) - half, "0"))
+
+    def permuted(d: Column) -> Column:
+        half = F.floor(F.length(d) / 2).cast("int")
+        rest = F.length(d) - half
+        moved = feistel(F.substr(d, F.lit(1), half), F.substr(d, half + 1), size(half), size(rest), key, kind)
+        return bound(moved, lambda m: F.concat(F.lpad(m["l"].cast("string"), half, "0"), F.lpad(m["r"].cast("string"), rest, "0")))
+
+    return bound(digits, permuted)
 
 
 def digits_of(text: Column) -> Column:
@@ -75,32 +83,35 @@ def digits_of(text: Column) -> Column:
 
 def put_digits(text: Column, digits: Column) -> Column:
     """``text`` with its digits replaced, in order; everything else keeps its place."""
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.when(
-        F.substr(text, i, F.lit(1)).rlike("[0-9]"),
-        F.substr(digits, F.length(digits_of(F.substr(text, F.lit(1), i))), F.lit(1))).otherwise(F.substr(text, i, F.lit(1)))), "")
+    char = lambda i: F.substr(text, i, F.lit(1))
+    return bound(digits, lambda d: F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.when(
+        char(i).rlike("[0-9]"), F.substr(d, F.length(digits_of(F.substr(text, F.lit(1), i))), F.lit(1))).otherwise(char(i))), ""))
 
 
 def new_card(card: Column, key: str) -> Column:
-    digits = digits_of(card)
-    n = F.length(digits)
-    body = F.concat(F.substr(digits, F.lit(1), F.lit(1)), permute_digits(F.substr(digits, F.lit(2), n - 2), key, "card"))
-    fits = F.filter(F.array(*[F.lit(str(i)) for i in range(10)]), lambda d: F.call_function("luhn_check", F.concat(body, d)))
-    return F.when(F.call_function("luhn_check", digits), put_digits(card, F.concat(body, F.get(fits, F.lit(0)))))
+    def checked(body: Column) -> Column:
+        fits = F.filter(F.array(*[F.lit(str(i)) for i in range(10)]), lambda d: F.call_function("luhn_check", F.concat(body, d)))
+        return put_digits(card, F.concat(body, F.get(fits, F.lit(0))))
+
+    def moved(digits: Column) -> Column:
+        inner = F.substr(digits, F.lit(2), F.length(digits) - 2)
+        return bound(F.concat(F.substr(digits, F.lit(1), F.lit(1)), permute_digits(inner, key, "card")), checked)
+
+    return F.when(F.call_function("luhn_check", digits_of(card)), bound(digits_of(card), moved))
 
 
 def new_cards(numbers: Column, key: str) -> Column:
-    """``new``: a run of numbers with its valid cards replaced, and ``n``, how many.
+    """``new``: a run of numbers with the valid cards in it replaced, and ``n``, how many.
 
-    Cards of the usual lengths are looked for from every number on; without any, the longest valid card of
-    13 to 19 digits at the start of the run counts."""
-    valid = lambda cards: F.filter(cards, lambda c: F.call_function("luhn_check", digits_of(c)))
-    usual = valid(F.regexp_extract_all(numbers, F.lit(USUAL_CARD), F.lit(1)))
-    others = valid(F.array(*[F.regexp_extract(numbers, "^" + CARD % (n - 1), 0) for n in range(19, 12, -1)]))
-    return F.aggregate(F.when(F.size(usual) > 0, usual).otherwise(F.slice(others, 1, 1)),
-                       F.struct(numbers.alias("new"), F.lit(0).alias("n")),
-                       lambda done, card: F.when(F.contains(done["new"], card), F.struct(
-                           F.replace(done["new"], card, new_card(card, key)).alias("new"),
-                           (done["n"] + 1).alias("n"))).otherwise(done))
+    A card can begin at any number. Where two valid ones overlap, the first is replaced."""
+    found = F.concat(*[F.regexp_extract_all(numbers, F.lit(f"(?<![0-9])(?={ISSUER})(?=({p})(?![0-9]))"), F.lit(1)) for p in PRINTED])
+    valid = F.array_distinct(F.filter(found, lambda c: F.call_function("luhn_check", digits_of(c))))
+    pattern = F.concat(F.lit(f"(?<![0-9])(?={ISSUER})(?:"), F.array_join(valid, "|"), F.lit(")(?![0-9])"))
+    cards = F.regexp_extract_all(numbers, pattern, F.lit(0))
+    pieces = F.zip_with(F.split(numbers, pattern, -1), F.transform(cards, lambda c: new_card(c, key)),
+                        lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.when(F.size(valid) > 0, F.struct(F.array_join(pieces, "").alias("new"), F.size(cards).alias("n"))).otherwise(
+        F.struct(numbers.alias("new"), F.lit(0).alias("n")))
 
 
 def remainder(code: Column) -> Column:
@@ -114,9 +125,12 @@ def new_account(account: Column, key: str) -> Column:
     country, own = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
     valid = remainder(F.concat(own, F.substr(plain, F.lit(1), F.lit(4)))) == 1
     digits = digits_of(own)
-    moved = put_digits(own, permute_digits(digits, key, "account"))
-    check = F.lpad((98 - remainder(F.concat(moved, country, F.lit("00")))).cast("string"), 2, "0")
-    return F.when(valid & (F.length(digits) > 3), put_digits(account, F.concat(check, digits_of(moved))))
+
+    def checked(moved: Column) -> Column:
+        check = F.lpad((98 - remainder(F.concat(moved, country, F.lit("00")))).cast("string"), 2, "0")
+        return put_digits(account, F.concat(check, digits_of(moved)))
+
+    return F.when(valid & (F.length(digits) > 3), bound(put_digits(own, permute_digits(digits, key, "account")), checked))
 
 
 def new_phone(phone: Column, key: str) -> Column:
@@ -134,15 +148,16 @@ def new_date(date: Column, key: str) -> Column:
     since = F.datediff(day, start)
     place = F.pmod(since, F.lit(36500))
     moved = feistel(F.floor(place / 146), place % 146, F.lit(250), F.lit(146), key, "date")
-    new = F.date_add(start, (since - place + moved["l"] * 146 + moved["r"]).cast("int"))
-    return F.when(iso, F.date_format(new, "yyyy-MM-dd")).when(slash, F.date_format(new, "dd/MM/yyyy")).otherwise(
-        F.date_format(new, "dd.MM.yyyy"))
+    new = bound(moved, lambda m: F.date_add(start, (since - place + m["l"] * 146 + m["r"]).cast("int")))
+    return bound(new, lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).when(slash, F.date_format(d, "dd/MM/yyyy")).otherwise(
+        F.date_format(d, "dd.MM.yyyy")))
 
 
 def new_address(address: Column, key: str) -> Column:
     parts = F.transform(F.split(address, r"\."), lambda x: x.cast("int"))
     moved = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address")
-    new = F.concat_ws(".", *[x.cast("string") for half in ("l", "r") for x in (F.floor(moved[half] / 256), moved[half] % 256)])
+    new = bound(moved, lambda m: F.concat_ws(".", *[
+        x.cast("string") for half in ("l", "r") for x in (F.floor(m[half] / 256), m[half] % 256)]))
     return F.when(F.forall(parts, lambda x: x < 256), new)
 
 

@@ -1,5 +1,7 @@
 """Quality rules, grades, mixing and pseudonyms."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +123,46 @@ def test_pseudonyms_beside_other_numbers(spark):
     assert new.n_pseudonyms == 4 and not any(x in new.text for x in ("1111 1111", "0000 0004", "10.2.3.4", "1980-02-29"))
 
 
+def test_ordinary_numbers_stay(spark):
+    draws = np.random.default_rng(9)
+    years = [" ".join(str(y + k) for k in range(8)) for y in range(1900, 2090)]
+    tables = [" ".join(map(str, 10 ** draws.uniform(0, 7, 40) // 1 * 1)).replace(".0", "") for _ in range(200)]
+    rows = list(enumerate(years + tables))
+    new = pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    assert all(r.text == text for r, (_, text) in zip(new, rows[:len(years)]))
+    assert sum(r.text != text for r, (_, text) in zip(new[len(years):], rows[len(years):])) <= 2
+
+
+def luhn(digits):
+    """``digits`` with its check digit."""
+    total = sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits))))
+    return digits + str(-total % 10)
+
+
+def test_cards_of_every_length_in_a_run(spark):
+    # Card numbers made up for the test, with valid check digits.
+    cards = [luhn(("4" + "0123456789" * 2)[:n - 1]) for n in range(13, 20)]
+    grouped = lambda c, *sizes: " ".join(c[sum(sizes[:i]):sum(sizes[:i + 1])] for i in range(len(sizes)))
+    cards += [grouped(cards[3], 4, 4, 4, 4), grouped(luhn("37828224631000"), 4, 6, 5), grouped(luhn("3056930902590"), 4, 6, 4)]
+    rows = [(i, f"{a}{c}{b}", c) for i, (a, c, b) in enumerate(
+        (a, c, b) for c in cards for a in ("", "17 ", "1999 2001 ", "123456 ") for b in ("", " 7", " 2024 1"))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, alone string")
+    alone = pseudonyms.pseudonymise(table, "k", "alone", None).collect()
+    for (_, text, card), new, own in zip(rows, pseudonyms.pseudonymise(table, "k").collect(), alone):
+        assert own.alone != card and new.text == text.replace(card, own.alone), text
+
+
+def test_long_texts_of_addresses_and_numbers(spark):
+    draws = np.random.default_rng(2)
+    texts = ["x@" + "a." * 20_000 + "com", "x@" + "a." * 400_000, " ".join(map(str, draws.integers(0, 10_000_000, 150_000))),
+             "4111 1111 1111 1111 " * 5_000, "4111111111111111" * 50_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    new = [r.text for r in pseudonyms.pseudonymise(table, "k").collect()]
+    assert time.monotonic() - start < 90
+    assert new[0].endswith("@example.org") and "4111 1111" not in new[3] and new[4] == texts[4]
+
+
 def test_digits_are_permuted_one_to_one(spark):
     out = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "t")).distinct()
     assert out.count() == 1000
