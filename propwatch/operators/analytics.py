@@ -8,11 +8,13 @@ never holds more than one row per scraped day for a listing.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propwatch.functions.text import clean_area, clean_price, clean_rooms, strip_ws, token_count
-from propwatch.operators.common import group_median, pick_last
+from propwatch.operators.common import group_median, large_group_median, pick_last
 from propwatch.operators.history import gold_one_per_key
 from propwatch.operators.scrape import CARD_ORDER, one_per_card, valid_cards
 from propwatch.schemas import ACTIVE, INACTIVE
@@ -28,11 +30,11 @@ def district_summary(gold: DataFrame, districts: DataFrame) -> DataFrame:
         F.count_if(act).alias("active_count"),
         F.count_if(F.col("is_active") == INACTIVE).alias("inactive_count"),
         F.min(F.when(act, price)).alias("min_price"),
-        F.median(F.when(act, price)).alias("median_price"),
         F.max(F.when(act, price)).alias("max_price"),
         F.when(total_area != 0, F.sum(F.when(both, price).cast("double")) / total_area).alias("price_per_m2"),
     )
-    return districts.select("district").join(stats, "district", "left").select(
+    median = large_group_median(gold.where(act & price.isNotNull()), ["district"], price, "median_price").drop("n")
+    return districts.select("district").join(stats, "district", "left").join(median, "district", "left").select(
         "district",
         F.coalesce("active_count", F.lit(0)).alias("active_count"),
         F.coalesce("inactive_count", F.lit(0)).alias("inactive_count"),
@@ -328,3 +330,65 @@ def listing_days_on_market(history: DataFrame) -> DataFrame:
     out = active.groupBy("identifier").agg(F.min("valid_from").alias("listed_on"), last.alias("last"))
     return out.select("identifier", "last.district", "listed_on", F.col("last.valid_to").alias("removed_on"),
                       F.datediff("last.valid_to", "listed_on").alias("days_on_market"))
+
+
+def photo_refresh_lag(updates: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per price change on a listing's page, when a scrape first showed the new price and how many hours later.
+
+    ``cards`` holds every card's ``card_text``, ``price`` and ``scraped_at``. A price counts as seen until the
+    listing's next change; one that no scrape showed has nulls. Identifiers must be equal, prices equal apart from
+    white space. A change meets only the cards of its own days, so a listing on every page stays spread out."""
+    bare = lambda price: F.regexp_replace(price, r"[\s\u0085\p{Z}\x1c-\x1f]+", "")
+    seen = cards.where(F.col("card_text").isNotNull() & F.col("price").isNotNull()).select(
+        strip_ws(F.substring_index("card_text", "|", 1)).alias("identifier"), bare(F.col("price")).alias("shown"),
+        F.to_date("scraped_at").alias("day"), "scraped_at").distinct()
+    last_day = F.lit(cards.agg(F.max(F.to_date("scraped_at"))).first()[0]).cast("date")
+    one = updates.dropDuplicates(["update_id"]).withColumn("until", F.lead("changed_at").over(
+        Window.partitionBy("identifier").orderBy("changed_at", "update_id")))
+    first, last = F.to_date("changed_at"), F.least(F.to_date("until"), last_day)
+    days = one.where(first <= last).select("update_id", "identifier", bare(F.col("price")).alias("shown"), "changed_at", "until",
+                                           F.explode(F.sequence(first, last)).alias("day"))
+    hits = days.join(seen, ["identifier", "shown", "day"]).where(
+        (F.col("scraped_at") >= F.col("changed_at")) & (F.col("until").isNull() | (F.col("scraped_at") < F.col("until"))))
+    found = hits.groupBy("update_id").agg(F.min("scraped_at").alias("seen_at"))
+    seconds = F.expr("CAST(CAST(seen_at - changed_at AS INTERVAL SECOND) AS DECIMAL(18, 6))")
+    return one.join(found, "update_id", "left").select(
+        "update_id", "identifier", "changed_at", "seen_at", (seconds.cast("double") / 3600).alias("lag_hours"))
+
+
+def asking_price_estimates(gold: DataFrame, weight: int = 3) -> DataFrame:
+    """Every home on offer with a price learned from the other homes' district, rooms and area.
+
+    Homes are compared in ever narrower groups: all, of like area, also in the district, also with as many rooms. A
+    group's mean log price counts ``weight`` homes' worth towards the next. The home's own price is taken out of
+    every group, exactly, as log prices are summed as whole millionths. Fewer than two priced homes give nulls."""
+    homes = gold_one_per_key(gold).where(F.col("is_active") == ACTIVE)
+    log_price = F.when(F.col("price_huf") > 0, F.round(F.log("price_huf") * 1_000_000).cast("long"))
+    like = F.when(F.col("area_m2") > 0, F.round(F.log("area_m2") * 8).cast("int"))
+    homes = homes.select("identifier", "district", "room", "area_m2", "price_huf", log_price.alias("_p"), like.alias("_like"))
+    mean = None
+    for keys in ([], ["_like"], ["_like", "district"], ["_like", "district", "room"]):
+        sums = homes.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(F.count("_p").alias("_n"), F.sum("_p").alias("_s"))
+        same = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+        joined = homes.join(sums, same or F.lit(True), "left")
+        others = F.col("_n") - F.col("_p").isNotNull().cast("long")
+        total = F.coalesce("_s", F.lit(0)) - F.coalesce("_p", F.lit(0))
+        mean = F.when(others > 0, total / others) if not keys else (total + weight * F.col("_mean")) / (others + weight)
+        homes = joined.withColumn("_new", F.when(F.col("_n") >= 2, mean) if not keys else mean).drop(
+            "_n", "_s", "_mean", *sums.columns).withColumnRenamed("_new", "_mean")
+    return homes.select("identifier", "district", "room", "area_m2", "price_huf",
+                        F.exp(F.col("_mean") / 1_000_000).alias("estimated_price_huf"))
+
+
+def market_trend(history: DataFrame, last_day: date | None) -> DataFrame:
+    """Per day and district, up to ``last_day``: distinct homes on offer and their median price per m².
+
+    An active version counts from its first day to the day before its end. Days without a scrape have rows too."""
+    ends = F.least(F.date_sub("valid_to", 1), F.lit(last_day).cast("date"))
+    both = (F.col("price_huf") > 0) & (F.col("area_m2") > 0)
+    on_offer = history.where((F.col("is_active") == ACTIVE) & (F.col("valid_from") <= ends)).select(
+        "identifier", "district", F.when(both, F.col("price_huf") / F.col("area_m2")).alias("per_m2"),
+        F.explode(F.sequence("valid_from", ends)).alias("day"))
+    homes = on_offer.groupBy("day", "district").agg(F.count_distinct("identifier").alias("listings"))
+    median = group_median(on_offer.where(F.col("per_m2").isNotNull()), ["day", "district"], F.col("per_m2"), "median_price_per_m2")
+    return homes.join(median.drop("n"), ["day", "district"], "left").select("day", "district", "listings", "median_price_per_m2")

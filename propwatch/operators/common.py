@@ -85,3 +85,30 @@ def group_median(df: DataFrame, keys: Sequence[str], value: Column, name: str) -
 
     middle = (at(F.floor((F.col("_n") + 1) / 2)) + at(F.floor(F.col("_n") / 2) + 1)) / 2
     return ranked.groupBy(*keys).agg(F.sum("_c").alias("n"), middle.alias(name))
+
+
+def large_group_median(df: DataFrame, keys: Sequence[str], value: Column, name: str, parts: int = 64) -> DataFrame:
+    """``group_median`` for groups of any size: no task holds or sorts a whole group.
+
+    Approximate quantiles cut each group's distinct values into ``parts`` ranges. The ranges' counts tell
+    where the middle lies, and only that range is sorted."""
+    counts = df.groupBy(*keys, value.alias("_v")).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_v").isNotNull())
+    cuts = counts.groupBy(*keys).agg(
+        F.percentile_approx("_v", [i / parts for i in range(1, parts)], 10 * parts).alias("_cuts"), F.sum("_c").alias("_n"))
+
+    def on_keys(left: DataFrame, right: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+        both = [*keys, *more]
+        right = right.withColumnsRenamed({k: f"_r_{k}" for k in both})
+        same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in both]
+        return left.join(right, same).drop(*[f"_r_{k}" for k in both])
+
+    ranged = on_keys(counts, cuts).withColumn("_part", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts")
+    group = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = (ranged.groupBy(*keys, "_part", "_n").agg(F.sum("_c").alias("_in"))
+              .withColumn("_before", F.sum("_in").over(group) - F.col("_in"))
+              .where((F.col("_before") < high) & (low <= F.col("_before") + F.col("_in"))).select(*keys, "_part", "_before"))
+    inside = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = on_keys(ranged, middle, ["_part"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(inside))
+    at = lambda rank: F.sum(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), F.col("_v")))
+    return ranked.groupBy(*keys).agg(F.max("_n").alias("n"), ((at(low) + at(high)) / 2).alias(name))

@@ -593,3 +593,22 @@ def district_models_in_sql_job(spark, root):
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{n}' AS model, count(*) AS listings, count_if(is_active = 'Active') AS active, "
         f"max(date_updated) AS latest_update FROM {n}" for n in names))
+
+
+def photo_refresh_lag_job(spark, root):
+    """How long price changes on the site took to reach a scrape, by card rows and by landed result pages."""
+    cards = sc.one_per_card(_t(spark, root, "scraped_cards")).select("card_text", "price", "scraped_at")
+    landed = _t(spark, root, "landed_pages")
+    pages = pg.page_cards(landed).join(landed.select("page_id", F.col("fetched_at").alias("scraped_at")), "page_id").select(
+        "card_text", "price", "scraped_at")
+    return an.photo_refresh_lag(_t(spark, root, "site_price_updates"), cards.unionByName(pages))
+
+
+def asking_price_estimates_job(spark, root):
+    return an.asking_price_estimates(_t(spark, root, "gold_listings"))
+
+
+def market_trend_from_history_job(spark, root):
+    """Homes on offer and median price per m² for every tracked day, from history brought up to the last scrape."""
+    last = _t(spark, root, "scraped_cards").agg(F.max("run_date")).first()[0]
+    return an.market_trend(history_backfill_from_cards_job(spark, root), last)
