@@ -25,14 +25,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def written_by_block(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written like ``written``, but bucketed on its column ``block``: later groupings by block read it
-    without a shuffle."""
+def written_by_block(df: DataFrame, name: str, column: str = "block") -> DataFrame:
+    """``df`` written like ``written``, but bucketed on ``column``: later groupings and joins on it read it
+    without a shuffle. Rows that lie apart should be repartitioned on the column first, for fewer files."""
     spark = df.sparkSession
     path = work_dir(spark, name)
     table = "corpus_" + path.rpartition("-")[2]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, "block").option("path", path).saveAsTable(table)
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 

@@ -136,7 +136,9 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
                             F.when(informs, F.col("id")).alias("id"), F.when(informs, F.xxhash64("word")).alias("draw")),
         "markov-entries")
     all_tokens, distinct = entries.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    informative = entries.where("id IS NOT NULL").select("block", "place", "count", "id")
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    informative = written_by_block(entries.where("id IS NOT NULL").select("block", "place", "count", "id").repartition(
+        buckets, "id"), "markov-informative", "id")
 
     names = [f"n{k}" for k in range(states)]
     draws = [F.pmod(F.xxhash64("draw", F.lit(k)), F.lit(1000)) + 100 for k in range(states)]
@@ -147,14 +149,19 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
     def totals() -> np.ndarray:
         return np.array([v or 1.0 for v in model.where("id >= 0").agg(*[F.sum(n) for n in names]).first()])
 
+    def told_by(model: DataFrame) -> DataFrame:
+        """Every block's informative words, with how often each state writes them."""
+        return informative.join(model.select("id", F.array(*names).alias("shares")).hint("merge"), "id")
+
     def own_odds(blocks: pa.Table, entries: pa.Table, latent: States) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The block's tokens as rows of its odds table, that table, and the entry behind each row."""
         tokens = blocks.column("tokens").combine_chunks().flatten().to_numpy()
-        shares = np.stack([entries.column(n).to_numpy() for n in names], axis=1).astype(float)
-        told = np.flatnonzero(~np.isnan(shares[:, 0]))
+        shares = entries.column("shares").combine_chunks()
+        told = np.flatnonzero(shares.is_valid().to_numpy(zero_copy_only=False))
         row = np.full(tokens.max() + 1, len(told))
         row[entries.column("place").to_numpy()[told]] = np.arange(len(told))
-        return row[tokens], latent.odds(entries.column("count").to_numpy()[told], shares[told]), told
+        shares = shares.flatten().to_numpy().reshape(-1, states).astype(float)
+        return row[tokens], latent.odds(entries.column("count").to_numpy()[told], shares), told
 
     def learn(latent: States):
         def run(blocks: pa.Table, entries: pa.Table) -> pa.Table:
@@ -195,7 +202,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
 
     for _ in range(rounds):
         latent.sums = totals()
-        told = informative.join(model.hint("merge"), "id").groupBy("block")
+        told = told_by(model).groupBy("block")
         counts = blocks.cogroup(told).applyInArrow(
             learn(latent), ", ".join(["id long", *[f"{n} float" for n in names]]))
         model = written(counts.groupBy("id").agg(*[F.sum(n).cast("float").alias(n) for n in names]), "markov-model")
@@ -204,8 +211,8 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id",
             moves = np.stack([odds[-1 - k] for k in range(states)]) + 1e-9
             latent = States(states, odds[-1 - states] / odds[-1 - states].sum(), moves / moves.sum(axis=1, keepdims=True))
     latent.sums = totals()
-    told = informative.join(model.hint("merge"), "id")
-    rest = entries.where("id IS NULL").select(*informative.columns, *[F.lit(float("nan")).cast("float").alias(n) for n in names])
-    return blocks.cogroup(told.select(*rest.columns).union(rest).groupBy("block")).applyInArrow(
+    told = told_by(model)
+    rest = entries.where("id IS NULL").select("id", "block", "place", "count", F.lit(None).cast("array<float>").alias("shares"))
+    return blocks.cogroup(told.unionByName(rest).groupBy("block")).applyInArrow(
         score(latent), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                        "base_score double, score double")
