@@ -356,7 +356,7 @@ def photo_refresh_lag(updates: DataFrame, cards: DataFrame) -> DataFrame:
         "update_id", "identifier", "changed_at", "seen_at", (seconds.cast("double") / 3600).alias("lag_hours"))
 
 
-def asking_price_estimates(gold: DataFrame, weight: int = 10) -> DataFrame:
+def asking_price_estimates(gold: DataFrame, weight: int = 6) -> DataFrame:
     """Every home on offer with a price learned from the other homes' district, rooms and area.
 
     Homes are compared in ever narrower groups: all, of like area, also in the district, also with as many rooms. A
