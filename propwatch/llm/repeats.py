@@ -9,7 +9,11 @@ occur. Neighbouring passages with the same anchor form one part.
    bucket. Neighbours in that order show which whole parts an earlier document holds, and which anchors
    stand in several different parts.
 2. Only for the latter, the passages themselves are sorted and compared the same way.
-3. Every document cuts the bytes of the passages found, in one go."""
+3. Every document cuts the bytes of the passages found, in one go.
+
+A splitter is a row of the data, with its document's key as the last part of the order. So a passage that a third
+of all documents hold is spread over many buckets, and a bucket that begins inside it knows from its splitter that
+an earlier document has it. Equality means equal hashes of stem and passage together, over 100 bits."""
 
 from __future__ import annotations
 
@@ -94,18 +98,60 @@ def pieces_of(texts: list[bytes], length: int):
         yield held, first, 0
 
 
-def compare_neighbours(batches, columns: list[str], opens: bool):
+def bucket_of(rows: list[np.ndarray], splitters: list[np.ndarray]) -> np.ndarray:
+    """How many of the sorted splitters come before each row; both are lists of columns."""
+    out = np.searchsorted(splitters[0], rows[0])
+    close = np.flatnonzero(np.isin(rows[0], splitters[0]))  # only these need the other columns
+    if len(close):
+        both = [np.concatenate([r[close], s]) for r, s in zip(rows, splitters)]
+        order = np.lexsort(both[::-1])
+        passed = np.empty(len(order), np.int64)
+        passed[order] = np.cumsum(order >= len(close))
+        out[close] = passed[:len(close)]
+    return out.astype(np.int32)
+
+
+def choose_splitters(documents: DataFrame, length: int, buckets: int, share: float) -> tuple[list, list]:
+    """Splitters for the parts and for the single passages, from a ``share`` of the documents.
+
+    At most 30 rows per bucket reach the driver."""
+    def rows_of(batches):
+        for batch in batches:
+            for part in slices(batch, "body"):
+                for run, first, _ in pieces_of(part.column("body").to_pylist(), length):
+                    p = Passages(run, length)
+                    if len(p.start):
+                        middle = p.hash[(p.start + p.last) // 2].view(np.int64)
+                        rows = [p.stem, p.part, middle, part.column("key").to_numpy()[first + p.owner]]
+                        yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["stem", "part", "value", "key"])
+
+    drawn = documents.sample(share, 50).mapInArrow(rows_of, "stem long, part long, value long, key long")
+    drawn = drawn.orderBy(F.xxhash64("value", "key")).limit(30 * buckets).toArrow()
+    at = np.arange(1, buckets) * drawn.num_rows // buckets
+    chosen = []
+    for column in ("part", "value"):
+        rows = [drawn.column(c).to_numpy() for c in ("stem", column, "key")]
+        order = np.lexsort(rows[::-1])[at if drawn.num_rows else at[:0]]
+        chosen.append([r[order].astype(np.int64) for r in rows])
+    return chosen[0], chosen[1]
+
+
+def compare_neighbours(batches, columns: list[str], splitters: list[np.ndarray], opens: bool):
     """Sorted rows (``columns``, ``key``) in, marks out: ``found`` rows repeat the value of an earlier key.
 
     With ``opens``, the first row of every part of an anchor that stands in several parts comes too, as not
-    ``found``. What must be known of the rows before a batch is its last row, the first key of the current
-    value, and the first row of the current anchor."""
+    ``found``; an anchor at a splitter may go on in the next bucket and counts as such. What must be known of
+    the rows before a batch is its last row, the first key of the current value, and the first row of the
+    current anchor; before the first batch, the splitter stands for them."""
     before = None  # the last row's values, the first key with them, the anchor's first row if not yet sent
     for batch in batches:
         rows = [batch.column(c).to_numpy() for c in (*columns, "key")]
         if not len(rows[0]):
             continue
         keys = rows[-1]
+        if before is None and (bucket := bucket_of([r[:1] for r in rows], splitters)[0]):
+            *last, key = [s[bucket - 1] for s in splitters]
+            before = last, key, None
         fresh = [np.concatenate([[before is None or before[0][i] != c[0]], c[1:] != c[:-1]]) for i, c in enumerate(rows[:-1])]
         new = np.logical_or.reduce(fresh)
         at = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
@@ -115,7 +161,7 @@ def compare_neighbours(batches, columns: list[str], opens: bool):
         held = before[2] if before else None
         if opens:
             lead = np.maximum.accumulate(np.where(fresh[0], np.arange(len(keys)), -1))
-            several = new & ~fresh[0]
+            several = new & (~fresh[0] | np.isin(rows[0], splitters[0]))
             out |= several
             out[lead[several & (lead >= 0)]] = True
             if held is not None and (several & (lead < 0)).any():
@@ -133,13 +179,15 @@ def compare_neighbours(batches, columns: list[str], opens: bool):
         before = [c[-1] for c in rows[:-1]], first_key[-1], held
 
 
-def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_id", length: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_id", length: int = 50,
+                   sample: float = 0.02) -> DataFrame:
     """One row per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).
 
     Removed is every byte covered by a string of ``length`` bytes that also starts in a document with a
     smaller key; all strings are judged on the whole input. Null texts are empty; rows with equal keys don't
     count as earlier than each other, and each is cut the same way. Rows without a key are left whole and
-    cut nothing. Remaining bytes may end inside a character."""
+    cut nothing. Remaining bytes may end inside a character. ``sample`` is the share of documents that the
+    buckets' splitters come from; it changes how evenly the work is spread, not the result."""
     if length < 32:
         raise ValueError("passages need at least 32 bytes")
     texts = documents.select(F.col(key).cast("long").alias("key"), text_or_empty(column).cast("binary").alias("body"))
@@ -151,13 +199,16 @@ def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_i
                 for run, first, _ in pieces_of(bodies, length):
                     p = Passages(run, length)
                     if len(p.start):
-                        rows = np.stack([p.stem, p.part, keys[first + p.owner]])
-                        yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["stem", "part", "key"])
+                        rows = [p.stem, p.part, keys[first + p.owner]]
+                        yield pa.RecordBatch.from_arrays([pa.array(r) for r in (*rows, bucket_of(rows, part_splitters))],
+                                                         names=["stem", "part", "key", "bucket"])
 
     keyed = texts.where("key is not null")
-    suffixes = keyed.mapInArrow(anchors, "stem long, part long, key long").repartitionByRange("stem")
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_splitters, passage_splitters = choose_splitters(keyed, length, buckets, sample)
+    suffixes = keyed.mapInArrow(anchors, "stem long, part long, key long, bucket int").repartitionById(buckets, "bucket")
     marks = suffixes.sortWithinPartitions("stem", "part", "key").mapInArrow(
-        lambda b: compare_neighbours(b, ["stem", "part"], True), "key long, value long, found boolean")
+        lambda b: compare_neighbours(b, ["stem", "part"], part_splitters, True), "key long, value long, found boolean")
     marks = written(marks.groupBy("key").agg(F.collect_set(F.when(F.col("found"), F.col("value"))).alias("found"),
                                              F.collect_set(F.when(~F.col("found"), F.col("value"))).alias("open")),
                     "repeats-parts")
@@ -172,22 +223,27 @@ def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_i
                     wanted = members(p, open_.slice(first, len(run)))
                     if wanted.any():
                         at = spread(p.start[wanted], p.last[wanted])
-                        owner = np.repeat(p.owner[wanted], (p.last - p.start + 1)[wanted])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(p.hash[at].view(np.int64)), pa.array(keys.to_numpy()[first + owner])], names=["value", "key"])
+                        times = (p.last - p.start + 1)[wanted]
+                        rows = [np.repeat(p.stem[wanted], times), p.hash[at].view(np.int64),
+                                keys.to_numpy()[first + np.repeat(p.owner[wanted], times)]]
+                        yield pa.RecordBatch.from_arrays([pa.array(r) for r in (*rows, bucket_of(rows, passage_splitters))],
+                                                         names=["stem", "value", "key", "bucket"])
 
     again = keyed.join(marks.where(F.size("open") > 0).select(F.col("key").alias("k"), "open"), F.col("key") == F.col("k"))
-    single = again.select("key", "body", "open").mapInArrow(passages, "value long, key long").repartitionByRange("value")
-    single = single.sortWithinPartitions("value", "key").mapInArrow(
-        lambda b: compare_neighbours(b, ["value"], False), "key long, value long, found boolean")
+    single = again.select("key", "body", "open").mapInArrow(passages, "stem long, value long, key long, bucket int")
+    single = single.repartitionById(buckets, "bucket").sortWithinPartitions("stem", "value", "key").mapInArrow(
+        lambda b: compare_neighbours(b, ["stem", "value"], passage_splitters, False), "key long, value long, found boolean")
     single = written(single.groupBy("key").agg(F.collect_set("value").alias("single")), "repeats-passages")
 
     def cut(batches):
         for batch in batches:
             for part in slices(batch, "body"):
                 bodies = part.column("body").to_pylist()
-                gone = [np.zeros(len(b) + 1, np.int32) for b in bodies]
-                for run, first, offset in pieces_of(bodies, length):
+                marked = [f or s for f, s in zip(part.column("found").is_valid().to_pylist(),
+                                                            part.column("single").is_valid().to_pylist())]
+                searched = [b if m else b"" for b, m in zip(bodies, marked)]
+                gone = [np.zeros(len(b) + 1, np.int32) for b in searched]
+                for run, first, offset in pieces_of(searched, length):
                     p = Passages(run, length)
                     if not len(p.start):
                         continue
@@ -204,7 +260,10 @@ def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_i
                             gone[first + i][x] += 1
                             gone[first + i][y + length] -= 1
                 rows = []
-                for body, steps in zip(bodies, gone):
+                for body, steps, m in zip(bodies, gone, marked):
+                    if not m:
+                        rows.append((len(body), 0, 0, body))
+                        continue
                     lost = np.cumsum(steps[:-1]) > 0
                     kept = np.frombuffer(body, np.uint8)[~lost].tobytes() if lost.any() else body
                     rows.append((len(body), int(lost.sum()), int((lost & ~np.concatenate([[False], lost[:-1]])).sum()) if len(lost) else 0, kept))

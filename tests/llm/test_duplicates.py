@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from propwatch.llm import repeats, simhash
 from propwatch.llm.components import components
@@ -45,19 +47,46 @@ def test_odd_documents(odd_documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == simhash.keep_one(no_documents).count() == 0
 
 
-def test_repeats_equal_brute_force(spark):
-    draws = random.Random(3)
-    passages = ["".join(draws.choices("abcdé ", k=draws.randrange(30, 200))) for _ in range(12)]
-    texts = {i: "".join(draws.choices(passages, k=3)) + str(i) for i in range(1, 40)} | {50: "", 51: None, 52: "ab" * 400, 53: "ab" * 300}
+def without_repeats(texts, length=50):
+    """Every text's size, removed bytes, removed runs and remaining bytes, found by looking up every string."""
     first, want = {}, {}
-    for i, text in texts.items():
+    for i, text in sorted(texts.items()):
         body = (text or "").encode()
-        for k in range(len(body) - 49):
-            first.setdefault(body[k:k + 50], i)
-        gone = {k + d for k in range(len(body) - 49) if first[body[k:k + 50]] < i for d in range(50)}
+        for k in range(len(body) - length + 1):
+            first.setdefault(body[k:k + length], i)
+        gone = {k + d for k in range(len(body) - length + 1) if first[body[k:k + length]] < i for d in range(length)}
         want[i] = len(body), len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(body) if k not in gone)
-    rows = repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == want
+    return want
+
+
+@pytest.mark.parametrize("sample", [0.0, 1.0])
+def test_repeats_equal_brute_force(spark, sample):
+    draws = random.Random(3)
+    passages = ["".join(draws.choices("abcdé ", k=draws.randrange(30, 200))) for _ in range(12)]
+    texts = {i: "".join(draws.choices(passages, k=3)) + str(i) for i in range(1, 40)} | {50: "", 51: None, 52: "ab" * 400, 53: "ab" * 300}
+    rows = repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), sample=sample).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeats(texts)
+
+
+def test_common_passage_is_spread_over_buckets(spark):
+    draws = random.Random(5)
+    word = lambda n: "".join(draws.choices("abcdefgh", k=n))
+    common, short = word(400), word(60)
+    rows = [(i, word(20) + common + word(20) if i % 2 else word(70) + short + word(70)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = table.select(F.col("doc_id").alias("key"), F.col("text").cast("binary").alias("body"))
+    parts, _ = repeats.choose_splitters(texts, 50, 8, 1.0)
+    assert len({tuple(x) for x in zip(*parts)}) == 7
+    got = repeats.remove_repeats(table, sample=1.0).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == without_repeats(dict(rows))
+
+
+def test_buckets_follow_the_order_of_rows():
+    draws = np.random.default_rng(8)
+    rows = [draws.integers(0, 4, 500) for _ in range(3)]
+    splitters = sorted(zip(*(draws.integers(0, 4, 20) for _ in range(3))))
+    want = [sum(s < row for s in splitters) for row in zip(*rows)]
+    assert repeats.bucket_of(rows, [np.array(c) for c in zip(*splitters)]).tolist() == want
 
 
 def test_repeats_of_odd_documents(odd_documents, no_documents):
