@@ -1,10 +1,12 @@
 """Quality rules on words and lines, with line frequencies across documents.
 
-A line that many unrelated documents of a host share is a template: a menu, a licence note, a banner.
-Such lines are removed, and a document that mostly consists of them is rejected. Copies of one document,
-changed here and there or not, share their lines without being templates. So a line is counted in the
-documents that bring text of their own: a line of which no sampled phrase stands in an earlier document.
-A changed word leaves most phrases of its line as they were, so of many copies only the first counts."""
+A line that many distinct documents of a host share is a template: a menu, a licence note, a banner.
+Such lines are removed, and a document that mostly consists of them is rejected. Equal texts count once.
+
+Copies of one document, changed here and there, share their lines without these being templates. Where such
+copies haven't been removed yet, a line can be counted in unrelated documents only: those that bring text of
+their own, a line of which no sampled phrase stands in an earlier document. A changed word leaves most phrases
+of its line as they were, so of many copies only the first counts."""
 
 from __future__ import annotations
 
@@ -82,24 +84,26 @@ def lines_of(column: str) -> Column:
 
 
 def judge(documents: DataFrame, column: str = "text", host: str = "source", key: str = "doc_id",
-          least_words: int = 50, most_documents: int = 20) -> DataFrame:
+          least_words: int = 50, most_documents: int = 20, unrelated_only: bool = False) -> DataFrame:
     """One row per document: ``key``, the measures, ``base_failed``, ``kept``, ``template_lines`` (hashes of
     the lines to remove) and ``text_hash``.
 
     ``base_failed``: under ``least_words`` words, or over half of them inside repeated 3-word windows.
-    A line is a template where over ``most_documents`` unrelated documents of one host hold it, each counted
-    once however often the line stands in it. ``kept`` is false if the base rules fail or template lines hold over
+    A line is a template where over ``most_documents`` different texts of one host hold it, each counted once
+    however often the line stands in it; with ``unrelated_only``, changed copies of a text count once too.
+    ``kept`` is false if the base rules fail or template lines hold over
     half of a document's characters. Null texts are empty (and fail); null hosts form one host; repeated
     rows are judged alike."""
-    fields = [*[T.StructField(m, T.LongType()) for m in MEASURES], T.StructField("phrases", T.ArrayType(T.LongType())),
-              T.StructField("places", T.ArrayType(T.IntegerType()))]
+    fields = [T.StructField(m, T.LongType()) for m in MEASURES]
+    if unrelated_only:
+        fields += [T.StructField("phrases", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.IntegerType()))]
     found = F.filter(F.transform(lines_of(column), lambda x: F.struct(line_key(x).alias("line"),
                                                                       F.length(x).alias("size"))),
                      lambda x: x["line"].isNotNull())
     body = documents.select(F.col(key).alias("key"), F.col(host).alias("host"), F.xxhash64(column).alias("text_hash"),
                             found.alias("lines"), F.col(column).alias("body"))
     rows = written(with_text_columns(body, "body", fields, lambda: lambda texts: list(zip(
-        *[(*measure(t), *sample_phrases(t)) for t in texts])), keep_text=False), "line-rules-documents")
+        *[(*measure(t), *(sample_phrases(t) if unrelated_only else ())) for t in texts])), keep_text=False), "line-rules-documents")
     held = rows.select("key", "text_hash", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
 
     def among(lines: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
@@ -111,16 +115,19 @@ def judge(documents: DataFrame, column: str = "text", host: str = "source", key:
 
     same = (F.col("key").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
             & F.col("host").eqNullSafe(F.col("of_host")))
-    # Only lines that stand often enough can be templates, and only the texts around them matter.
-    common = written(among(held, held.groupBy("host", "line").agg(F.count("*").alias("n")), "line-rules-common"),
-                     "line-rules-holders")
-    unrelated = unrelated_texts(rows.join(shuffled(common), same).select("host", "text_hash", "phrases", "places"))
-    held = common.select(F.col("of").alias("key"), F.col("of_hash").alias("text_hash"), F.col("of_host").alias("host"),
-                         F.explode("template_lines").alias("line"))
-    counted = (held.select("host", "text_hash", "line").distinct()
-               .join(shuffled(unrelated.select(F.col("host").alias("h"), F.col("text_hash").alias("t"))),
-                     (F.col("text_hash") == F.col("t")) & F.col("host").eqNullSafe(F.col("h")))
-               .groupBy("host", "line").agg(F.count("*").alias("n")))
+    if unrelated_only:
+        # Only lines that stand often enough can be templates, and only the texts around them matter.
+        common = written(among(held, held.groupBy("host", "line").agg(F.count("*").alias("n")), "line-rules-common"),
+                         "line-rules-holders")
+        unrelated = unrelated_texts(rows.join(shuffled(common), same).select("host", "text_hash", "phrases", "places"))
+        held = common.select(F.col("of").alias("key"), F.col("of_hash").alias("text_hash"), F.col("of_host").alias("host"),
+                             F.explode("template_lines").alias("line"))
+        counted = held.select("host", "text_hash", "line").distinct().join(
+            shuffled(unrelated.select(F.col("host").alias("h"), F.col("text_hash").alias("t"))),
+            (F.col("text_hash") == F.col("t")) & F.col("host").eqNullSafe(F.col("h")))
+    else:
+        counted = held.select("host", "text_hash", "line").distinct()
+    counted = counted.groupBy("host", "line").agg(F.count("*").alias("n"))
     removed = among(held, counted, "line-rules-templates")
     out = rows.join(shuffled(removed), same, "left")
     template = F.coalesce("template_lines", F.array().cast("array<bigint>"))
@@ -133,8 +140,10 @@ def judge(documents: DataFrame, column: str = "text", host: str = "source", key:
 
 
 def keep_good(documents: DataFrame, column: str = "text", host: str = "source", key: str = "doc_id") -> DataFrame:
-    """The documents that ``judge`` keeps, with their template lines removed and all columns as before."""
-    verdicts = judge(documents, column, host, key).where("kept").select(
+    """The documents that ``judge`` keeps, with their template lines removed and all columns as before.
+
+    Copies may still be among the documents, so only unrelated ones make a line a template."""
+    verdicts = judge(documents, column, host, key, unrelated_only=True).where("kept").select(
         F.col(key).alias("_key"), F.col("host").alias("_host"), F.col("text_hash").alias("_hash"),
         F.col("template_lines").alias("_lines")).distinct()
     same = (F.col(key).eqNullSafe(F.col("_key")) & F.col(host).eqNullSafe(F.col("_host"))

@@ -41,12 +41,38 @@ def test_templates_on_pages_with_little_else(spark):
             copy[at // 30][at % 30] = words(1)[0]
         docs.append((i, "\n".join(map(" ".join, copy)), "copies"))
     table = spark.createDataFrame(docs, "doc_id long, text string, source string")
-    got = {r.doc_id: r for r in line_rules.judge(table).collect()}
+    got = {r.doc_id: r for r in line_rules.judge(table, unrelated_only=True).collect()}
     assert all(len(got[i].template_lines) == 20 and not got[i].kept for i in range(200))
     assert all(len(got[i].template_lines) == 1 and got[i].kept for i in range(200, 240))
     assert all(not got[i].template_lines and got[i].kept for i in range(300, 600))
 
 
+def test_lines_are_counted_in_distinct_documents(spark):
+    draws = np.random.default_rng(12)
+    shared = [" ".join("".join(chr(97 + c) for c in draws.integers(0, 26, 5)) for _ in range(9)) for _ in range(60)]
+    odds = 1 / np.arange(1, 61)
+    docs = []
+    for i in range(600):
+        lines = [shared[j].upper() if i % 5 == 0 else shared[j] for j in draws.choice(60, 7, p=odds / odds.sum())]
+        own = " ".join("".join(chr(97 + c) for c in draws.integers(0, 26, 7)) for _ in range(int(draws.integers(1, 40))))
+        docs.append((i, "\n".join([*lines, own]), [None, "a", "b"][int(draws.integers(0, 3))]))
+    docs += [(1000 + i, "\n".join(shared[-8:]), "c") for i in range(40)]  # equal texts count once
+    holders = {}
+    for _, text, host in docs:
+        for line in text.split("\n"):
+            holders.setdefault((host, line.lower()), set()).add(text)
+    got = {r.doc_id: r for r in line_rules.judge(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()}
+    verdicts = set()
+    for i, text, host in docs:
+        lines = text.split("\n")
+        lost = sum(len(x) for x in lines if len(holders[host, x.lower()]) > 20)
+        n_words, *_, repeated = line_rules.measure(text)
+        kept = n_words >= 50 and 2 * repeated <= n_words and 2 * lost <= sum(map(len, lines))
+        assert got[i].kept == kept
+        verdicts.add((got[i].base_failed, kept))
+    assert verdicts == {(True, False), (False, False), (False, True)}
+
+
 def test_rules_on_odd_documents(odd_documents, no_documents):
     assert line_rules.judge(odd_documents).count() == odd_documents.count()
     assert {r.doc_id for r in line_rules.keep_good(odd_documents).collect()} == {1, 2, 6}
