@@ -15,13 +15,22 @@ from propwatch.session import work_dir
 
 #: Text bytes handed to a text function at once, so that long texts don't pile up in a worker.
 SLICE_BYTES = 4 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back: cuts the lineage and computes it once."""
+    """``df`` written to the shared work folder and read back: cuts the lineage and computes it once.
+
+    Nothing needs the shuffle files behind a written table, so they go at once instead of at some later
+    garbage collection: long jobs would pile them up on the executors' disks."""
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -98,10 +98,17 @@ def pieces_of(texts: list[bytes], length: int):
         yield held, first, 0
 
 
+def at_splitter(values: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+    """Which values equal one of the sorted splitters."""
+    if not len(splitters):
+        return np.zeros(len(values), bool)
+    return splitters[np.minimum(np.searchsorted(splitters, values), len(splitters) - 1)] == values
+
+
 def bucket_of(rows: list[np.ndarray], splitters: list[np.ndarray]) -> np.ndarray:
     """How many of the sorted splitters come before each row; both are lists of columns."""
     out = np.searchsorted(splitters[0], rows[0])
-    close = np.flatnonzero(np.isin(rows[0], splitters[0]))  # only these need the other columns
+    close = np.flatnonzero(at_splitter(rows[0], splitters[0]))  # only these need the other columns
     if len(close):
         both = [np.concatenate([r[close], s]) for r, s in zip(rows, splitters)]
         order = np.lexsort(both[::-1])
@@ -161,7 +168,7 @@ def compare_neighbours(batches, columns: list[str], splitters: list[np.ndarray],
         held = before[2] if before else None
         if opens:
             lead = np.maximum.accumulate(np.where(fresh[0], np.arange(len(keys)), -1))
-            several = new & (~fresh[0] | np.isin(rows[0], splitters[0]))
+            several = new & (~fresh[0] | at_splitter(rows[0], splitters[0]))
             out |= several
             out[lead[several & (lead >= 0)]] = True
             if held is not None and (several & (lead < 0)).any():
@@ -199,14 +206,15 @@ def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_i
                 for run, first, _ in pieces_of(bodies, length):
                     p = Passages(run, length)
                     if len(p.start):
-                        rows = [p.stem, p.part, keys[first + p.owner]]
+                        order = np.argsort(p.stem)  # the buckets then merge long sorted runs
+                        rows = [p.stem[order], p.part[order], keys[first + p.owner[order]]]
                         yield pa.RecordBatch.from_arrays([pa.array(r) for r in (*rows, bucket_of(rows, part_splitters))],
                                                          names=["stem", "part", "key", "bucket"])
 
     keyed = texts.where("key is not null")
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part_splitters, passage_splitters = choose_splitters(keyed, length, buckets, sample)
-    suffixes = keyed.mapInArrow(anchors, "stem long, part long, key long, bucket int").repartitionById(buckets, "bucket")
+    suffixes = keyed.mapInArrow(anchors, "stem long, part long, key long, bucket int").repartitionById(buckets, "bucket").drop("bucket")
     marks = suffixes.sortWithinPartitions("stem", "part", "key").mapInArrow(
         lambda b: compare_neighbours(b, ["stem", "part"], part_splitters, True), "key long, value long, found boolean")
     marks = written(marks.groupBy("key").agg(F.collect_set(F.when(F.col("found"), F.col("value"))).alias("found"),
@@ -222,6 +230,8 @@ def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_i
                     p = Passages(run, length)
                     wanted = members(p, open_.slice(first, len(run)))
                     if wanted.any():
+                        wanted = np.flatnonzero(wanted)
+                        wanted = wanted[np.argsort(p.stem[wanted])]
                         at = spread(p.start[wanted], p.last[wanted])
                         times = (p.last - p.start + 1)[wanted]
                         rows = [np.repeat(p.stem[wanted], times), p.hash[at].view(np.int64),
@@ -231,7 +241,7 @@ def remove_repeats(documents: DataFrame, column: str = "text", key: str = "doc_i
 
     again = keyed.join(marks.where(F.size("open") > 0).select(F.col("key").alias("k"), "open"), F.col("key") == F.col("k"))
     single = again.select("key", "body", "open").mapInArrow(passages, "stem long, value long, key long, bucket int")
-    single = single.repartitionById(buckets, "bucket").sortWithinPartitions("stem", "value", "key").mapInArrow(
+    single = single.repartitionById(buckets, "bucket").drop("bucket").sortWithinPartitions("stem", "value", "key").mapInArrow(
         lambda b: compare_neighbours(b, ["stem", "value"], passage_splitters, False), "key long, value long, found boolean")
     single = written(single.groupBy("key").agg(F.collect_set("value").alias("single")), "repeats-passages")
 
