@@ -126,10 +126,10 @@ class LayerStore:
             (df.write.mode("errorifexists").bucketBy(n, *cols).sortBy(*cols).option("path", path)
              .saveAsTable(self._table_name(path)))
             return path
-        w = df.write.mode("errorifexists")
         if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+            df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         return path
 
     # -- bucketed layers are catalog tables over their folders ----------------------
@@ -159,10 +159,13 @@ class LayerStore:
 def write_partition_versions(df: DataFrame, root: str, column: str) -> str:
     """Store ``df`` as new versions of the partitions (values of ``column``) it holds:
     ``<root>/as_of=<stamp>/_<column>=<value>/``. The column also stays in the files, so
-    any set of partition folders reads back in one scan."""
+    any set of partition folders reads back in one scan.
+
+    Rows are gathered by partition first, so each gets few files; a large one is still written by several tasks."""
     root = root.rstrip("/")
     path = f"{root}/as_of={_stamp(list_dirs(df.sparkSession, root))}"
-    df.withColumn(f"_{column}", F.col(column)).write.mode("errorifexists").partitionBy(f"_{column}").parquet(path)
+    out = df.withColumn(f"_{column}", F.col(column)).hint("rebalance", f"_{column}")
+    out.write.mode("errorifexists").partitionBy(f"_{column}").parquet(path)
     return path
 
 
