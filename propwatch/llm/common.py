@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,19 +19,24 @@ SLICE_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back: cuts the lineage and computes it once.
-
-    Nothing needs the shuffle files behind a written table, so they go at once instead of at some later
-    garbage collection: long jobs would pile them up on the executors' disks."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Nothing needs the shuffle files behind a table once it is written, so they go at once instead of at some
+    later garbage collection: long jobs would pile them up on the executors' disks."""
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back: cuts the lineage and computes it once."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    with shuffle_files_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -41,7 +47,8 @@ def written_by_block(df: DataFrame, name: str, column: str = "block") -> DataFra
     path = work_dir(spark, name)
     table = "corpus_" + path.rpartition("-")[2]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
+    with shuffle_files_removed(spark):
+        df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 
