@@ -54,3 +54,28 @@ def test_nearest_vectors(spark, monkeypatch):
         assert all(abs(s - scores[v]) < 1e-9 for v, s in found.values())
     assert hits / (20 * len(got)) >= 0.9
     assert neighbours.nearest(table.limit(0)).count() == 0
+
+
+def test_windows_find_neighbours_without_structure(spark):
+    """Vectors in random directions: the curves still produce the result, by wide windows."""
+    vectors = np.random.default_rng(4).normal(size=(2000, 32))
+    used, width = neighbours.choose_window(vectors, 10, 8, 20, 0.95)
+    assert used >= 2 and width < 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    vectors = vectors.astype(np.float32).astype(float)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    for exact, least in (False, 0.9), (True, 1.0):
+        got = neighbours.nearest(table, exact=exact).toPandas().sort_values(["query_id", "rank"])
+        found = got.vec_id.to_numpy().reshape(100, 20)
+        assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found, true)]) >= least
+        assert (got.score.to_numpy().reshape(100, 20) == np.sort(got.score.to_numpy().reshape(100, 20))[:, ::-1]).all()
+    assert (found == true).all()
+
+
+def test_ties_ranks_and_repeated_keys(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 1.0]), (3, [1.0, -1.0]), (9, [1.0, 0.0]), (20, [2.0, 0.0])]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=3).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == [
+        (0, 1, 20, 2.0), (0, 2, 3, 1.0), (0, 3, 7, 1.0), (20, 1, 0, 2.0), (20, 2, 3, 2.0), (20, 3, 7, 2.0)]
