@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from propwatch.functions.text import clean_area, clean_date, clean_price, clean_rooms
 from propwatch.operators.common import asc, date_desc, pick_first
-from propwatch.schemas import ACTIVE, GOLD_COLS
+from propwatch.schemas import ACTIVE, BRONZE, GOLD_COLS
+from propwatch.sources.store import latest_partition_folders
 
 PRICE_BAND = (20_000_000, 200_000_000)  # the searched band, in forints
 
@@ -37,14 +38,18 @@ def staging_views(bronze: DataFrame) -> DataFrame:
     return c.select(model.alias("model"), *GOLD_COLS)
 
 
-def publish_district_models(bronze: DataFrame, districts: DataFrame) -> list[str]:
+def publish_district_models(store: str, districts: DataFrame) -> list[str]:
     """Make each district's typed staging model a view that SQL can query by name; returns the names.
-    A district without stored rows gives an empty model."""
-    typed, names = clean_listings(bronze), []
+
+    ``store`` is the folder of the district-table store. A view reads its own district's files only; a
+    district without stored rows gives an empty model."""
+    spark, names = districts.sparkSession, []
+    folders = latest_partition_folders(spark, store, "source_table")
     for (number,) in districts.select("district").distinct().orderBy("district").collect():  # the city's districts
         names.append(f"stg_ker_{number}_listings")
-        own = typed.where(F.col("source_table") == f"ker_{number}_listings").select(*GOLD_COLS)
-        own.createOrReplaceTempView(names[-1])
+        own = folders.get(f"ker_{number}_listings")
+        rows = spark.read.schema(BRONZE).parquet(own) if own else spark.createDataFrame([], BRONZE)
+        union_districts(rows).createOrReplaceTempView(names[-1])
     return names
 
 

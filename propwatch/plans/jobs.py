@@ -277,13 +277,15 @@ def fold_first_load_job(spark, root, run_date: str = FIRST_SCRAPE_DAY):
 
 def ingest_day_job(spark, root, run_date: str = FIRST_SCRAPE_DAY):
     """As-written ingest into a district-table store: the given tables become the store's
-    first version, and only district tables with changes get a new version."""
+    first version. The change set is stored once; only district tables that it names are
+    read again and get a new version."""
     path = work_dir(spark, "bronze_store")
     st.bronze_store_rows(_t(spark, root, "bronze_listings"), path)
     bronze = st.bronze_read(spark, path)
-    changes = ch.ingest_day(bronze, _written_scrape(spark, root, run_date), run_date)
-    changed_tables = changes.select("source_table").distinct()
-    st.bronze_store_rows(ch.upsert(bronze.join(changed_tables, "source_table", "left_semi"), changes), path)
+    changes = _written(spark, ch.ingest_day(bronze, _written_scrape(spark, root, run_date), run_date), "changes")
+    changed = [r.source_table for r in changes.select("source_table").distinct().collect()]  # district tables
+    if changed:
+        st.bronze_store_rows(ch.upsert(st.bronze_read(spark, path, changed), changes), path)
     return st.bronze_read(spark, path)
 
 
@@ -589,7 +591,9 @@ def bronze_from_landing_job(spark, root):
 
 def district_models_in_sql_job(spark, root):
     """Publish every district's typed staging model under its name for SQL, and report what each holds."""
-    names = gd.publish_district_models(_t(spark, root, "bronze_listings"), _t(spark, root, "districts"))
+    path = work_dir(spark, "bronze_store")
+    st.bronze_store_rows(_t(spark, root, "bronze_listings"), path)
+    names = gd.publish_district_models(path, _t(spark, root, "districts"))
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{n}' AS model, count(*) AS listings, count_if(is_active = 'Active') AS active, "
         f"max(date_updated) AS latest_update FROM {n}" for n in names))

@@ -208,9 +208,9 @@ def bronze_store_rows(df: DataFrame, path: str) -> None:
     write_partition_versions(df.select(*schemas.BRONZE_COLS), path, "source_table")
 
 
-def bronze_read(spark: SparkSession, path: str) -> DataFrame:
-    """The current state of every district table (empty and typed without a store)."""
-    return read_partition_versions(spark, path, "source_table", schemas.BRONZE)
+def bronze_read(spark: SparkSession, path: str, tables: list[str] | None = None) -> DataFrame:
+    """The current state of every district table, or of ``tables`` (empty and typed without a store)."""
+    return read_partition_versions(spark, path, "source_table", schemas.BRONZE, tables)
 
 
 def bronze_scan(spark: SparkSession, path: str, district: int) -> DataFrame:
