@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,11 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propwatch.llm.common import text_blocks, text_or_empty, written, written_by_block
+from propwatch.llm.common import SLICE_BYTES, text_blocks, text_or_empty, written, written_by_block
 from propwatch.llm.token_counts import byte_spelling
 
 KNOWN_WINDOWS, LONG_WINDOW = 250_000, 256
-BETWEEN = b"\xff" * 4  # no token has this id
+BETWEEN = -1  # no token has this id
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -109,20 +109,33 @@ class Aligner:
         ids = [np.array(x, np.int32) for x in (a, b)]
         starts = [np.cumsum(w[x]) - w[x] for w, x in zip(self.widths, ids)]
         anchors = np.intersect1d(*[s[m[x]] for s, m, x in zip(starts, self.spaced, ids)], assume_unique=True)
-        i, j = (np.searchsorted(s, anchors[anchors > 0]).tolist() for s in starts)
-        a_ids, b_ids = (x.tobytes() for x in ids)
-        known, windows = self.known, []
-        for p, q, r, s in zip([0, *i], [*i, len(a)], [0, *j], [*j, len(b)]):
-            key = a_ids[4 * p:4 * q] + BETWEEN + b_ids[4 * r:4 * s]
-            if (found := known.get(key)) is None:
-                found = align(a[p:q], b[r:s], *self.sizes)
-                if len(key) <= LONG_WINDOW:
-                    if len(known) >= KNOWN_WINDOWS:
-                        known.clear()
-                    known[key] = found
-            windows.append(found)
+        cuts = np.concatenate([[0], anchors[anchors > 0]])
+        (i, a_in), (j, b_in) = ((f, np.diff(f, append=len(x))) for f, x in
+                                zip([np.searchsorted(s, cuts) for s in starts], ids))
+        # The ids in the order of the windows: each window's A ids, a mark, and its B ids.
+        own, mixed = np.arange(len(cuts)), np.full(len(a) + len(b) + len(cuts), BETWEEN, np.int32)
+        mixed[np.arange(len(a)) + np.repeat(own + j, a_in)] = ids[0]
+        mixed[np.arange(len(b)) + np.repeat(own + 1 + i + a_in, b_in)] = ids[1]
+        packed, ends = mixed.tobytes(), (4 * np.append(own + i + j, len(mixed))).tolist()
+        keys = [packed[p:q] for p, q in pairwise(ends)]
+        windows = [*map(self.known.get, keys)]
+        if None in windows:
+            i, j = [*i.tolist(), len(a)], [*j.tolist(), len(b)]
+            for w, found in enumerate(windows):
+                if found is None:
+                    windows[w] = self.window(keys[w], a[i[w]:i[w + 1]], b[j[w]:j[w + 1]])
         return len(a), len(b), windows
 
+    def window(self, key: bytes, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
+        """Aligns a window, unless it was met before."""
+        if (found := self.known.get(key)) is None:
+            found = align(a, b, *self.sizes)
+            if len(key) <= LONG_WINDOW:
+                if len(self.known) >= KNOWN_WINDOWS:
+                    self.known.clear()
+                self.known[key] = found
+        return found
+
 
 def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "doc_id") -> DataFrame:
     """Aligns every text's A and B tokens; one result row per row.
@@ -136,7 +149,7 @@ def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "
 
     def pack(batches):
         aligner = Aligner(a_file, b_file)
-        for block, rows in text_blocks(batches):
+        for block, rows in text_blocks(batches, SLICE_BYTES):
             measures, groups, pairs, times = [], [], [], []
             for text in rows.column("text").to_pylist():
                 n_a, n_b, windows = aligner.document(text or "")
