@@ -3,7 +3,7 @@
 A byte-level BPE vocabulary (A) and a SentencePiece vocabulary (B) cut a text differently. Where an A token
 and a B token both end and the next tokens of both begin with a space, the text can be cut: such anchors
 split a document into short windows of token ids. Most windows are single words that come again and again,
-so a window's alignment is worked out once per task and then looked up by its ids.
+so a window's alignment is worked out once per worker and then looked up by its ids.
 
 Linked token pairs are also counted over the whole corpus. A task packs its documents into blocks, each with
 a list of the pairs it holds; only these lists are summed up and joined back."""
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from propwatch.llm.common import SLICE_BYTES, text_blocks, text_or_empty, written, written_by_block
 from propwatch.llm.token_counts import byte_spelling
 
-KNOWN_WINDOWS, LONG_WINDOW = 250_000, 256
+KNOWN_WINDOWS, LONG_WINDOW = 150_000, 256
 BETWEEN = -1  # no token has this id
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -137,6 +138,12 @@ class Aligner:
         return found
 
 
+@lru_cache(maxsize=1)
+def aligner_of(a_file: str, b_file: str) -> Aligner:
+    """A worker's aligner: its vocabularies and known windows serve all tasks that the worker runs."""
+    return Aligner(a_file, b_file)
+
+
 def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "doc_id") -> DataFrame:
     """Aligns every text's A and B tokens; one result row per row.
 
@@ -148,7 +155,7 @@ def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "
     Repeated rows count as documents each; other columns are ignored."""
 
     def pack(batches):
-        aligner = Aligner(a_file, b_file)
+        aligner = aligner_of(a_file, b_file)
         for block, rows in text_blocks(batches, SLICE_BYTES):
             measures, groups, pairs, times = [], [], [], []
             for text in rows.column("text").to_pylist():
