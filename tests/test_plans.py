@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from propwatch import schemas
 from propwatch.plans import jobs
 
 PLANNED = [
@@ -75,6 +76,34 @@ def test_daily_state_join_reads_stored_state_without_shuffle(spark, small, scrat
     assert plan.count("hashpartitioning(source_table") == 1
 
 
+def test_daily_history_update_shuffles_no_stored_listing(spark, scratch):
+    from propwatch.operators import history as hi
+    from propwatch.plans import daily
+
+    store = daily.layer_store(spark, scratch)
+    gold = spark.createDataFrame([("A", 2, 50, 100, 1, None, "Active")], schemas.GOLD)
+    store.write(gold, daily.GOLD, "2026-03-02")
+    store.write(spark.createDataFrame([], schemas.HISTORY), daily.HISTORY_OPEN, "2026-03-02")
+    store.write(spark.createDataFrame([], "identifier string, valid_to date"), daily.HISTORY_ENDS, "2026-03-02")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        parts = hi.gold_to_history_parts(*[store.read(layer, "2026-03-02") for layer in (
+            daily.HISTORY_OPEN, daily.HISTORY_ENDS, daily.GOLD)], "2026-03-03")
+        assert all("Exchange" not in _plan(part) for part in parts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_completeness_of_districts_never_shuffles_the_state(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "hashpartitioning(_n" not in _plan(jobs.snapshot_changes_full_job(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("name", PLANNED)
 def test_building_a_query_starts_no_job(spark, small, name):
     spark.sparkContext.setJobGroup(f"building-{name}", name)
