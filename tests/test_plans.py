@@ -111,6 +111,20 @@ def test_building_a_query_starts_no_job(spark, small, name):
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"building-{name}")
 
 
+def test_partitions_grow_with_the_stored_input(spark, scratch):
+    from propwatch.operators.common import spread
+
+    spark.range(2_500_000).selectExpr("id", "rand(1) AS x").coalesce(1).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    assert spread(rows, "id").rdd.getNumPartitions() == 8
+    assert spread(rows, "id", stored_mb=1).rdd.getNumPartitions() > 16
+
+
+@pytest.mark.parametrize("name", ["positional_zip"])
+def test_large_groupings_size_their_own_partitions(spark, small, name):
+    assert _plan(_job(name)(spark, small)).count("REPARTITION_BY_NUM") >= 2
+
+
 def test_late_cards_reads_three_columns(spark, small):
     scan = [line for line in _plan(jobs.late_cards_job(spark, small)).splitlines() if line.startswith("ReadSchema")]
     assert all(line.count(":") == 4 for line in scan)  # one after ReadSchema, one per column
