@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propwatch.functions.text import clean_area, clean_price, clean_rooms, strip_ws, token_count
-from propwatch.operators.common import group_median, large_group_median, pick_last
+from propwatch.operators.common import first_of_value, group_median, large_group_median, pick_last, spread
 from propwatch.operators.history import gold_one_per_key
 from propwatch.operators.scrape import CARD_ORDER, one_per_card, valid_cards
 from propwatch.schemas import ACTIVE, INACTIVE
@@ -145,13 +145,17 @@ def repeated_cards(cards: DataFrame) -> DataFrame:
     run over those combinations rather than over every card."""
     from propwatch.operators.scrape import split_card_text
 
-    s = split_card_text(one_per_card(cards, "run_date", "district", "card_text", "price")).where(
-        F.col("card_text").isNotNull() & (F.col("identifier") != ""))
+    s = split_card_text(cards.select("card_id", "run_date", "district", "card_text", "price", F.col("price").alias("shown")))
+    s = spread(s.where(F.col("card_text").isNotNull() & (F.col("identifier") != "")), "run_date", "identifier", "district")
+    s = one_per_card(s, "run_date", "district", "card_text", "shown", "identifier", "price")
     combos = s.groupBy("run_date", "identifier", "price", "district").agg(F.count(F.lit(1)).alias("c"))
-    return combos.groupBy("run_date", "identifier").agg(
+    listing = ["run_date", "identifier"]
+    flagged = spread(combos, *listing).withColumns({
+        "new_price": first_of_value(listing, "price", "district"), "new_district": first_of_value(listing, "district", "price")})
+    return flagged.groupBy(*listing).agg(
         F.sum("c").alias("cards"),
-        F.count_distinct("price").alias("distinct_prices"),
-        F.count_distinct("district").alias("n_districts"),
+        F.count_if("new_price").alias("distinct_prices"),
+        F.count_if("new_district").alias("n_districts"),
     ).where(F.col("cards") >= 2)
 
 

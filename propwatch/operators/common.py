@@ -82,6 +82,13 @@ def spread(df: DataFrame, *keys: str, source: DataFrame | None = None, stored_mb
     return df.repartition(n, *keys)
 
 
+def first_of_value(keys: Sequence[str], value: str, other: str) -> Column:
+    """True on one row per distinct non-null ``value`` of a group; counting these rows counts the values. Several such
+    counts keep the rows where ``keys`` put them and can spill; several ``count_distinct`` copy and shuffle them."""
+    same = Window.partitionBy(*keys, value).orderBy(other)
+    return F.col(value).isNotNull() & (F.row_number().over(same) == 1)
+
+
 def group_median(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Per group of ``keys``: ``n`` rows and the exact median of ``value``, the mean of the two middle
     ones for an even count. Equal values are combined first, and the sorted rest can spill, where an
