@@ -87,20 +87,23 @@ def _day_listing_rows(cards: DataFrame) -> DataFrame:
 def listing_timeline(cards: DataFrame) -> DataFrame:
     """Per listing: first and last day seen, days seen, districts, first and last price.
 
-    A first aggregation per (listing, day, district) combines repeated cards (and the
-    promoted card shown in every search) map-side; the distinct counts then run over
-    one row per listing, day and district."""
-    v = valid_cards(cards)
+    A first aggregation per (listing, day, district) combines repeated cards, and spreads the
+    promoted card shown in every search; the distinct counts then run over one row per listing,
+    day and district."""
+    v = spread(valid_cards(cards), "identifier", "run_date", "district")
     order = F.struct(*[F.col(c) for c in ["run_date", *CARD_ORDER]])
     per_day = v.groupBy("identifier", "run_date", "district").agg(
         F.min(F.struct(order.alias("k"), F.col("price").alias("v"))).alias("first"),
         F.max(F.struct(order.alias("k"), F.col("price").alias("v"))).alias("last"),
     )
-    return per_day.groupBy("identifier").agg(
+    flagged = spread(per_day, "identifier").withColumns({
+        "new_day": first_of_value(["identifier"], "run_date", "district"),
+        "new_district": first_of_value(["identifier"], "district", "run_date")})
+    return flagged.groupBy("identifier").agg(
         F.min("run_date").alias("first_seen"),
         F.max("run_date").alias("last_seen"),
-        F.count_distinct("run_date").cast("int").alias("days_seen"),
-        F.count_distinct("district").cast("int").alias("n_districts"),
+        F.count_if("new_day").cast("int").alias("days_seen"),
+        F.count_if("new_district").cast("int").alias("n_districts"),
         F.min("first")["v"].alias("first_price"),
         F.max("last")["v"].alias("last_price"),
     )
