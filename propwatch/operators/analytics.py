@@ -348,7 +348,8 @@ def photo_refresh_lag(updates: DataFrame, cards: DataFrame) -> DataFrame:
     bare = lambda price: F.regexp_replace(price, r"[\s\u0085\p{Z}\x1c-\x1f]+", "")
     seen = cards.where(F.col("card_text").isNotNull() & F.col("price").isNotNull()).select(
         strip_ws(F.substring_index("card_text", "|", 1)).alias("identifier"), bare(F.col("price")).alias("shown"),
-        F.to_date("scraped_at").alias("day"), "scraped_at").distinct()
+        F.to_date("scraped_at").alias("day"), "scraped_at")
+    seen = spread(seen, "identifier", "shown", "day").distinct()
     last_day = F.lit(cards.agg(F.max(F.to_date("scraped_at"))).first()[0]).cast("date")
     one = updates.dropDuplicates(["update_id"]).withColumn("until", F.lead("changed_at").over(
         Window.partitionBy("identifier").orderBy("changed_at", "update_id")))

@@ -21,6 +21,7 @@ from propwatch.operators import history as hi
 from propwatch.operators import pages as pg
 from propwatch.operators import quality as qa
 from propwatch.operators import scrape as sc
+from propwatch.operators.common import spread
 from propwatch.plans import daily
 from propwatch.session import work_dir
 from propwatch.sources import store as st
@@ -601,7 +602,8 @@ def district_models_in_sql_job(spark, root):
 
 def photo_refresh_lag_job(spark, root):
     """How long price changes on the site took to reach a scrape, by card rows and by landed result pages."""
-    cards = sc.one_per_card(_t(spark, root, "scraped_cards")).select("card_text", "price", "scraped_at")
+    cards = spread(_t(spark, root, "scraped_cards"), "card_id")
+    cards = sc.one_per_card(cards, "card_text", "price", "scraped_at").drop("card_id")
     landed = _t(spark, root, "landed_pages")
     pages = pg.page_cards(landed).join(landed.select("page_id", F.col("fetched_at").alias("scraped_at")), "page_id").select(
         "card_text", "price", "scraped_at")

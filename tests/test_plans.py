@@ -120,7 +120,7 @@ def test_partitions_grow_with_the_stored_input(spark, scratch):
     assert spread(rows, "id", stored_mb=1).rdd.getNumPartitions() > 16
 
 
-@pytest.mark.parametrize("name", ["positional_zip"])
+@pytest.mark.parametrize("name", ["repeated_cards", "positional_zip", "listing_timeline", "photo_refresh_lag"])
 def test_large_groupings_size_their_own_partitions(spark, small, name):
     assert _plan(_job(name)(spark, small)).count("REPARTITION_BY_NUM") >= 2
 
