@@ -2,6 +2,7 @@
 versions, deletes and returns, and keys repeated across districts."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -115,3 +116,18 @@ def test_nothing_begins_before_the_open_version(spark):
         ("M", "2026-01-30", "None"),
     ])
     assert hi.history_integrity(out).count() == 0
+
+
+def test_stored_history_leaves_out_ids_that_follow_from_other_columns(spark, scratch):
+    from propwatch.plans import daily
+
+    day, own = d("2026-03-01"), "own-id"
+    gold = spark.createDataFrame([(i, 2, 50, 100, 1, day, "Active") for i in ("A", "B")], schemas.GOLD)
+    start = spark.createDataFrame([(own, "A", 2, 50, 100, 1, day, "Active", day, day, None)], schemas.HISTORY)
+    store = daily.layer_store(spark, scratch)
+    store.write(gold, daily.GOLD, "2026-03-02")
+    out = daily.ListingPipeline(spark, store, None, gold, start).refresh_history("2026-03-02")
+    stored = store.read(daily.HISTORY_OPEN, "2026-03-02")
+    assert {(r.identifier, r.scd_id) for r in stored.collect()} == {("A", own), ("B", None)}
+    made = hashlib.md5(b"B|2026-03-01").hexdigest()
+    assert {(r.identifier, r.scd_id) for r in out.collect()} == {("A", own), ("B", made)}
