@@ -22,13 +22,14 @@ from propwatch.operators import gold as gd
 from propwatch.operators import history as hi
 from propwatch.operators.analytics import district_drilldown, district_summary
 from propwatch.operators.pages import page_cards, page_frontier, paired_page_cards, source_health
-from propwatch.operators.scrape import written_scrape
+from propwatch.operators.scrape import valid_cards, written_scrape
 from propwatch.sources.store import LayerStore
 
 BRONZE, GOLD, HISTORY, CHANGE_COUNTS = "bronze", "gold", "history", "change_counts"
 # History is stored as append-only closed versions plus each day's set of open versions and, per listing,
 # the end of its last closed version.
 HISTORY_CLOSED, HISTORY_OPEN, HISTORY_ENDS = "history_closed", "history_open", "history_ends"
+CARDS = "valid_cards"  # the cut cards of the days that a replay has before it
 HISTORY_START = "history_start"  # the settled history before the first update
 CHANGE_SCHEMA = T.StructType([*schemas.BRONZE.fields, T.StructField("change_type", T.StringType())])
 
@@ -53,8 +54,9 @@ CORRECTED, AS_WRITTEN = "corrected", "as_written"
 
 
 def ingest_state(bronze: DataFrame, day_cards: DataFrame, search_runs: DataFrame, run_date: str,
-                 policy: str = CORRECTED) -> DataFrame:
-    """Next bronze state (with change_type) from one day's cards and manifests.
+                 policy: str = CORRECTED, cut: bool = False) -> DataFrame:
+    """Next bronze state (with change_type) from one day's cards and manifests. ``cut`` cards are valid ones
+    whose text has been split already.
 
     ``corrected`` (default) inserts new listings, marks removals only in completely
     scraped districts and reactivates returns; ``as_written`` reproduces the legacy
@@ -64,7 +66,7 @@ def ingest_state(bronze: DataFrame, day_cards: DataFrame, search_runs: DataFrame
         return ch.upsert(bronze, ch.ingest_day(bronze, written_scrape(day_cards, run_date), run_date))
     if policy != CORRECTED:
         raise ValueError(f"unknown ingest policy {policy!r}")
-    return ch.scrape_state(bronze, ch.latest_scrape(day_cards),
+    return ch.scrape_state(bronze, ch.latest_rows(day_cards) if cut else ch.latest_scrape(day_cards),
                            ch.complete_districts(search_runs, run_date), run_date)
 
 
@@ -136,12 +138,12 @@ class ListingPipeline:
         return self._history(run_date)
 
     # -- steps ---------------------------------------------------------------------------
-    def ingest(self, day_cards: DataFrame, search_runs: DataFrame, run_date: str) -> DataFrame:
+    def ingest(self, day_cards: DataFrame, search_runs: DataFrame, run_date: str, cut: bool = False) -> DataFrame:
         """Write the bronze version of ``run_date`` from the state before it.
 
         The version keeps each row's ``change_type`` (null when unchanged), so the day's
         change set is a pushed-down filter on the written files, not a second write."""
-        state = ingest_state(self.bronze_before(run_date), day_cards, search_runs, run_date, self.policy)
+        state = ingest_state(self.bronze_before(run_date), day_cards, search_runs, run_date, self.policy, cut)
         seen = Observation(f"ingest-{run_date}")
         state = state.observe(seen, *[F.count_if(F.col("change_type") == t).alias(t) for t in ch.CHANGE_TYPES])
         self.store.write(state, BRONZE, run_date, ["source_table"])
@@ -222,10 +224,18 @@ def replay_card_days(spark: SparkSession, store: LayerStore, bronze: DataFrame,
                      search_runs: DataFrame, policy: str = CORRECTED) -> ListingPipeline:
     """Ingest every scraped day in date order, each from the state the previous day left.
 
-    Resumes after the last finished day; already applied dates are skipped."""
+    Resumes after the last finished day; already applied dates are skipped. A day's cards lie together in few
+    files, so cutting them day by day would keep few tasks busy: the cards of all days are cut at once."""
     pipe = ListingPipeline(spark, store, bronze, policy=policy)
-    for d in pipe.pending(run_dates(cards)):
-        pipe.ingest(_day(cards, d), search_runs, d)
+    days = pipe.pending(run_dates(cards))
+    cut = policy == CORRECTED and bool(days)
+    if cut:
+        valid = valid_cards(cards.where(F.col("run_date") >= F.lit(days[0]).cast("date")))
+        store.write(valid.select("run_date", "district", "page_no", "card_no", "card_id", "identifier", "room", "area",
+                                 "price"), CARDS, days[-1])
+        cards = store.read(CARDS, days[-1])
+    for d in days:
+        pipe.ingest(_day(cards, d), search_runs, d, cut)
     return pipe
 
 

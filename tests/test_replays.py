@@ -113,3 +113,25 @@ def test_daily_run_applies_the_ingest_rule_to_page_cards(spark, small, scratch,
     out = daily.daily_listings_run(spark, daily.layer_store(spark, f"{scratch}/store"), pages, t["search_runs"],
                                    t["bronze_listings"], t["gold_listings"], t["listing_history"], day)
     assert rows_of(out) == expected
+
+
+def test_a_replay_cuts_the_cards_of_all_days_at_once(spark, scratch, monkeypatch):
+    from datetime import date, datetime
+
+    def by_day(cards):
+        raise AssertionError("cards cut for a single day")
+
+    monkeypatch.setattr(daily.ch, "latest_scrape", by_day)
+
+    def card(n, day, text, price):
+        row = {"card_id": n, "run_date": date(2026, 3, day), "search_id": 1, "district": 1, "page_no": 1, "card_no": n,
+               "card_text": text, "price": price, "scraped_at": datetime(2026, 3, day, 18)}
+        return tuple(row[c] for c in schemas.TABLE_SCHEMAS["scraped_cards"].fieldNames())
+
+    cards = spark.createDataFrame([card(1, 2, "A | 2 szoba | 50 m²", "30 000 000 Ft"), card(2, 2, "B | 1 szoba", "1 Ft"),
+                                   card(3, 3, "A | 2 szoba | 50 m²", "29 000 000 Ft")], schemas.TABLE_SCHEMAS["scraped_cards"])
+    runs = spark.createDataFrame([], schemas.TABLE_SCHEMAS["search_runs"])
+    bronze, store = spark.createDataFrame([], schemas.BRONZE), daily.layer_store(spark, scratch)
+    for _ in range(2):  # the second replay finds every day finished
+        state = daily.replay_card_days(spark, store, bronze, cards, runs).current_bronze()
+        assert [(r.identifier, r.price, r.date_updated) for r in state.collect()] == [("A", "29 000 000 Ft", "2026-03-03")]
