@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propwatch.functions.text import clean_area, clean_price, clean_rooms, strip_ws, token_count
@@ -388,15 +388,55 @@ def asking_price_estimates(gold: DataFrame, weight: int = 6) -> DataFrame:
                         F.exp(F.col("_mean") / 1_000_000).alias("estimated_price_huf"))
 
 
-def market_trend(history: DataFrame, last_day: date | None) -> DataFrame:
+def market_trend(history: DataFrame, last_day: date | None, parts: int = 64) -> DataFrame:
     """Per day and district, up to ``last_day``: distinct homes on offer and their median price per m².
 
-    An active version counts from its first day to the day before its end. Days without a scrape have rows too."""
+    An active version counts from its first day to the day before its end. Days without a scrape have rows too.
+    Versions are not repeated for each of their days: their first and last days are counted, and running totals
+    give every day's numbers. For the median, each district's prices are cut into ``parts`` ranges; the ranges'
+    totals tell where a day's middle lies, and only versions in that range meet the day."""
     ends = F.least(F.date_sub("valid_to", 1), F.lit(last_day).cast("date"))
     both = (F.col("price_huf") > 0) & (F.col("area_m2") > 0)
     on_offer = history.where((F.col("is_active") == ACTIVE) & (F.col("valid_from") <= ends)).select(
         "identifier", "district", F.when(both, F.col("price_huf") / F.col("area_m2")).alias("per_m2"),
-        F.explode(F.sequence("valid_from", ends)).alias("day"))
-    homes = on_offer.groupBy("day", "district").agg(F.count_distinct("identifier").alias("listings"))
-    median = group_median(on_offer.where(F.col("per_m2").isNotNull()), ["day", "district"], F.col("per_m2"), "median_price_per_m2")
-    return homes.join(median.drop("n"), ["day", "district"], "left").select("day", "district", "listings", "median_price_per_m2")
+        F.col("valid_from").alias("first"), ends.alias("last"))
+
+    # Where a home's versions overlap, only days that no earlier one covers add to the number of homes.
+    earlier = Window.partitionBy("identifier", "district").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    new_from = F.greatest("first", F.date_add(F.max("last").over(earlier), 1))
+    homes = on_offer.where(F.col("identifier").isNotNull()).select("district", new_from.alias("first"), "last").where(
+        F.col("first") <= F.col("last"))
+    either = on_offer.select("district", "first", "last", F.lit(0).alias("n")).unionByName(homes.withColumn("n", F.lit(1)))
+    listings = _daily_totals(either, ["district"], F.col("n")).withColumnRenamed("n", "listings")
+
+    priced = on_offer.where(F.col("per_m2").isNotNull() & F.col("district").isNotNull())
+    cuts = priced.groupBy("district").agg(
+        F.percentile_approx("per_m2", [i / parts for i in range(1, parts)], 10 * parts).alias("cuts"))
+    # One row per district; then at most two ranges per district and day.
+    ranged = priced.join(F.broadcast(cuts), "district").select(
+        "district", "per_m2", "first", "last", F.size(F.filter("cuts", lambda c: c < F.col("per_m2"))).alias("part"))
+    group = Window.partitionBy("district", "day")
+    low, high = F.floor((F.col("n_day") + 1) / 2), F.floor(F.col("n_day") / 2) + 1
+    middle = _daily_totals(ranged, ["district", "part"], F.lit(1)).withColumns({
+        "before": F.sum("n").over(group.orderBy("part")) - F.col("n"), "n_day": F.sum("n").over(group)}).where(
+        (F.col("before") < high) & (low <= F.col("before") + F.col("n"))).drop("n")
+    near = ranged.join(F.broadcast(middle), ["district", "part"]).where(F.col("day").between(F.col("first"), F.col("last")))
+    counts = near.groupBy("district", "day", "part", "before", "n_day", "per_m2").agg(F.count("*").alias("n"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("district", "day", "part").orderBy("per_m2"))
+    at = lambda rank: F.sum(F.when((F.col("upto") - F.col("n") < rank) & (rank <= F.col("upto")), F.col("per_m2")))
+    median = counts.withColumn("upto", upto).groupBy("day", "district").agg(((at(low) + at(high)) / 2).alias("median_price_per_m2"))
+    return listings.join(median, ["day", "district"], "left").select("day", "district", "listings", "median_price_per_m2")
+
+
+def _daily_totals(spans: DataFrame, keys: list[str], weight: Column) -> DataFrame:
+    """Per group of ``keys`` and ``day`` that lies in a span from ``first`` to ``last``: ``n``, the sum of these
+    spans' weights."""
+    edges = spans.select(*keys, weight.cast("long").alias("n"), F.explode(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("sign")),
+        F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("sign")))).alias("edge"))
+    steps = edges.groupBy(*keys, F.col("edge.day").alias("day")).agg(
+        F.sum(F.col("n") * F.col("edge.sign")).alias("n"), F.sum("edge.sign").alias("spans"))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    totals = steps.select(*keys, "day", F.lead("day").over(by_day).alias("next"), F.sum("n").over(by_day).alias("n"),
+                          F.sum("spans").over(by_day).alias("spans"))
+    return totals.where("spans > 0").select(*keys, "n", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"))

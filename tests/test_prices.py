@@ -1,5 +1,7 @@
 """Exact medians of large groups, price-change lags and price estimates, against plain versions."""
 
+import contextlib
+import io
 import math
 from datetime import date, datetime, timedelta
 from statistics import median
@@ -69,3 +71,23 @@ def test_market_trend(spark):
     got = {(r.day.day, r.district): (r.listings, r.median_price_per_m2) for r in an.market_trend(history, day(5)).collect()}
     assert got == {(1, 1): (2, 2.0), (2, 1): (2, 3.0), (3, 1): (2, 3.5), (4, 1): (1, 3.0), (5, 1): (1, 3.0),
                    (4, 2): (1, None), (5, 2): (1, None)}
+
+
+def test_market_trend_repeats_no_version_for_its_days(spark):
+    day = lambda n: date(2026, 1, 1) + timedelta(n)
+    # Overlapping versions of one home count it once a day; most others stay on offer for 400 days.
+    versions = [("A", 1, 10, 1, day(0), day(3), "Active"), ("A", 1, 30, 1, day(1), day(2), "Active"),
+                ("A", 1, 50, 1, day(1), None, "Active")]
+    versions += [(f"L{n}", 2, n, 1, day(0), None, "Active") for n in range(1, 1001)]
+    history = spark.createDataFrame(versions, "identifier string, district int, price_huf long, area_m2 int, valid_from date, "
+                                              "valid_to date, is_active string")
+    trend = an.market_trend(history, day(399))
+    got = {((r.day - day(0)).days, r.district): (r.listings, r.median_price_per_m2) for r in trend.collect()}
+    assert [got[n, 1] for n in range(4)] == [(1, 10.0), (1, 30.0), (1, 30.0), (1, 50.0)]
+    assert {got[n, 2] for n in range(400)} == {(1000, 500.5)} and len(got) == 800
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        trend.explain()
+    repeated = [line for line in text.getvalue().splitlines() if "Generate explode(sequence" in line]
+    assert repeated and not any("identifier" in line or "per_m2" in line for line in repeated)
