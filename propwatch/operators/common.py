@@ -70,16 +70,20 @@ def pick_last(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], col
     return out.select(*keys, *[F.col(f"_best.v.{c}").alias(c) for c in cols])
 
 
-def spread(df: DataFrame, *keys: str, source: DataFrame | None = None, stored_mb: int = 8) -> DataFrame:
-    """``df`` shuffled by ``keys`` into one partition per ``stored_mb`` of its input files, at least the session's
-    number: what a task holds stays the same as tables grow. Groupings and windows on these keys, or on more,
-    follow without another shuffle. ``source`` names the frame whose files count, by default ``df``."""
-    spark = df.sparkSession
+def stored_partitions(*frames: DataFrame, stored_mb: int = 8) -> int:
+    """One partition per ``stored_mb`` of the frames' input files, at least the session's number: what a task holds
+    stays the same as tables grow."""
+    spark = frames[0].sparkSession
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in (df if source is None else source).inputFiles()]
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for df in frames for f in df.inputFiles()]
     stored = sum(p.getFileSystem(conf).getFileStatus(p).getLen() for p in paths)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-stored // (stored_mb << 20)))
-    return df.repartition(n, *keys)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-stored // (stored_mb << 20)))
+
+
+def spread(df: DataFrame, *keys: str, source: DataFrame | None = None, stored_mb: int = 8) -> DataFrame:
+    """``df`` shuffled by ``keys`` into ``stored_partitions``. Groupings and windows on these keys, or on more,
+    follow without another shuffle. ``source`` names the frame whose files count, by default ``df``."""
+    return df.repartition(stored_partitions(df if source is None else source, stored_mb=stored_mb), *keys)
 
 
 def first_of_value(keys: Sequence[str], value: str, other: str) -> Column:

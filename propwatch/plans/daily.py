@@ -21,6 +21,7 @@ from propwatch.operators import changes as ch
 from propwatch.operators import gold as gd
 from propwatch.operators import history as hi
 from propwatch.operators.analytics import district_drilldown, district_summary
+from propwatch.operators.common import stored_partitions
 from propwatch.operators.pages import page_cards, page_frontier, paired_page_cards, source_health
 from propwatch.operators.scrape import valid_cards, written_scrape
 from propwatch.sources.store import LayerStore
@@ -38,7 +39,7 @@ def layer_store(spark: SparkSession, root: str, buckets: int | None = None) -> L
     """A store whose bronze versions are bucketed on (source_table, identifier), the key of
     the daily state join, and gold and history on the identifier, so a day shuffles its changes
     only. ``buckets``, for new versions, defaults to the session's shuffle partitions so the
-    shuffled side lines up with the stored buckets."""
+    shuffled side lines up with the stored buckets; a ``ListingPipeline`` over large tables takes more."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_listing = dict.fromkeys((GOLD, HISTORY_START, HISTORY_OPEN, HISTORY_ENDS), (n, ["identifier"]))
     return LayerStore(spark, root, bucketed={BRONZE: (n, ch.KEY), **by_listing})
@@ -89,6 +90,8 @@ class ListingPipeline:
         self.start_gold = start_gold
         self.start_history = start_history
         self.last_counts: dict = {}
+        start = [df for df in (start_bronze, start_gold, start_history) if df is not None]
+        store.split_finer(stored_partitions(*start, stored_mb=4))
 
     # -- state access ----------------------------------------------------------------
     def bronze_before(self, run_date: str) -> DataFrame:
@@ -143,7 +146,10 @@ class ListingPipeline:
 
         The version keeps each row's ``change_type`` (null when unchanged), so the day's
         change set is a pushed-down filter on the written files, not a second write."""
-        state = ingest_state(self.bronze_before(run_date), day_cards, search_runs, run_date, self.policy, cut)
+        before = self.bronze_before(run_date)
+        if before is self.start_bronze and self.policy == CORRECTED:
+            before = before.repartition(*ch.KEY)  # else every scan task would first sort all rows it reads
+        state = ingest_state(before, day_cards, search_runs, run_date, self.policy, cut)
         seen = Observation(f"ingest-{run_date}")
         state = state.observe(seen, *[F.count_if(F.col("change_type") == t).alias(t) for t in ch.CHANGE_TYPES])
         self.store.write(state, BRONZE, run_date, ["source_table"])

@@ -36,6 +36,10 @@ from pyspark.sql import types as T
 
 from propwatch import schemas
 from propwatch.functions.text import district_of_table
+from propwatch.session import settings
+
+#: How much a task reads from files or shuffles while a store with ``partitions`` is written.
+TASK_SIZE = "8m"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -79,6 +83,13 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bucketed = dict(bucketed or {})
+        self.partitions: int | None = None
+
+    def split_finer(self, partitions: int) -> None:
+        """Write later versions in at least so many buckets, and plan these writes with as many shuffle partitions,
+        so that joins and sorts of large tables fit into the memory of a task."""
+        self.partitions = max(partitions, self.partitions or 0, *[n for n, _ in self.bucketed.values()])
+        self.bucketed = {layer: (self.partitions, cols) for layer, (_, cols) in self.bucketed.items()}
 
     def path(self, layer: str, version: str) -> str:
         return f"{self.root}/{layer}/as_of={version}"
@@ -120,6 +131,12 @@ class LayerStore:
     def write(self, df: DataFrame, layer: str, version: str, partition_by: list[str] | None = None) -> str:
         """Write one version as a new attempt; earlier attempts stay untouched."""
         path = f"{self.path(layer, version)}/run={_stamp(list_dirs(self.spark, self.path(layer, version)))}"
+        sizes = {"spark.sql.shuffle.partitions": str(self.partitions), "spark.sql.files.maxPartitionBytes": TASK_SIZE,
+                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_SIZE} if self.partitions else {}
+        with settings(df.sparkSession, sizes):
+            return self._write(df, layer, path, partition_by)
+
+    def _write(self, df: DataFrame, layer: str, path: str, partition_by: list[str] | None) -> str:
         if layer in self.bucketed:
             n, cols = self.bucketed[layer]
             path += f"-buckets{n}"

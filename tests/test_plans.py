@@ -3,6 +3,7 @@ nested-loop joins, Python only in the HTML stage, filters and column pruning at
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -120,6 +121,29 @@ def test_partitions_grow_with_the_stored_input(spark, scratch):
     assert spread(rows, "id", stored_mb=1).rdd.getNumPartitions() > 16
 
 
+def test_daily_steps_over_large_tables_work_in_small_partitions(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from propwatch.plans import daily
+    from propwatch.session import settings
+
+    # Made-up listings with random texts, so that they take 12 MB.
+    spark.range(400_000).select(
+        F.format_string("X%d", "id").alias("identifier"), F.md5(F.col("id").cast("string")).alias("room"),
+        F.lit("50 m²").alias("area"), F.lit("1 Ft").alias("price"), F.lit(1).alias("district"),
+        F.lit("2026-03-01").alias("date_updated"), F.lit("Active").alias("is_active"),
+        F.lit("ker_1_listings").alias("source_table")).coalesce(2).write.parquet(f"{scratch}/bronze")
+    bronze = spark.read.schema(schemas.BRONZE).parquet(f"{scratch}/bronze")
+    cards = jobs._t(spark, small, "scraped_cards").where("run_date = DATE'2026-03-02'")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        store = daily.layer_store(spark, f"{scratch}/store")
+        state = daily.ListingPipeline(spark, store, bronze).ingest(cards, jobs._t(spark, small, "search_runs"), "2026-03-02")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    buckets = {int(re.search(r"-buckets(\d+)/", f)[1]) for f in state.inputFiles()}
+    assert len(buckets) == 1 and buckets.pop() > 2
+    assert state.where("identifier LIKE 'X%'").count() == 400_000
+
+
 @pytest.mark.parametrize("name", ["repeated_cards", "positional_zip", "listing_timeline", "photo_refresh_lag"])
 def test_large_groupings_size_their_own_partitions(spark, small, name):
     assert _plan(_job(name)(spark, small)).count("REPARTITION_BY_NUM") >= 2
